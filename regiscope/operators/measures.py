@@ -44,17 +44,18 @@ def distinct_count(df: DataFrame, keys: Sequence[str], col: str, out: str) -> Da
     return df.groupBy(*keys).agg(F.count_distinct(F.col(col)).cast("long").alias(out))
 
 
-def approx_distinct_count(
-    df: DataFrame, keys: Sequence[str], col: str, out: str, relative_error: float = 0.01
-) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct non-null values of ``col`` per group.
-
-    Sketches merge on the map side, so the shuffle carries one small sketch
-    per group and task. An empty group estimates 0 exactly.
+def approx_distinct_count(df: DataFrame, keys: Sequence[str], col: str, out: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null values of ``col`` per group, from HLL sketches.
+
+    Sketches (Apache DataSketches HLL, 2^lg_config_k buckets) merge on the
+    map side, so the shuffle carries one small sketch per group and task
+    instead of the values. Small groups keep an exact list of hashed
+    values, so their estimate is exact; large groups have a relative
+    standard error of about 1.04 / sqrt(2^lg_config_k), 0.8% at the
+    default. An empty group estimates 0.
     """
-    return df.groupBy(*keys).agg(
-        F.approx_count_distinct(F.col(col), rsd=relative_error).cast("double").alias(out)
-    )
+    sketch = F.hll_sketch_agg(F.col(col), lg_config_k)
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).cast("double").alias(out))
 
 
 def add_position(

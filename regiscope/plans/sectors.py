@@ -108,10 +108,10 @@ def sector_commune_presence(spark: SparkSession, folder: str) -> DataFrame:
     return M.distinct_count(reg, ["APE", "ANNEE"], "COM", "NB_COMMUNES")
 
 
-def approx_distinct_towns_by_sector(spark: SparkSession, folder: str, relative_error: float = 0.01) -> DataFrame:
+def approx_distinct_towns_by_sector(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct communes per activity and year, from mergeable sketches."""
     reg, _ = _register(spark, folder)
-    return M.approx_distinct_count(reg, ["APE", "ANNEE"], "COM", "NB_COMMUNES_APPROX", relative_error)
+    return M.approx_distinct_count(reg, ["APE", "ANNEE"], "COM", "NB_COMMUNES_APPROX", lg_config_k)
 
 
 # SQL statements of the same results, for checking against an independent

@@ -202,6 +202,10 @@ class DbfReader(DataSourceReader):
         import numpy as np
         import pyarrow as pa
 
+        if partition is None:
+            # A scan of files without records plans no range; Spark then
+            # still runs one task, which has nothing to read.
+            return
         filesystem, inner = _open(partition.path)
         stem = file_stem_of(partition.path)
         names = [f.name for f in self.schema.fields]
