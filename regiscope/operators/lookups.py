@@ -1,77 +1,61 @@
-"""Small reference tables: cleaning, key checks and size-checked joins.
+"""Small reference tables: cleaning, key checks and joins.
 
 A lookup is joined to every fact row, so it must never multiply rows: each
-lookup is deduplicated on whole rows and then rejected if a key still maps
-to two rows. The same check yields the lookup's row count, which decides
-whether it is broadcast (no shuffle of the facts) or joined by shuffle.
+lookup is deduplicated on whole rows and then grouped by its key. A key that
+still holds two rows makes the job fail with an error naming the key; the
+check is part of the query plan, evaluated where the lookup is read, so it
+costs no separate job.
+
+Joins leave the strategy to Spark: a lookup whose estimated size is below
+``spark.sql.autoBroadcastJoinThreshold`` is broadcast to every task, so the
+fact rows are never shuffled; a larger one is joined by sort-merge, and
+adaptive execution re-plans with the sizes measured at run time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiscope.functions.codes import REGION_WIDTH, pad_code
 
-# Lookups up to this many rows are broadcast to every task; larger ones are
-# joined with a shuffle instead.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-class LookupKeyError(ValueError):
-    """A lookup key maps to more than one row after removing repeated rows."""
-
 
 @dataclass(frozen=True)
 class CheckedLookup:
-    """A deduplicated lookup whose key is unique, with its row count."""
+    """A deduplicated lookup, one row per key, that fails when read if a key repeats."""
 
     name: str
     frame: DataFrame
     key: str
-    rows: int
 
 
-def _keyed(df: DataFrame, key: str) -> DataFrame:
-    # Once the key is known to be unique, grouping by it states that fact to
-    # the optimizer, which can then drop a left join whose columns go unused.
-    others = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(*[F.first(c).alias(c) for c in others]) if others else df.distinct()
-
+def checked_lookup(name: str, df: DataFrame, key: str) -> CheckedLookup:
+    """``df`` without repeated rows, grouped by ``key`` (null is a key of its own).
 
-def _key_stats(name: str, df: DataFrame, key: str) -> DataFrame:
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return per_key.agg(
-        F.lit(name).alias("lookup"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
-        F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("max_rows_per_key"),
+    Every other column is wrapped in a check: reading it for a key that
+    kept two distinct rows raises an error instead of returning rows.
+    Grouping by the key also tells the optimizer the key is unique, so a
+    left join whose lookup columns go unused is removed from the plan.
+    """
+    others = [c for c in df.columns if c != key]
+    deduped = df.distinct()
+    if not others:
+        return CheckedLookup(name, deduped, key)
+    rows = F.count(F.lit(1))
+    message = F.concat(
+        F.lit(f"lookup {name!r}: key {key!r} maps to several rows for "),
+        F.coalesce(F.col(key).cast("string"), F.lit("null")),
     )
+    checked = [F.when(rows > 1, F.raise_error(message)).otherwise(F.first(c)).alias(c) for c in others]
+    return CheckedLookup(name, deduped.groupBy(key).agg(*checked), key)
 
 
 def check_lookups(lookups: Sequence[tuple[str, DataFrame, str]]) -> dict[str, CheckedLookup]:
-    """Deduplicate each ``(name, frame, key)`` lookup and check its key, in one job.
-
-    Returns the checked lookups by name. Raises ``LookupKeyError`` naming
-    the first offending keys when a key (null included) keeps two rows.
-    """
-    if not lookups:
-        return {}
-    deduped = [(name, df.distinct(), key) for name, df, key in lookups]
-    stats = reduce(DataFrame.unionByName, [_key_stats(n, d, k) for n, d, k in deduped]).collect()
-    by_name = {r["lookup"]: r for r in stats}
-    out: dict[str, CheckedLookup] = {}
-    for name, df, key in deduped:
-        row = by_name[name]
-        if row["max_rows_per_key"] > 1:
-            dupes = df.groupBy(key).count().where(F.col("count") > 1).limit(5).collect()
-            keys = [r[key] for r in dupes]
-            raise LookupKeyError(f"lookup {name!r}: key {key!r} maps to several rows for {keys}")
-        out[name] = CheckedLookup(name, _keyed(df, key), key, int(row["rows"]))
-    return out
+    """``checked_lookup`` for each ``(name, frame, key)``, by name."""
+    return {name: checked_lookup(name, df, key) for name, df, key in lookups}
 
 
 def crosswalk_codes(crosswalk: DataFrame) -> DataFrame:
@@ -94,11 +78,10 @@ def crosswalk_with_names(crosswalk: DataFrame) -> DataFrame:
 def prepare_crosswalk(crosswalk: DataFrame) -> DataFrame:
     """Clean old-to-new region lookup: padded, deduplicated, one row per old code.
 
-    Lines that differ only in the old region's name collapse; an old code
-    that still has two rows raises ``LookupKeyError``.
+    Lines that differ only in the old region's name collapse; reading an
+    old code that still has two rows raises an error.
     """
-    checked = check_lookups([("region_crosswalk", crosswalk_with_names(crosswalk), "ancien_code")])
-    return checked["region_crosswalk"].frame
+    return checked_lookup("region_crosswalk", crosswalk_with_names(crosswalk), "ancien_code").frame
 
 
 def join_lookup(
@@ -120,11 +103,10 @@ def join_lookup(
     renamed = lookup.frame.select(
         F.col(lookup.key).alias(prefix + "key"), *[F.col(c).alias(prefix + c) for c in take]
     )
-    side = F.broadcast(renamed) if lookup.rows <= BROADCAST_MAX_ROWS else renamed
     fk = F.col(fact_key) if isinstance(fact_key, str) else fact_key
-    rk = side[prefix + "key"]
+    rk = renamed[prefix + "key"]
     cond = fk.eqNullSafe(rk) if null_safe else fk == rk
-    joined = facts.join(side, cond, "left")
+    joined = facts.join(renamed, cond, "left")
     return joined.select(
         *[F.col(c) for c in facts.columns],
         *[F.col(prefix + c).alias(out) for c, out in take.items()],

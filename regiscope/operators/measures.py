@@ -144,7 +144,7 @@ def order_by_bands(
 ) -> DataFrame:
     """Position: ``partition`` keys ascending, then the leading bands in list order,
     then other labels ascending, then the null label."""
-    order_table = F.broadcast(band_order(size_bands, leading))
+    order_table = band_order(size_bands, leading)
     joined = df.join(order_table, F.col(label) == F.col("__band_label"), "left")
     order = [
         *[F.asc_nulls_last(k) for k in partition],

@@ -85,9 +85,8 @@ def region_code_coverage(spark: SparkSession, folder: str) -> DataFrame:
     counts = reg.groupBy("REGION_OK").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
     names = read_table(spark, folder, "region_names").select(F.col("code").alias("__named")).distinct()
     pops = read_table(spark, folder, "region_population").select(F.col("code_reg").alias("__pop")).distinct()
-    # Both code lists are small lookups and the counts are one row per region.
-    joined = counts.join(F.broadcast(names), F.col("REGION_OK") == F.col("__named"), "left").join(
-        F.broadcast(pops), F.col("REGION_OK") == F.col("__pop"), "left"
+    joined = counts.join(names, F.col("REGION_OK") == F.col("__named"), "left").join(
+        pops, F.col("REGION_OK") == F.col("__pop"), "left"
     )
     return joined.select(
         "REGION_OK",

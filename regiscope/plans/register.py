@@ -4,8 +4,8 @@ The register has one row per live record of every layout table, with padded
 codes, the year, the current region code and the official region name. It
 is built lazily: every analysis composes on it, so Spark pushes the
 analysis's filters (activity, year) down to the Parquet scans of the three
-layout tables, and only the columns used are read. The lookups are checked
-once per job (repeated rows removed, keys unique, size known) and then
+layout tables, and only the columns used are read. Lookups lose repeated
+rows and fail the job if a key still repeats; being small, they are
 broadcast, so the fact rows are never shuffled while cleaning.
 """
 
@@ -51,7 +51,7 @@ def lookup_definitions(sources: RegisterSources) -> dict[str, tuple[DataFrame, s
 
 
 def checked_lookups(sources: RegisterSources, names: Sequence[str]) -> dict[str, CheckedLookup]:
-    """Check the named lookups in one job (see ``check_lookups``)."""
+    """The named lookups, deduplicated and key-checked (see ``checked_lookup``)."""
     defs = lookup_definitions(sources)
     return lookup_ops.check_lookups([(n, *defs[n]) for n in names])
 

@@ -56,7 +56,7 @@ class SectorInputs:
 def sector_inputs(
     spark: SparkSession, folder: str, activity: str = BREWERIES, lookups: Sequence[str] = ()
 ) -> SectorInputs:
-    """The activity's register rows of ``folder`` and the named lookups, checked in one job."""
+    """The activity's register rows of ``folder`` and the named checked lookups."""
     reg, checked = register_with_lookups(spark, folder, lookups)
     return SectorInputs(register_ops.extract_activity(reg, activity), checked)
 

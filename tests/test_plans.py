@@ -3,7 +3,6 @@
 import pytest
 from compare import oracle_rows, spark_rows
 
-from regiscope.operators.lookups import LookupKeyError
 from regiscope.plans import quality, register, reports, sectors
 
 
@@ -42,8 +41,8 @@ def test_unused_lookup_join_is_removed(spark, small_dir):
 
 
 def test_conflicting_crosswalk_stops_the_register(spark, odd_dir):
-    with pytest.raises(LookupKeyError):
-        register.register(spark, odd_dir)
+    with pytest.raises(Exception, match="maps to several rows"):
+        register.register(spark, odd_dir).collect()
 
 
 def test_lookup_report_flags_the_conflicts(spark, odd_dir):

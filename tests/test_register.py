@@ -161,8 +161,8 @@ def test_density_by_region_missing_population_last(spark, sources, scratch):
 
 def test_crosswalk_conflict_is_rejected(spark):
     bad = spark.createDataFrame([("82", "a", "84", "n"), ("82", "a", "85", "n")], CROSSWALK_SCHEMA)
-    with pytest.raises(lookup_ops.LookupKeyError):
-        lookup_ops.prepare_crosswalk(bad)
+    with pytest.raises(Exception, match="maps to several rows for 82"):
+        lookup_ops.prepare_crosswalk(bad).collect()
 
 
 def test_prepare_crosswalk_collapses_old_names(spark, sources):
