@@ -11,6 +11,7 @@ broadcast, so the fact rows are never shuffled while cleaning.
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from regiscope.operators import lookups as lookup_ops
 from regiscope.operators import register as register_ops
 from regiscope.operators.lookups import CheckedLookup
 from regiscope.session import work_dir
-from regiscope.sources import sinks
+from regiscope.sources import dbf, sinks
 from regiscope.sources.tables import RegisterSources
 
 BREWERIES = "1105Z"
@@ -239,6 +240,31 @@ def extract_sector_in_region(
     return kept
 
 
+def register_from_dbf(
+    spark: SparkSession,
+    dbf_paths: Sequence[str],
+    lookup_folder: str,
+    encoding: str = dbf.DEFAULT_ENCODING,
+    records_per_partition: int = dbf.DEFAULT_RECORDS_PER_PARTITION,
+) -> DataFrame:
+    """The register built straight from dBase files of any mix of layouts.
+
+    Files are grouped by their field list; each group is read in one
+    distributed scan (deleted records skipped, each row tagged with its
+    path), and the groups are then folded and cleaned like the decoded
+    tables. Lookups are read from ``lookup_folder``.
+    """
+    groups = dbf.group_by_layout(dbf_paths)
+    if not groups:
+        raise ValueError("no dBase file given")
+    scans = tuple(
+        dbf.read_dbf(spark, paths, encoding, records_per_partition, with_path=True) for paths in groups.values()
+    )
+    sources = dataclasses.replace(RegisterSources.from_folder(spark, lookup_folder, layouts=False), layouts=scans)
+    lookups = checked_lookups(sources, ["crosswalk_codes", "region_names"])
+    return clean_register(sources, lookups)
+
+
 # SQL statements of the same results, for checking the jobs against an
 # independent engine. They read the tables as views named after them.
 

@@ -265,3 +265,16 @@ def read_dbf(
         .option("allow_truncated", str(allow_truncated).lower())
         .load()
     )
+
+
+def group_by_layout(paths: Sequence[str]) -> dict[tuple[tuple[str, str], ...], list[str]]:
+    """Paths grouped by their field list (name and kind), in the order given.
+
+    Only headers are read. Each group can be read in one scan; field widths
+    may differ between the files of a group.
+    """
+    groups: dict[tuple[tuple[str, str], ...], list[str]] = {}
+    for path in paths:
+        header, _ = read_header(path)
+        groups.setdefault(tuple((f.name, f.kind) for f in header.fields), []).append(path)
+    return groups

@@ -138,9 +138,10 @@ class RegisterSources:
     region_population: DataFrame
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> RegisterSources:
+    def from_folder(cls, spark: SparkSession, folder: str, layouts: bool = True) -> RegisterSources:
+        """Tables of ``folder``; with ``layouts=False`` only the lookups are read."""
         return cls(
-            layouts=tuple(read_table(spark, folder, t) for t in LAYOUT_TABLES),
+            layouts=tuple(read_table(spark, folder, t) for t in LAYOUT_TABLES) if layouts else (),
             crosswalk=read_table(spark, folder, "region_crosswalk"),
             region_names=read_table(spark, folder, "region_names"),
             size_bands=read_table(spark, folder, "size_bands"),
