@@ -7,10 +7,16 @@ report of the run reads that small extract instead of rebuilding the
 register. Each report is written as CSV under the run's folder, with the
 separator its readers expect; the run returns one row per report with its
 path and row count.
+
+The reports are independent small jobs over the extract, so they are
+submitted from a few driver threads at once: Spark's scheduler then runs
+their tasks side by side instead of leaving the cluster idle between jobs.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -63,10 +69,15 @@ _SELF_EXPORTED = (
 
 
 def run_sector_report(
-    spark: SparkSession, folder: str, activity: str = BREWERIES, out_dir: str | None = None
+    spark: SparkSession,
+    folder: str,
+    activity: str = BREWERIES,
+    out_dir: str | None = None,
+    concurrent_reports: int = 4,
 ) -> DataFrame:
     """Build the register once, extract one activity and write every report of it.
 
+    ``concurrent_reports`` bounds how many report jobs run at once.
     Returns (report, path, rows), one row per report written.
     """
     out = out_dir or work_dir(spark, f"sector-report-{activity}")
@@ -81,11 +92,14 @@ def run_sector_report(
     sinks.write_csv(extract, f"{out}/extract_csv", sep=";")
     inputs = SectorInputs(extract, lookups)
 
-    summary = []
-    for name, job, sep in _REPORTS:
-        done = sinks.export_report(job(spark, folder, inputs=inputs), f"{out}/{name}", sep)
-        summary.append((name, f"{out}/{name}", done.count()))
-    for name, job in _SELF_EXPORTED:
-        done = job(spark, folder, out_dir=out, inputs=inputs)
-        summary.append((name, f"{out}/{name}", done.count()))
+    def write_one(name, job, sep):
+        return sinks.write_counted_report(job(spark, folder, inputs=inputs), f"{out}/{name}", sep)
+
+    def export_one(name, job):
+        return job(spark, folder, out_dir=out, inputs=inputs).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
+        written = [(name, pool.submit(write_one, name, job, sep)) for name, job, sep in _REPORTS]
+        written += [(name, pool.submit(export_one, name, job)) for name, job in _SELF_EXPORTED]
+        summary = [(name, f"{out}/{name}", done.result()) for name, done in written]
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)

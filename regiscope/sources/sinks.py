@@ -7,9 +7,11 @@ files, one per task, and is never funnelled through a single task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regiscope.session import checkpoint_dir
@@ -49,6 +51,17 @@ def export_report(df: DataFrame, path: str, sep: str = ";", order: Sequence[str]
     return done
 
 
+def write_counted_report(df: DataFrame, path: str, sep: str = ";", order: Sequence[str] = ()) -> int:
+    """Write a small result as one CSV file in a single job and return its row count.
+
+    The count is observed while the file is written, in the write's own
+    result stage, so the report is computed exactly once.
+    """
+    rows = Observation(f"rows-{uuid.uuid4().hex}")
+    write_report_csv(df.observe(rows, F.count(F.lit(1)).alias("rows")), path, sep, order)
+    return int(rows.get["rows"])
+
+
 def write_snapshot(df: DataFrame, path: str, partition: Sequence[str] = ("ANNEE",)) -> None:
     """Write a typed Parquet snapshot partitioned by ``partition`` (never overwriting)."""
     df.write.partitionBy(*partition).parquet(path)

@@ -64,3 +64,26 @@ def test_lookup_report_flags_the_conflicts(spark, odd_dir):
 )
 def test_odd_tables_match_sql(spark, odd_dir, job, sql):
     assert spark_rows(job(spark, odd_dir)) == oracle_rows(odd_dir, sql)
+
+
+def test_sector_report_run_writes_each_report_whole(spark, small_dir, scratch):
+    from compare import duckdb_rows
+
+    from regiscope.plans import reports, sector_report
+
+    out = f"{scratch}/report"
+    summary = {r.report: r for r in sector_report.run_sector_report(spark, small_dir, out_dir=out).collect()}
+    names = [n for n, _, _ in sector_report._REPORTS] + [n for n, _ in sector_report._SELF_EXPORTED]
+    assert list(summary) == names
+    for name in names:
+        expected = len(duckdb_rows(small_dir, getattr(reports, f"{name.upper()}_SQL")))
+        assert summary[name].rows == expected, name
+        written = spark.read.option("header", "true").option("sep", ";").csv(summary[name].path)
+        if name in ("towns_by_department", "density_by_region"):
+            written = spark.read.option("header", "true").csv(summary[name].path)
+        assert written.count() == expected, name
+    trend = spark.read.option("header", "true").option("sep", ";").csv(summary["trend_national"].path)
+    want = duckdb_rows(small_dir, reports.TREND_NATIONAL_SQL)
+    assert sorted((r.ANNEE, int(r.NOMBRE)) for r in trend.collect()) == sorted(
+        (str(a), int(n)) for a, n in zip(want["ANNEE"], want["NOMBRE"])
+    )
