@@ -334,6 +334,19 @@ def size_trend_in_region(
     return M.weighted_count(_labelled(inp, rows), ["ANNEE", "EFFECTIF"], "NB")
 
 
+def size_trend_by_commune(
+    spark: SparkSession, folder: str, activity: str = BREWERIES, inputs: SectorInputs | None = None
+) -> DataFrame:
+    """Yearly number per commune and size band, to map where the larger establishments sit.
+
+    One row per (year, commune, band label) that holds a record; unknown
+    bands form the null label. The rows are aggregated per commune, band
+    and year inside each task before they are shuffled.
+    """
+    inp = _inputs(spark, folder, activity, inputs, ["size_bands"])
+    return M.weighted_count(_labelled(inp, inp.rows), ["ANNEE", "COM", "EFFECTIF"], "NB")
+
+
 def size_share_national(
     spark: SparkSession, folder: str, year: str = YEAR, activity: str = BREWERIES, inputs: SectorInputs | None = None
 ) -> DataFrame:
@@ -483,6 +496,9 @@ SIZE_TREND_IN_REGION_SQL = f"""{_E}
 SELECT e.ANNEE, sb.effectif AS EFFECTIF, {_SUM} AS NB FROM e {_BAND_LABEL} WHERE e.REGION = '53'
 GROUP BY e.ANNEE, sb.effectif"""
 
+SIZE_TREND_BY_COMMUNE_SQL = f"""{_E}
+SELECT e.ANNEE, e.COM, sb.effectif AS EFFECTIF, {_SUM} AS NB FROM e {_BAND_LABEL} GROUP BY e.ANNEE, e.COM, sb.effectif"""
+
 SIZE_SHARE_NATIONAL_SQL = f"""{_E},
 c AS (SELECT sb.effectif AS EFFECTIF, {_SUM} AS NOMBRE FROM e {_BAND_LABEL} WHERE e.ANNEE = '2017' GROUP BY sb.effectif),
 s AS (SELECT EFFECTIF, NOMBRE, {rate_sql('NOMBRE', _strict_window_total('NOMBRE', ''), 100, 1)} AS PART FROM c)

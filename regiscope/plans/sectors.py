@@ -41,6 +41,17 @@ def sector_trend_wide(spark: SparkSession, folder: str, years: Sequence[str] = Y
     return M.cross_tab(reg, ["APE"], "ANNEE", years)
 
 
+def sector_trend_by_region_wide(spark: SparkSession, folder: str, years: Sequence[str] = YEARS) -> DataFrame:
+    """Region-by-year cross-tab for every activity: one row per (activity, current region).
+
+    One column per listed year; a cell with no record is null. Cells are
+    aggregated per (activity, region, year) before the pivot, so a large
+    activity is reduced inside each task.
+    """
+    reg, _ = _register(spark, folder)
+    return M.cross_tab(reg, ["APE", "REGION_OK"], "ANNEE", years)
+
+
 def sector_region_year_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly number per activity and current region, with region names."""
     reg, _ = _register(spark, folder)
@@ -138,6 +149,14 @@ SELECT APE,
        max(CASE WHEN ANNEE = '2017' THEN n END) AS "2017"
 FROM c GROUP BY APE"""
 
+SECTOR_TREND_BY_REGION_WIDE_SQL = f"""{_R},
+c AS (SELECT APE, REGION_OK, ANNEE, {_SUM} AS n FROM register GROUP BY APE, REGION_OK, ANNEE)
+SELECT APE, REGION_OK,
+       max(CASE WHEN ANNEE = '2013' THEN n END) AS "2013", max(CASE WHEN ANNEE = '2014' THEN n END) AS "2014",
+       max(CASE WHEN ANNEE = '2015' THEN n END) AS "2015", max(CASE WHEN ANNEE = '2016' THEN n END) AS "2016",
+       max(CASE WHEN ANNEE = '2017' THEN n END) AS "2017"
+FROM c GROUP BY APE, REGION_OK"""
+
 SECTOR_REGION_YEAR_COUNTS_SQL = f"""{_R}
 SELECT APE, ANNEE, REGION_OK, NOM_REGION, {_SUM} AS NOMBRE FROM register GROUP BY APE, ANNEE, REGION_OK, NOM_REGION"""
 

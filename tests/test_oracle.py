@@ -35,12 +35,14 @@ CASES = [
     (reports.rank_communes_in_region, reports.RANK_COMMUNES_IN_REGION_SQL),
     (reports.size_trend_national, reports.SIZE_TREND_NATIONAL_SQL),
     (reports.size_trend_in_region, reports.SIZE_TREND_IN_REGION_SQL),
+    (reports.size_trend_by_commune, reports.SIZE_TREND_BY_COMMUNE_SQL),
     (reports.size_share_national, reports.SIZE_SHARE_NATIONAL_SQL),
     (reports.size_share_trend_in_region, reports.SIZE_SHARE_TREND_IN_REGION_SQL),
     (reports.size_share_in_region, reports.SIZE_SHARE_IN_REGION_SQL),
     (reports.density_by_region, reports.DENSITY_BY_REGION_SQL),
     (sectors.sector_trend_all, sectors.SECTOR_TREND_ALL_SQL),
     (sectors.sector_trend_wide, sectors.SECTOR_TREND_WIDE_SQL),
+    (sectors.sector_trend_by_region_wide, sectors.SECTOR_TREND_BY_REGION_WIDE_SQL),
     (sectors.sector_region_year_counts, sectors.SECTOR_REGION_YEAR_COUNTS_SQL),
     (sectors.sector_department_density, sectors.SECTOR_DEPARTMENT_DENSITY_SQL),
     (sectors.sector_region_density, sectors.SECTOR_REGION_DENSITY_SQL),
