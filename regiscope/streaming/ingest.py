@@ -78,10 +78,21 @@ class CommittedFolders:
         return [f"{self.root}/{part}/{t}" for t in self.tokens()]
 
     def read(self, part: str, schema: T.StructType) -> DataFrame:
-        paths = [p for p in self.folders(part) if self._fs.exists(self._Path(p))]
-        if not paths:
+        """The rows of every committed batch folder under ``part``, in one scan.
+
+        The part folder is read recursively and each file is kept only if
+        its batch folder has a commit marker (a semi-join on the folder
+        name), so the cost is one listing and one scan however many batches
+        the table holds.
+        """
+        tokens = self.tokens()
+        if not tokens or not self._fs.exists(self._Path(f"{self.root}/{part}")):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        files = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{self.root}/{part}")
+        token = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+        committed = self.spark.createDataFrame([(t,) for t in tokens], "__token string")
+        tagged = files.withColumn("__token", token)
+        return tagged.join(committed, "__token", "left_semi").select(*schema.fieldNames())
 
 
 def _landed_data_paths(batch: DataFrame, done: CommittedFolders) -> list[str]:

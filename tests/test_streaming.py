@@ -75,3 +75,22 @@ def test_streamed_counts_equal_batch_counts(spark, small_dir, scratch):
     table = _run(spark, small_dir, scratch, ingest.track_sector_year_counts, waves=[3])
     got = ingest.read_sector_year_counts(spark, table)
     assert canonical_rows(got.collect()) == canonical_rows(sectors.sector_trend_all(spark, small_dir).collect())
+
+
+def test_batch_lost_before_commit_is_invisible_and_redone(spark, small_dir, scratch):
+    sources = RegisterSources.from_folder(spark, small_dir)
+    table = os.path.join(scratch, "table")
+    batch = read_table(spark, small_dir, "register_files")
+    expected = register.register(spark, small_dir).count()
+
+    def lose_before_commit(rows):
+        rows.write.parquet(os.path.join(table, "data", "00000000000000000000-lost"))
+        raise RuntimeError("executor lost before the commit marker")
+
+    try:
+        ingest._batch_writer(spark, sources, table, lose_before_commit)(batch, 0)
+    except RuntimeError:
+        pass
+    assert ingest.read_register_table(spark, table).count() == 0
+    ingest._batch_writer(spark, sources, table, lambda rows: rows)(batch, 0)
+    assert ingest.read_register_table(spark, table).count() == expected
