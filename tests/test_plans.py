@@ -10,6 +10,45 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+_AGGREGATES = ("HashAggregate", "ObjectHashAggregate", "SortAggregate")
+
+
+def _children(node):
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _walk(node):
+    yield node
+    for kid in _children(node):
+        yield from _walk(kid)
+
+
+def _fact_rows_reach(node) -> bool:
+    """Whether some path down from ``node`` reaches a layout-table scan without an aggregate."""
+    if node.nodeName() in _AGGREGATES:
+        return False
+    if node.nodeName().startswith("Scan") and "estab_layout" in node.simpleString(1000):
+        return True
+    return any(_fact_rows_reach(kid) for kid in _children(node))
+
+
+def _unaggregated_shuffles(df) -> tuple[int, int]:
+    """(shuffles over fact-derived rows, those among them fed by rows not yet aggregated)."""
+    plan = df._jdf.queryExecution().executedPlan()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.executedPlan()
+    over_facts = bad = 0
+    for node in _walk(plan):
+        if node.nodeName() != "Exchange":
+            continue
+        if not any(n.nodeName().startswith("Scan") and "estab_layout" in n.simpleString(1000) for n in _walk(node)):
+            continue
+        over_facts += 1
+        bad += _fact_rows_reach(node)
+    return over_facts, bad
+
+
 def test_activity_filter_and_pruning_reach_the_scans(spark, small_dir):
     plan = _plan(reports.trend_national(spark, small_dir))
     assert plan.count("EqualTo(APE,1105Z)") + plan.count("EqualTo(ape,1105Z)") == 3
@@ -24,6 +63,38 @@ def test_lookups_are_broadcast_and_facts_not_shuffled_for_joins(spark, small_dir
         assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        sectors.sector_trend_all,
+        sectors.sector_trend_wide,
+        sectors.sector_trend_by_region_wide,
+        sectors.sector_region_year_counts,
+        sectors.sector_department_density,
+        sectors.sector_region_density,
+        sectors.rank_sectors_by_region,
+        sectors.rank_communes_by_sector,
+        sectors.sector_size_share,
+        sectors.sector_size_share_trend,
+        sectors.sector_share_by_region,
+        sectors.sector_commune_presence,
+        sectors.approx_distinct_towns_by_sector,
+        reports.trend_by_region,
+        reports.rank_communes,
+        reports.distinct_towns_by_region,
+        reports.size_share_trend_in_region,
+        reports.size_trend_by_commune,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_fact_rows_are_aggregated_before_every_shuffle(spark, small_dir, job):
+    # A single activity code may hold a large share of all records; a
+    # partial aggregation inside each task keeps it from reaching one task.
+    over_facts, bad = _unaggregated_shuffles(job(spark, small_dir))
+    assert over_facts >= 1
+    assert bad == 0
+
+
 def test_no_python_evaluation_in_reports(spark, small_dir):
     for df in (
         reports.size_share_trend_in_region(spark, small_dir),
