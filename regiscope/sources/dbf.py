@@ -31,6 +31,7 @@ from __future__ import annotations
 import json
 import struct
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,8 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 DEFAULT_ENCODING = "cp1252"
 DEFAULT_RECORDS_PER_PARTITION = 500_000
 BATCH_RECORDS = 65_536
+# Header reads are small and wait on storage, so planning issues this many at once.
+HEADER_READ_THREADS = 32
 DELETED = 0x2A  # '*'
 
 
@@ -105,6 +108,14 @@ def read_header(path: str) -> tuple[DbfHeader, int]:
     return parse_header(data), size
 
 
+def read_headers(paths: Sequence[str]) -> list[tuple[DbfHeader, int]]:
+    """``read_header`` for every path, in the order given, several reads in flight at once."""
+    if len(paths) <= 1:
+        return [read_header(p) for p in paths]
+    with ThreadPoolExecutor(max_workers=min(HEADER_READ_THREADS, len(paths))) as pool:
+        return list(pool.map(read_header, paths))
+
+
 def spark_type(field: DbfField) -> T.DataType:
     if field.kind in ("N", "F"):
         return T.DoubleType()
@@ -178,8 +189,7 @@ class DbfReader(DataSourceReader):
     def partitions(self) -> list[RecordRange]:
         parts: list[RecordRange] = []
         layout = None
-        for path in self.paths:
-            header, size = read_header(path)
+        for path, (header, size) in zip(self.paths, read_headers(self.paths)):
             names = tuple((f.name, f.kind) for f in header.fields)
             if layout is None:
                 layout = names
@@ -274,7 +284,6 @@ def group_by_layout(paths: Sequence[str]) -> dict[tuple[tuple[str, str], ...], l
     may differ between the files of a group.
     """
     groups: dict[tuple[tuple[str, str], ...], list[str]] = {}
-    for path in paths:
-        header, _ = read_header(path)
+    for path, (header, _) in zip(paths, read_headers(paths)):
         groups.setdefault(tuple((f.name, f.kind) for f in header.fields), []).append(path)
     return groups
