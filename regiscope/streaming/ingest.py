@@ -95,21 +95,26 @@ class CommittedFolders:
         return tagged.join(committed, "__token", "left_semi").select(*schema.fieldNames())
 
 
-def _landed_data_paths(batch: DataFrame, done: CommittedFolders) -> list[str]:
-    """Paths of the data files in one micro-batch of listing rows, minus those already ingested.
+# A batch naming at most this many files filters the layout scans by a
+# literal path list, which Parquet uses to skip row groups; a larger batch
+# is restricted by a semi-join instead, so no path list reaches the driver.
+MAX_LISTED_PATHS = 1000
 
-    A micro-batch holds the listing rows of at most ``maxFilesPerTrigger``
-    landed listing files, so its path list is small and bounded.
-    """
+
+def _fresh_data_paths(batch: DataFrame, done: CommittedFolders) -> DataFrame:
+    """Paths of the data files in one micro-batch of listing rows, minus those already ingested."""
     landed = batch.where(is_data_file("file_name")).select("path").distinct()
-    seen = done.read("files", PATHS_SCHEMA)
-    fresh = landed.join(seen, "path", "left_anti")
-    return [r["path"] for r in fresh.collect()]
+    return landed.join(done.read("files", PATHS_SCHEMA), "path", "left_anti")
 
 
-def _records_of(sources: RegisterSources, paths: list[str]) -> RegisterSources:
-    """The sources restricted to the records of ``paths`` (a filter pushed to the scans)."""
-    layouts = tuple(df.where(F.col("source_file").isin(paths)) for df in sources.layouts)
+def _records_of(sources: RegisterSources, paths: DataFrame) -> RegisterSources:
+    """The sources restricted to the records of the files in ``paths``."""
+    listed = [r["path"] for r in paths.limit(MAX_LISTED_PATHS + 1).collect()]
+    if len(listed) <= MAX_LISTED_PATHS:
+        layouts = tuple(df.where(F.col("source_file").isin(listed)) for df in sources.layouts)
+    else:
+        keys = paths.select(F.col("path").alias("source_file"))
+        layouts = tuple(df.join(keys, "source_file", "left_semi") for df in sources.layouts)
     return dataclasses.replace(sources, layouts=layouts)
 
 
@@ -126,11 +131,14 @@ def _batch_writer(
         if done.is_committed(batch_id):
             return
         token = done.new_token(batch_id)
-        paths = _landed_data_paths(batch, done)
-        if paths:
+        # The batch's file list is written once, in the batch's own folder,
+        # and read back, so the records and the list always agree.
+        files = f"{done.root}/files/{token}"
+        _fresh_data_paths(batch, done).write.parquet(files)
+        paths = spark.read.schema(PATHS_SCHEMA).parquet(files)
+        if not paths.isEmpty():
             rows = clean_register(_records_of(sources, paths), lookups, keep_source_file=True)
             shape(rows).write.parquet(f"{done.root}/data/{token}")
-            spark.createDataFrame([(p,) for p in paths], PATHS_SCHEMA).write.parquet(f"{done.root}/files/{token}")
         done.commit(token)
 
     return write_batch

@@ -94,3 +94,13 @@ def test_batch_lost_before_commit_is_invisible_and_redone(spark, small_dir, scra
     assert ingest.read_register_table(spark, table).count() == 0
     ingest._batch_writer(spark, sources, table, lambda rows: rows)(batch, 0)
     assert ingest.read_register_table(spark, table).count() == expected
+
+
+def test_large_batches_select_their_records_by_join(spark, small_dir, scratch, monkeypatch):
+    # With no literal path list allowed, every batch restricts the layouts
+    # by a semi-join on its written file list; the result must not change.
+    monkeypatch.setattr(ingest, "MAX_LISTED_PATHS", 0)
+    table = _run(spark, small_dir, scratch, ingest.ingest_register_files, waves=[3])
+    got = ingest.read_register_table(spark, table)
+    expected = register.register_with_lookups(spark, small_dir, keep_source_file=True)[0]
+    assert canonical_rows(got.collect()) == canonical_rows(expected.collect())
