@@ -163,18 +163,24 @@ def build_clean_register(spark: SparkSession, folder: str, out_dir: str | None =
 
     Returns the register read back from the snapshot, so later actions reuse
     the written rows instead of recomputing them.
+
+    Run again with the same ``out_dir`` after a stop, it keeps every output
+    that was finished and writes only the others.
     """
     out = out_dir or work_dir(spark, "register")
     sources = RegisterSources.from_folder(spark, folder)
     lookups = checked_lookups(sources, ["crosswalk_codes", "region_names"])
-    built = clean_register(sources, lookups, keep_source_file=True)
-    sinks.write_snapshot(built, f"{out}/snapshot")
+    if not sinks.is_complete(spark, f"{out}/snapshot"):
+        sinks.write_snapshot(clean_register(sources, lookups, keep_source_file=True), f"{out}/snapshot")
     snap = sinks.read_snapshot(spark, f"{out}/snapshot", REGISTER_WITH_SOURCE_SCHEMA)
     registered = snap.select(*register_ops.REGISTER_COLUMNS)
-    sinks.write_csv(registered, f"{out}/register_csv", sep=";")
-    audit = layout_ops.harmonise_layouts(sources.layouts).where(F.col("REGION").isNull())
-    audit.write.parquet(f"{out}/missing_region")
-    per_file_reconciliation(sources.layouts, snap).write.parquet(f"{out}/file_reconciliation")
+    if not sinks.is_complete(spark, f"{out}/register_csv"):
+        sinks.write_csv(registered, f"{out}/register_csv", sep=";")
+    if not sinks.is_complete(spark, f"{out}/missing_region"):
+        audit = layout_ops.harmonise_layouts(sources.layouts).where(F.col("REGION").isNull())
+        audit.write.parquet(f"{out}/missing_region")
+    if not sinks.is_complete(spark, f"{out}/file_reconciliation"):
+        per_file_reconciliation(sources.layouts, snap).write.parquet(f"{out}/file_reconciliation")
     return registered
 
 
@@ -196,18 +202,11 @@ def resume_from_snapshot(spark: SparkSession, folder: str, snapshot_path: str |
     once from the tables of ``folder``; the register is then read back.
     """
     path = snapshot_path or work_dir(spark, "snapshot")
-    if not _finished(spark, path):
+    if not sinks.is_complete(spark, path):
         write_register_snapshot(spark, folder, path)
     return read_register_snapshot(spark, path)
 
 
-def _finished(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def extract_sector(
     spark: SparkSession, folder: str, activity: str = BREWERIES, out_dir: str | None = None
 ) -> DataFrame:

@@ -61,10 +61,10 @@ _REPORTS = (
     ("size_share_in_region", reports.size_share_in_region, ";"),
 )
 _SELF_EXPORTED = (
-    ("trend_by_region_wide", reports.trend_by_region_wide),
-    ("towns_by_department", reports.towns_by_department),
-    ("density_by_department", reports.density_by_department),
-    ("density_by_region", reports.density_by_region),
+    ("trend_by_region_wide", reports.trend_by_region_wide, ";"),
+    ("towns_by_department", reports.towns_by_department, ","),
+    ("density_by_department", reports.density_by_department, ";"),
+    ("density_by_region", reports.density_by_region, ","),
 )
 
 
@@ -79,27 +79,40 @@ def run_sector_report(
 
     ``concurrent_reports`` bounds how many report jobs run at once.
     Returns (report, path, rows), one row per report written.
+
+    Run again with the same ``out_dir`` after a stop, it keeps every output
+    that was finished (counting a finished report from its file) and writes
+    only the others.
     """
     out = out_dir or work_dir(spark, f"sector-report-{activity}")
     sources = RegisterSources.from_folder(spark, folder)
     lookups = checked_lookups(
         sources, ["crosswalk_codes", "region_names", "size_bands", "dep_population", "region_population"]
     )
-    sinks.write_snapshot(clean_register(sources, lookups), f"{out}/register")
+    if not sinks.is_complete(spark, f"{out}/register"):
+        sinks.write_snapshot(clean_register(sources, lookups), f"{out}/register")
     snapshot = sinks.read_snapshot(spark, f"{out}/register", REGISTER_SCHEMA)
-    register_ops.extract_activity(snapshot, activity).write.parquet(f"{out}/extract")
+    if not sinks.is_complete(spark, f"{out}/extract"):
+        register_ops.extract_activity(snapshot, activity).write.parquet(f"{out}/extract")
     extract = spark.read.schema(REGISTER_SCHEMA).parquet(f"{out}/extract")
-    sinks.write_csv(extract, f"{out}/extract_csv", sep=";")
+    if not sinks.is_complete(spark, f"{out}/extract_csv"):
+        sinks.write_csv(extract, f"{out}/extract_csv", sep=";")
     inputs = SectorInputs(extract, lookups)
 
     def write_one(name, job, sep):
-        return sinks.write_counted_report(job(spark, folder, inputs=inputs), f"{out}/{name}", sep)
+        path = f"{out}/{name}"
+        if sinks.is_complete(spark, path):
+            return sinks.written_report_rows(spark, path, sep)
+        return sinks.write_counted_report(job(spark, folder, inputs=inputs), path, sep)
 
-    def export_one(name, job):
+    def export_one(name, job, sep):
+        path = f"{out}/{name}"
+        if sinks.is_complete(spark, path):
+            return sinks.written_report_rows(spark, path, sep)
         return job(spark, folder, out_dir=out, inputs=inputs).count()
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
         written = [(name, pool.submit(write_one, name, job, sep)) for name, job, sep in _REPORTS]
-        written += [(name, pool.submit(export_one, name, job)) for name, job in _SELF_EXPORTED]
+        written += [(name, pool.submit(export_one, name, job, sep)) for name, job, sep in _SELF_EXPORTED]
         summary = [(name, f"{out}/{name}", done.result()) for name, done in written]
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)

@@ -62,6 +62,19 @@ def write_counted_report(df: DataFrame, path: str, sep: str = ";", order: Sequen
     return int(rows.get["rows"])
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a finished Spark write (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
+def written_report_rows(spark: SparkSession, path: str, sep: str = ";") -> int:
+    """Row count of a report already written as CSV by ``write_report_csv``."""
+    return spark.read.options(**_CSV_OPTIONS).option("sep", sep).csv(path).count()
+
+
 def write_snapshot(df: DataFrame, path: str, partition: Sequence[str] = ("ANNEE",)) -> None:
     """Write a typed Parquet snapshot partitioned by ``partition`` (never overwriting)."""
     df.write.partitionBy(*partition).parquet(path)

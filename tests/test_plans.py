@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scans, lookups are broadcast, no Python runs per row."""
 
+import os
+
 import pytest
 from compare import oracle_rows, spark_rows
 
@@ -144,7 +146,7 @@ def test_sector_report_run_writes_each_report_whole(spark, small_dir, scratch):
 
     out = f"{scratch}/report"
     summary = {r.report: r for r in sector_report.run_sector_report(spark, small_dir, out_dir=out).collect()}
-    names = [n for n, _, _ in sector_report._REPORTS] + [n for n, _ in sector_report._SELF_EXPORTED]
+    names = [n for n, _, _ in sector_report._REPORTS] + [n for n, _, _ in sector_report._SELF_EXPORTED]
     assert list(summary) == names
     for name in names:
         expected = len(duckdb_rows(small_dir, getattr(reports, f"{name.upper()}_SQL")))
@@ -158,3 +160,22 @@ def test_sector_report_run_writes_each_report_whole(spark, small_dir, scratch):
     assert sorted((r.ANNEE, int(r.NOMBRE)) for r in trend.collect()) == sorted(
         (str(a), int(n)) for a, n in zip(want["ANNEE"], want["NOMBRE"])
     )
+
+
+def test_sector_report_run_resumes_in_its_folder(spark, small_dir, scratch):
+    from regiscope.plans import sector_report
+
+    out = f"{scratch}/report"
+    first = [tuple(r) for r in sector_report.run_sector_report(spark, small_dir, out_dir=out).collect()]
+    again = [tuple(r) for r in sector_report.run_sector_report(spark, small_dir, out_dir=out).collect()]
+    assert again == first
+
+
+def test_register_build_finishes_a_stopped_run(spark, small_dir, scratch):
+    out = f"{scratch}/register"
+    # A run stopped after its first output: only the snapshot was written.
+    register.write_register_snapshot(spark, small_dir, f"{out}/snapshot")
+    rows = register.build_clean_register(spark, small_dir, out_dir=out)
+    assert spark_rows(rows) == oracle_rows(small_dir, register.CLEAN_REGISTER_SQL)
+    for part in ("register_csv", "missing_region", "file_reconciliation"):
+        assert os.path.exists(f"{out}/{part}/_SUCCESS"), part
