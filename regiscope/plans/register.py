@@ -12,7 +12,8 @@ broadcast, so the fact rows are never shuffled while cleaning.
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,25 +166,44 @@ def build_clean_register(spark: SparkSession, folder: str, out_dir: str | None =
     the written rows instead of recomputing them.
 
     Run again with the same ``out_dir`` after a stop, it keeps every output
-    that was finished and writes only the others.
+    that was finished and writes only the others. Outputs that do not
+    depend on each other are written by concurrent jobs: the snapshot with
+    the audit, then the CSV with the reconciliation.
     """
     out = out_dir or work_dir(spark, "register")
     sources = RegisterSources.from_folder(spark, folder)
     lookups = checked_lookups(sources, ["crosswalk_codes", "region_names"])
-    if not sinks.is_complete(spark, f"{out}/snapshot"):
+
+    def snapshot():
         sinks.write_snapshot(clean_register(sources, lookups, keep_source_file=True), f"{out}/snapshot")
+
+    def audit():
+        missing = layout_ops.harmonise_layouts(sources.layouts).where(F.col("REGION").isNull())
+        missing.write.parquet(f"{out}/missing_region")
+
+    _write_missing(spark, {f"{out}/snapshot": snapshot, f"{out}/missing_region": audit})
     snap = sinks.read_snapshot(spark, f"{out}/snapshot", REGISTER_WITH_SOURCE_SCHEMA)
     registered = snap.select(*register_ops.REGISTER_COLUMNS)
-    if not sinks.is_complete(spark, f"{out}/register_csv"):
-        sinks.write_csv(registered, f"{out}/register_csv", sep=";")
-    if not sinks.is_complete(spark, f"{out}/missing_region"):
-        audit = layout_ops.harmonise_layouts(sources.layouts).where(F.col("REGION").isNull())
-        audit.write.parquet(f"{out}/missing_region")
-    if not sinks.is_complete(spark, f"{out}/file_reconciliation"):
-        per_file_reconciliation(sources.layouts, snap).write.parquet(f"{out}/file_reconciliation")
+    _write_missing(
+        spark,
+        {
+            f"{out}/register_csv": lambda: sinks.write_csv(registered, f"{out}/register_csv", sep=";"),
+            f"{out}/file_reconciliation": lambda: per_file_reconciliation(sources.layouts, snap).write.parquet(
+                f"{out}/file_reconciliation"
+            ),
+        },
+    )
     return registered
 
 
+def _write_missing(spark: SparkSession, writes: dict[str, Callable[[], None]]) -> None:
+    """Run the writes whose output path holds no finished write yet, as concurrent jobs."""
+    todo = [write for path, write in writes.items() if not sinks.is_complete(spark, path)]
+    with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+        for done in [pool.submit(write) for write in todo]:
+            done.result()
+
+
 def write_register_snapshot(spark: SparkSession, folder: str, path: str) -> None:
     """Write the register of ``folder`` once as a Parquet snapshot partitioned by ANNEE."""
     built, _ = register_with_lookups(spark, folder, keep_source_file=True)
