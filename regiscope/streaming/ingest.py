@@ -54,28 +54,21 @@ class CommittedFolders:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _markers(self) -> list[str]:
-        marker_dir = self._Path(f"{self.root}/_commits")
-        if not self._fs.exists(marker_dir):
-            return []
-        return sorted(s.getPath().getName() for s in self._fs.listStatus(marker_dir))
-
-    def tokens(self) -> list[str]:
-        return self._markers()
-
     def is_committed(self, batch_id: int) -> bool:
-        prefix = f"{batch_id:020d}-"
-        return any(m.startswith(prefix) for m in self._markers())
+        found = self._fs.globStatus(self._Path(f"{self.root}/_commits/{batch_id:020d}-*"))
+        return found is not None and len(found) > 0
 
     def new_token(self, batch_id: int) -> str:
         return f"{batch_id:020d}-{uuid.uuid4().hex[:12]}"
 
     def commit(self, token: str) -> None:
         # create(path, overwrite=False) fails if the marker already exists.
-        self._fs.create(self._Path(f"{self.root}/_commits/{token}"), False).close()
-
-    def folders(self, part: str) -> list[str]:
-        return [f"{self.root}/{part}/{t}" for t in self.tokens()]
+        # The marker holds its token, as file scans skip empty files.
+        out = self._fs.create(self._Path(f"{self.root}/_commits/{token}"), False)
+        try:
+            out.write(token.encode("ascii"))
+        finally:
+            out.close()
 
     def read(self, part: str, schema: T.StructType) -> DataFrame:
         """The rows of every committed batch folder under ``part``, in one scan.
@@ -85,13 +78,17 @@ class CommittedFolders:
         name), so the cost is one listing and one scan however many batches
         the table holds.
         """
-        tokens = self.tokens()
-        if not tokens or not self._fs.exists(self._Path(f"{self.root}/{part}")):
+        markers, data = (self._Path(f"{self.root}/{d}") for d in ("_commits", part))
+        if not self._fs.exists(markers) or not self._fs.exists(data):
             return self.spark.createDataFrame([], schema)
+        # Markers are files of a few bytes: the scan is in effect a listing.
+        committed = (
+            self.spark.read.format("binaryFile")
+            .load(f"{self.root}/_commits")
+            .select(F.element_at(F.split(F.col("path"), "/"), -1).alias("__token"))
+        )
         files = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{self.root}/{part}")
-        token = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
-        committed = self.spark.createDataFrame([(t,) for t in tokens], "__token string")
-        tagged = files.withColumn("__token", token)
+        tagged = files.withColumn("__token", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2))
         return tagged.join(committed, "__token", "left_semi").select(*schema.fieldNames())
 
 
