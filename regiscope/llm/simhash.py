@@ -40,6 +40,8 @@ BITS = 64
 HASH_SEED = 42
 #: Fingerprints that share a piece value are compared in blocks of about this many.
 BLOCK_ROWS = 2048
+#: Buckets of up to this many are compared together, many buckets in one array operation.
+SMALL_BUCKET = 16
 # For each of the 8 bytes of a hash and each byte value, the bits that are set.
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 _BYTE_OFFSETS = np.arange(8, dtype=np.int64) * 256
@@ -195,9 +197,12 @@ def _verified_links(buckets: DataFrame, max_distance: int) -> DataFrame:
                 rows = np.flatnonzero(sizes == size)
                 prints = np.stack([batch["prints"].iat[i] for i in rows]).view(np.uint64)
                 nodes = np.stack([batch["nodes"].iat[i] for i in rows])
-                if size == 2:
-                    near = np.bitwise_count(prints[:, 0] ^ prints[:, 1]) <= max_distance
-                    yield pd.DataFrame({"a": nodes[near, 0], "b": nodes[near, 1]})
+                if size <= SMALL_BUCKET:  # many small buckets at once, all pairs of positions in each
+                    low, high = np.triu_indices(size, 1)
+                    for at in range(0, len(rows), 4096):
+                        some, names = prints[at : at + 4096], nodes[at : at + 4096]
+                        near = np.bitwise_count(some[:, low] ^ some[:, high]) <= max_distance
+                        yield pd.DataFrame({"a": names[:, low][near], "b": names[:, high][near]})
                     continue
                 for some, names in zip(prints, nodes, strict=True):
                     a, b = _links_of_block(some, max_distance)
