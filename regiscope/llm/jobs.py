@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiscope.llm import bpe, quality, simhash
+from regiscope.llm import bpe, chat, decontaminate, neighbours, quality, simhash, surrogates, warc
+from regiscope.session import work_dir
 from regiscope.sources.sinks import materialise
 
 #: Documents with a lower score count as poor.
 QUALITY_THRESHOLD = 0.3
+#: Names the key that surrogates are drawn with; a job that publishes data must set its own.
+SURROGATE_KEY_CONF = "regiscope.surrogate.key"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +60,43 @@ def document_tokens(spark: SparkSession, folder: str, vocabulary_path: str | Non
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's surrogate key."""
+    return spark.conf.get(SURROGATE_KEY_CONF, "regiscope")
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, with personal data replaced by surrogates."""
+    return surrogates.replace_personal_data(read_table(spark, folder, "documents"), surrogate_key(spark))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the items found."""
+    return decontaminate.contaminated_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations, read them back and reduce each to counts and digests."""
+    turns = chat.format_turns(chat.canonical_turns(conversations))
+    return chat.conversation_digests(turns).withColumnRenamed("conversation", "conv_id")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives, read these back and list their records."""
+    archives = work_dir(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), archives)
+    number = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1)
+    return warc.read_archives(spark, archives, payloads=False).select(
+        number("record_id").try_cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        number("refers_to").try_cast("long").alias("refers_to"),
+    )

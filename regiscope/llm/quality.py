@@ -16,7 +16,7 @@ is missing, every score is the share of label 1 (0.5 without any labels).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
@@ -159,6 +159,17 @@ def score(statistics: DataFrame, model: QuadraticModel, id_col: str = "doc_id")
     return statistics.select(id_col, *STATISTICS).mapInPandas(apply, f"`{id_col}` {id_type}, score double")
 
 
+def scorer(model: QuadraticModel) -> Callable[[str], Column]:
+    """A function from a text column's name to the column of its scores."""
+
+    @F.pandas_udf("double")
+    def apply(texts: pd.Series) -> pd.Series:
+        rows = [statistics_of(text) for text in texts]
+        return pd.Series(model.score(np.array(rows).reshape(-1, len(STATISTICS))))
+
+    return lambda text_col: apply(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
+
+
 def held_out(id_col: str = "doc_id", folds: int = 5) -> Column:
     """Whether a document belongs to the fold that no model is fitted on (by a checksum of its id)."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == 0, F.lit(False))
