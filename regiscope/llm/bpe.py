@@ -32,7 +32,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Pieces of text whose tokens a task remembers before it starts afresh; this bounds memory and changes no result.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 300_000
+#: Characters of text that a task takes apart at a time (or one longer text).
+GROUP_CHARS = 2_000_000
 _NONE = np.iinfo(np.int64).max
 
 
@@ -229,6 +231,14 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in groups of about ``GROUP_CHARS`` characters."""
+    for batch in batches:
+        group = batch["text"].map(len).cumsum() // GROUP_CHARS
+        for _, rows in batch.groupby(group.to_numpy(), sort=False):
+            yield rows
+
+
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False
 ) -> DataFrame:
@@ -236,11 +246,11 @@ def encode(
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, runs = {}, Runs.none()
-        for batch in batches:
+        for batch in _groups(batches):
             if len(known) > REMEMBERED_PIECES:
                 known, runs = {}, Runs.none()
             found, runs = vocabulary.encode(batch["text"], known, runs)
-            out = pd.DataFrame({"id": batch["id"]})
+            out = pd.DataFrame({"id": batch["id"].to_numpy()})
             out["ids"] = found.split()
             if decoded:
                 out["decoded"] = [vocabulary.decode(ids.tolist()) for ids in out["ids"]]

@@ -138,8 +138,9 @@ def expected_cost(bits: Sequence[int], share: np.ndarray, total: int, threshold:
     for bit in bits:
         p = 2 * share[bit] * (1 - share[bit])
         differing = np.append(differing * (1 - p), 0) + np.append(0, differing * p)
-    # Each probe pattern also costs planning, whatever the number of fingerprints.
-    probes = (total + 1000) * sum(comb(len(bits), t) for t in range(threshold + 1))
+    # A probe is shuffled, which takes about as long as comparing a hundred pairs. Each probe
+    # pattern also costs planning, whatever the number of fingerprints.
+    probes = 100 * (total + 1000) * sum(comb(len(bits), t) for t in range(threshold + 1))
     return probes + total * total / 2 * float(differing[: threshold + 1].sum())
 
 
