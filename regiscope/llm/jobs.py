@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiscope.llm import bpe, chat, decontaminate, neighbours, quality, simhash, surrogates, warc
+from regiscope.llm import bpe, chat, decontaminate, html_text, neighbours, quality, repeats, simhash, surrogates, warc
 from regiscope.session import work_dir
 from regiscope.sources.sinks import materialise
 
@@ -100,3 +100,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         number("refers_to").try_cast("long").alias("refers_to"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of earlier documents are removed."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents"), least_bytes=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    found = html_text.extract_text(read_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
