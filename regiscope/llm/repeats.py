@@ -16,8 +16,9 @@ once. What it finds is kept in a bitmap of fixed size: with very large inputs
 it fills up and lets more pieces through, which costs time but changes no
 result.
 
-Copies of a piece within one task's batch are settled on the spot and only the
-first is sent on, so a passage that very many documents share stays small.
+Copies of a whole piece are settled without the index. Within one task's batch
+that happens on the spot and only the first copy is sent on, so a passage that
+very many documents share stays small.
 
 Defined results: a null text counts as an empty one. Documents without an id
 keep all their bytes and are not compared. Ids must be unique integers.
@@ -37,7 +38,7 @@ _SHORT = 24
 #: Bytes of text that a task files at a time (or one longer text).
 _BATCH_BYTES = 1_000_000
 #: Bytes of pieces in a group when they are spread evenly.
-_GROUP_BYTES = 24_000_000
+_GROUP_BYTES = 8_000_000
 #: Size of the bitmap of repeated hashes, which every task receives.
 BITMAP_BYTES = 16_000_000
 #: Windows in a batch of the index.
@@ -117,6 +118,13 @@ class SuffixLevels:
         return repeated
 
 
+def _copies(text: np.ndarray, begin: np.ndarray, end: np.ndarray, docs: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Which of the pieces ``rows``, in the order of their documents, an earlier document has as a whole."""
+    raw, first = text.tobytes(), {}
+    places = zip(begin[rows].tolist(), end[rows].tolist(), docs[rows].tolist(), strict=True)
+    return np.fromiter((first.setdefault(raw[a:b], doc) < doc for a, b, doc in places), bool, len(rows))
+
+
 def _repeats_of_group(pieces: pd.DataFrame, least_bytes: int) -> pd.DataFrame:
     """Repeated stretches (doc, start, stop) among packed pieces filed alike."""
     unpack = lambda name, kind: np.frombuffer(b"".join(pieces[name]), kind)
@@ -128,7 +136,9 @@ def _repeats_of_group(pieces: pd.DataFrame, least_bytes: int) -> pd.DataFrame:
     _, place, count = np.unique(filed, return_inverse=True, return_counts=True)
     kept = np.flatnonzero(count[place] > 1)
     kept = kept[np.argsort(docs[kept], kind="stable")]
-    index, found, at = SuffixLevels(), [], 0
+    copied = _copies(text, ends - size, ends, docs, kept)
+    found = [(docs[some], start[some], start[some] + size[some]) for some in (kept[copied],)]
+    kept, index, at = kept[~copied], SuffixLevels(), 0
     windows = size[kept] - least_bytes + 1
     total = np.cumsum(windows)
     view = np.lib.stride_tricks.sliding_window_view(text, least_bytes) if len(kept) else None
@@ -147,7 +157,7 @@ def _repeats_of_group(pieces: pd.DataFrame, least_bytes: int) -> pd.DataFrame:
             last = np.append(np.flatnonzero(new)[1:] - 1, len(hit) - 1)
             found.append((names[hit[new]], where[hit[new]], where[hit[last]] + least_bytes))
         at = stop
-    columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3
+    columns = [np.concatenate(c) for c in zip(*found, strict=True)]
     return pd.DataFrame(dict(zip(("doc", "start", "stop"), columns, strict=True)))
 
 
