@@ -128,7 +128,8 @@ def _copies(text: np.ndarray, begin: np.ndarray, end: np.ndarray, docs: np.ndarr
 def _repeats_of_group(pieces: pd.DataFrame, least_bytes: int) -> pd.DataFrame:
     """Repeated stretches (doc, start, stop) among packed pieces filed alike."""
     unpack = lambda name, kind: np.frombuffer(b"".join(pieces[name]), kind)
-    docs, start, size, filed = unpack("docs", "i8"), unpack("starts", "i8"), unpack("sizes", "i8"), unpack("filed", "u8")
+    docs, filed = unpack("docs", "i8"), unpack("filed", "u4")
+    start, size = unpack("starts", "i4").astype(np.int64), unpack("sizes", "i4").astype(np.int64)
     if pieces["group"].iloc[0] < 0:  # settled before
         return pd.DataFrame({"doc": docs, "start": start, "stop": start + size})
     text, ends = unpack("bytes", "u1"), np.cumsum(size)
@@ -222,11 +223,16 @@ def _packed(docs: np.ndarray, texts: list[bytes], least_bytes: int, repeated: Re
     first: dict[bytes, int] = {}
     owner = np.fromiter((first.setdefault(piece, t) for piece, t in zip(cut, text.tolist(), strict=True)), np.int64, len(cut))
     settled = docs[owner] < docs[text]
-    group, _ = repeated.place(filed)
+    group, number = repeated.place(filed)
     group[settled] = -1 - text[settled] % repeated.groups
     for some in _runs(group, np.arange(len(group))):
         known = bool(settled[some[0]])
-        arrays = {"docs": docs[text[some]], "starts": start[some], "sizes": size[some], "filed": filed[some[:0] if known else some]}
+        arrays = {
+            "docs": docs[text[some]],
+            "starts": start[some].astype(np.int32),
+            "sizes": size[some].astype(np.int32),
+            "filed": number[some[:0] if known else some],
+        }
         row = {name: [values.tobytes()] for name, values in arrays.items()}
         yield pd.DataFrame({"group": [int(group[some[0]])], **row, "bytes": [b"" if known else b"".join([cut[i] for i in some])]})
 
