@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Length of the short strings whose smallest hash files a window.
-_SHORT = 24
+_SHORT = 20
 #: Bytes of text that a task files at a time (or one longer text).
 _BATCH_BYTES = 1_000_000
 #: Bytes of pieces in a group when they are spread evenly.
