@@ -15,8 +15,8 @@ however many they are.
 
 Defined results: null texts and roles are empty. Rows without a conversation id
 belong to one conversation without an id. Rows with the same place are ordered
-by role, then text, and all count. An unknown layout raises an error that names
-its field paths.
+by role, then text, and all count. Further columns are left out. An unknown
+layout raises an error that names its field paths.
 """
 
 from __future__ import annotations
@@ -63,32 +63,46 @@ class Layout:
     row: tuple[str, str, str] | None = None
 
 
-def _layouts(*known: tuple[str, Layout]) -> dict[str, Layout]:
-    return {fingerprint(paths.split()): layout for paths, layout in known}
+    @property
+    def paths(self) -> list[str]:
+        """The field paths that records of this layout have."""
+        if self.messages:
+            field, *inner = self.messages
+            return [f"{field}[].{name}" for name in inner]
+        return list(self.row or (path for _, path in self.turns))
 
 
 #: Known layouts by fingerprint of their field paths, the conversation id left out.
-LAYOUTS = _layouts(
-    ("turn role text", Layout(row=("turn", "role", "text"))),
-    ("prompt completion", Layout(turns=(("user", "prompt"), ("assistant", "completion")))),
-    ("prompt response", Layout(turns=(("user", "prompt"), ("assistant", "response")))),
-    ("instruction output", Layout(turns=(("user", "instruction"), ("assistant", "output")))),
-    ("instruction input output", Layout(turns=(("user", "instruction"), ("user", "input"), ("assistant", "output")))),
-    ("system prompt response", Layout(turns=(("system", "system"), ("user", "prompt"), ("assistant", "response")))),
-    ("messages[].role messages[].content", Layout(messages=("messages", "role", "content"))),
-    ("conversations[].from conversations[].value", Layout(messages=("conversations", "from", "value"))),
-)
+LAYOUTS = {
+    fingerprint(layout.paths): layout
+    for layout in (
+        Layout(row=("turn", "role", "text")),
+        Layout(turns=(("user", "prompt"), ("assistant", "completion"))),
+        Layout(turns=(("user", "prompt"), ("assistant", "response"))),
+        Layout(turns=(("user", "instruction"), ("assistant", "output"))),
+        Layout(turns=(("user", "instruction"), ("user", "input"), ("assistant", "output"))),
+        Layout(turns=(("system", "system"), ("user", "prompt"), ("assistant", "response"))),
+        Layout(messages=("messages", "role", "content")),
+        Layout(messages=("conversations", "from", "value")),
+    )
+}
 #: Other names of the three roles.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
+def layout_of(paths: list[str], layouts: Mapping[str, Layout] = LAYOUTS) -> Layout:
+    """The layout with the fingerprint of ``paths``, or else the largest one whose fields are all there."""
+    if exact := layouts.get(fingerprint(paths)):
+        return exact
+    fitting = [layout for layout in layouts.values() if set(layout.paths) <= set(paths)]
+    if not fitting:
+        raise ValueError(f"no layout for records with the fields {', '.join(paths)}")
+    return max(fitting, key=lambda layout: len(layout.paths))
+
+
 def canonical_turns(records: DataFrame, id_col: str = "conv_id", layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
     """Rows (conversation, place, role, text) of records in any known layout."""
-    rest = records.drop(id_col)
-    paths = field_paths(rest.schema)
-    layout = layouts.get(fingerprint(paths))
-    if layout is None:
-        raise ValueError(f"no layout for records with the fields {', '.join(paths)}")
+    layout = layout_of(field_paths(records.drop(id_col).schema), layouts)
     key = F.col(id_col).alias("conversation")
     if layout.row:
         place, role, text = layout.row

@@ -191,6 +191,14 @@ def _rendered(mention: Column, known: Column) -> Column:
     return F.when(kind == "number", number).when(shouted, F.upper(plain)).otherwise(plain)
 
 
+def _free_name(table: DataFrame, name: str) -> str:
+    """``name`` with underscores until no column of ``table`` has it."""
+    taken = {column.lower() for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text_col`` replaced; columns and rows stay as they are."""
     text = F.col(text_col)
@@ -204,17 +212,17 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     )
     surrogates = assign_surrogates(found.select("kind", "value").distinct(), key)
     entry = F.struct(F.concat("kind", F.lit(":"), "value"), "surrogate")
+    own, owner = (_free_name(docs, name) for name in ("known", "owner"))
     known = (
         found.join(surrogates, ["kind", "value"])
-        .groupBy("row_key")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("_known"))
-        .withColumnRenamed("row_key", "_row_key")
+        .groupBy(F.col("row_key").alias(owner))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias(own))
     )
     between = F.split(text, ENTITY, -1)
-    swapped = F.transform(mentions, lambda m: _rendered(m, F.col("_known")))
+    swapped = F.transform(mentions, lambda m: _rendered(m, F.col(own)))
     joined = F.array_join(F.zip_with(between, swapped, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return (
-        docs.join(known, row_key == F.col("_row_key"), "left")
-        .withColumn(text_col, F.when(F.col("_known").isNull(), text).otherwise(joined))
+        docs.join(known, row_key == F.col(owner), "left")
+        .withColumn(text_col, F.when(F.col(own).isNull(), text).otherwise(joined))
         .select(*docs.columns)
     )
