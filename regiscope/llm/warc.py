@@ -78,13 +78,16 @@ class _Member:
         self._unpack, self._held = zlib.decompressobj(31), bytearray()
 
     def _more(self) -> bool:
-        if self._unpack.eof or self._at >= len(self._archive):
+        """Unpack up to one chunk more; false at the end."""
+        if self._unpack.eof:
             return False
-        data = self._unpack.unconsumed_tail or self._archive[self._at : self._at + _CHUNK]
-        if not self._unpack.unconsumed_tail:
+        data = self._unpack.unconsumed_tail
+        if not data:
+            data = self._archive[self._at : self._at + _CHUNK]
             self._at += len(data)
-        self._held += self._unpack.decompress(data, _CHUNK)
-        return True
+        found = self._unpack.decompress(data, _CHUNK)
+        self._held += found
+        return len(data) + len(found) > 0
 
     def until(self, mark: bytes) -> bytes:
         """The bytes before ``mark``, which is passed over."""
