@@ -35,10 +35,8 @@ class CheckedLookup:
 def checked_lookup(name: str, df: DataFrame, key: str) -> CheckedLookup:
     """``df`` without repeated rows, grouped by ``key`` (null is a key of its own).
 
-    Every other column is wrapped in a check: reading it for a key that
-    kept two distinct rows raises an error instead of returning rows.
-    Grouping by the key also tells the optimizer the key is unique, so a
-    left join whose lookup columns go unused is removed from the plan.
+    A key that kept two distinct rows raises an error wherever the lookup is
+    read, also by jobs that use none of its other columns.
     """
     others = [c for c in df.columns if c != key]
     deduped = df.distinct()
@@ -49,8 +47,9 @@ def checked_lookup(name: str, df: DataFrame, key: str) -> CheckedLookup:
         F.lit(f"lookup {name!r}: key {key!r} maps to several rows for "),
         F.coalesce(F.col(key).cast("string"), F.lit("null")),
     )
-    checked = [F.when(rows > 1, F.raise_error(message)).otherwise(F.first(c)).alias(c) for c in others]
-    return CheckedLookup(name, deduped.groupBy(key).agg(*checked), key)
+    grouped = deduped.groupBy(key).agg(rows.alias("__rows"), *(F.first(c).alias(c) for c in others))
+    unique = F.when(F.col("__rows") > 1, F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    return CheckedLookup(name, grouped.where(unique).drop("__rows"), key)
 
 
 def check_lookups(lookups: Sequence[tuple[str, DataFrame, str]]) -> dict[str, CheckedLookup]:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from regiscope.functions.codes import REGION_WIDTH, file_stem, pad_code
 from regiscope.operators import layouts as layout_ops
 from regiscope.plans.register import HARMONISED_CTE, REGISTER_CTES, register_with_lookups
+from regiscope.session import work_dir
+from regiscope.sources import sinks
 from regiscope.sources.tables import RegisterSources, read_table
 
 
@@ -122,12 +124,13 @@ def layout_of(fields: Column | str) -> Column:
     )
 
 
-def validate_register_files(spark: SparkSession, folder: str) -> DataFrame:
+def validate_register_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Per landed data file: its layout, header record count, decoded and deleted records.
 
     ``matches`` is true when the header's count equals the decoded records,
     deleted ones included. A truncated file shows fewer decoded records than
-    its header announces. Use ``mismatched_files`` for the failing ones.
+    its header announces. The files that don't match are also written as CSV, to
+    ``mismatched_files`` under ``out_dir``.
     """
     files = data_files(read_table(spark, folder, "register_files"))
     sources = RegisterSources.from_folder(spark, folder)
@@ -139,7 +142,7 @@ def validate_register_files(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("record_deleted")).cast("long").alias("deleted_records"),
     )
     joined = files.join(decoded, files["path"] == decoded["source_file"], "left")
-    return joined.select(
+    report = joined.select(
         "path",
         "fichier",
         layout_of("layout_fields").alias("layout"),
@@ -148,6 +151,10 @@ def validate_register_files(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("deleted_records", F.lit(0)).cast("long").alias("deleted_records"),
         F.coalesce(F.col("n_records") == F.coalesce("decoded_records", F.lit(0)), F.lit(False)).alias("matches"),
     )
+    done = sinks.materialise(report)
+    out = out_dir or work_dir(spark, "file-validation")
+    sinks.write_report_csv(mismatched_files(done), sinks.attempt_path(spark, f"{out}/mismatched_files"), order=["path"])
+    return done
 
 
 def mismatched_files(report: DataFrame) -> DataFrame:

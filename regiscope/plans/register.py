@@ -3,8 +3,9 @@
 The register has one row per live record of every layout table, with padded
 codes, the year, the current region code and the official region name. It
 is built lazily: every analysis composes on it, so Spark pushes the
-analysis's filters (activity, year) down to the Parquet scans of the three
-layout tables, and only the columns used are read. Lookups lose repeated
+activity filter down to the Parquet scans of the three layout tables, and
+only the columns used are read. A year is passed on as a filter on the
+files' names, as it is not a column of the tables. Lookups lose repeated
 rows and fail the job if a key still repeats; being small, they are
 broadcast, so the fact rows are never shuffled while cleaning.
 """
@@ -70,11 +71,26 @@ def clean_register(
     return register_ops.select_register(facts, extra)
 
 
+def _files_of_year(layout: DataFrame, year: str) -> DataFrame:
+    """Records of files whose name ends with ``year``, which all records of that year have."""
+    path = F.col("source_file")
+    return layout.where(path.endswith(f"{year}.dbf") | path.endswith(year))
+
+
 def register_with_lookups(
-    spark: SparkSession, folder: str, more_lookups: Sequence[str] = (), keep_source_file: bool = False
+    spark: SparkSession,
+    folder: str,
+    more_lookups: Sequence[str] = (),
+    keep_source_file: bool = False,
+    year: str | None = None,
 ) -> tuple[DataFrame, dict[str, CheckedLookup]]:
-    """The lazily built register of ``folder`` and the checked lookups it used."""
+    """The lazily built register of ``folder`` and the checked lookups it used.
+
+    With ``year``, only files that can hold records of that year are read.
+    """
     sources = RegisterSources.from_folder(spark, folder)
+    if year is not None:
+        sources = dataclasses.replace(sources, layouts=tuple(_files_of_year(df, year) for df in sources.layouts))
     lookups = checked_lookups(sources, ["crosswalk_codes", "region_names", *more_lookups])
     return clean_register(sources, lookups, keep_source_file), lookups
 
@@ -166,31 +182,36 @@ def build_clean_register(spark: SparkSession, folder: str, out_dir: str | None =
     the written rows instead of recomputing them.
 
     Run again with the same ``out_dir`` after a stop, it keeps every output
-    that was finished and writes only the others. Outputs that do not
+    that was finished and writes only the others (next to what an unfinished
+    write left, see ``attempt_path``). A folder with the outputs of other
+    tables is refused. Outputs that do not
     depend on each other are written by concurrent jobs: the snapshot with
     the audit, then the CSV with the reconciliation.
     """
     out = out_dir or work_dir(spark, "register")
+    sinks.claim_folder(spark, out, {"tables": folder.rstrip("/")})
+    snapshot_path, missing_path, csv_path, files_path = (
+        sinks.attempt_path(spark, f"{out}/{name}")
+        for name in ("snapshot", "missing_region", "register_csv", "file_reconciliation")
+    )
     sources = RegisterSources.from_folder(spark, folder)
     lookups = checked_lookups(sources, ["crosswalk_codes", "region_names"])
 
     def snapshot():
-        sinks.write_snapshot(clean_register(sources, lookups, keep_source_file=True), f"{out}/snapshot")
+        sinks.write_snapshot(clean_register(sources, lookups, keep_source_file=True), snapshot_path)
 
     def audit():
         missing = layout_ops.harmonise_layouts(sources.layouts).where(F.col("REGION").isNull())
-        missing.write.parquet(f"{out}/missing_region")
+        missing.write.parquet(missing_path)
 
-    _write_missing(spark, {f"{out}/snapshot": snapshot, f"{out}/missing_region": audit})
-    snap = sinks.read_snapshot(spark, f"{out}/snapshot", REGISTER_WITH_SOURCE_SCHEMA)
+    _write_missing(spark, {snapshot_path: snapshot, missing_path: audit})
+    snap = sinks.read_snapshot(spark, snapshot_path, REGISTER_WITH_SOURCE_SCHEMA)
     registered = snap.select(*register_ops.REGISTER_COLUMNS)
     _write_missing(
         spark,
         {
-            f"{out}/register_csv": lambda: sinks.write_csv(registered, f"{out}/register_csv", sep=";"),
-            f"{out}/file_reconciliation": lambda: per_file_reconciliation(sources.layouts, snap).write.parquet(
-                f"{out}/file_reconciliation"
-            ),
+            csv_path: lambda: sinks.write_csv(registered, csv_path, sep=";"),
+            files_path: lambda: per_file_reconciliation(sources.layouts, snap).write.parquet(files_path),
         },
     )
     return registered
@@ -221,7 +242,7 @@ def resume_from_snapshot(spark: SparkSession, folder: str, snapshot_path: str |
     When ``snapshot_path`` holds no finished snapshot yet, it is written
     once from the tables of ``folder``; the register is then read back.
     """
-    path = snapshot_path or work_dir(spark, "snapshot")
+    path = sinks.attempt_path(spark, snapshot_path or work_dir(spark, "snapshot"))
     if not sinks.is_complete(spark, path):
         write_register_snapshot(spark, folder, path)
     return read_register_snapshot(spark, path)

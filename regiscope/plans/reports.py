@@ -7,8 +7,8 @@ defaults reproduce the original brewery study: year '2017', region '53',
 department '44' and a five-department custom area.
 
 Each report takes ``(spark, folder)`` and builds the register lazily from
-the tables in ``folder``; passing ``inputs`` instead reuses rows that were
-already extracted (see ``run_sector_report``). Ranked reports carry a
+the tables in ``folder``; passing ``inputs`` instead starts from a saved
+register (see ``saved_inputs``) or from rows that were already extracted. Ranked reports carry a
 1-based ``pos`` column that states the order, ties broken by the group keys
 in binary order with nulls last.
 """
@@ -28,12 +28,15 @@ from regiscope.plans.register import (
     BREWERIES,
     BRITTANY,
     REGISTER_CTES,
+    checked_lookups,
     rate_sql,
+    read_register_snapshot,
     register_with_lookups,
     strict_sum_sql,
 )
 from regiscope.session import work_dir
 from regiscope.sources import sinks
+from regiscope.sources.tables import RegisterSources
 
 YEAR = "2017"
 YEARS = ("2013", "2014", "2015", "2016", "2017")
@@ -54,15 +57,25 @@ class SectorInputs:
 
 
 def sector_inputs(
-    spark: SparkSession, folder: str, activity: str = BREWERIES, lookups: Sequence[str] = ()
+    spark: SparkSession, folder: str, activity: str = BREWERIES, lookups: Sequence[str] = (), year: str | None = None
 ) -> SectorInputs:
-    """The activity's register rows of ``folder`` and the named checked lookups."""
-    reg, checked = register_with_lookups(spark, folder, lookups)
+    """The activity's register rows of ``folder`` (of one year, if given) and the named checked lookups."""
+    reg, checked = register_with_lookups(spark, folder, lookups, year=year)
     return SectorInputs(register_ops.extract_activity(reg, activity), checked)
 
 
-def _inputs(spark, folder, activity, inputs, lookups=()) -> SectorInputs:
-    return inputs if inputs is not None else sector_inputs(spark, folder, activity, lookups)
+def saved_inputs(spark: SparkSession, folder: str, snapshot_path: str, activity: str = BREWERIES) -> SectorInputs:
+    """Inputs for every report from a saved register, with the lookups in ``folder``.
+
+    The snapshot is partitioned by year, so a report on one year reads only that year.
+    """
+    lookups = ["size_bands", "dep_population", "region_population"]
+    checked = checked_lookups(RegisterSources.from_folder(spark, folder, layouts=False), lookups)
+    return SectorInputs(register_ops.extract_activity(read_register_snapshot(spark, snapshot_path), activity), checked)
+
+
+def _inputs(spark, folder, activity, inputs, lookups=(), year=None) -> SectorInputs:
+    return inputs if inputs is not None else sector_inputs(spark, folder, activity, lookups, year)
 
 
 def _in_year(df: DataFrame, year: str) -> DataFrame:
@@ -147,7 +160,7 @@ def count_by_region(
     spark: SparkSession, folder: str, year: str = YEAR, activity: str = BREWERIES, inputs: SectorInputs | None = None
 ) -> DataFrame:
     """Number per current region in one year, ordered by region code."""
-    inp = _inputs(spark, folder, activity, inputs)
+    inp = _inputs(spark, folder, activity, inputs, year=year)
     counts = M.weighted_count(_in_year(inp.rows, year), ["REGION_OK", "NOM_REGION"], "NOMBRE")
     return M.add_position(counts, [F.asc_nulls_last("REGION_OK")])
 
@@ -156,7 +169,7 @@ def towns_by_region(
     spark: SparkSession, folder: str, year: str = YEAR, activity: str = BREWERIES, inputs: SectorInputs | None = None
 ) -> DataFrame:
     """Records per current region in one year (reported as towns: a town in two rows counts twice)."""
-    inp = _inputs(spark, folder, activity, inputs)
+    inp = _inputs(spark, folder, activity, inputs, year=year)
     counts = M.row_count(_in_year(inp.rows, year), ["REGION_OK", "NOM_REGION"], "NB_VILLES")
     return M.ranked(counts, "NB_VILLES", ["REGION_OK"])
 
@@ -165,7 +178,7 @@ def distinct_towns_by_region(
     spark: SparkSession, folder: str, year: str = YEAR, activity: str = BREWERIES, inputs: SectorInputs | None = None
 ) -> DataFrame:
     """Distinct communes with at least one establishment, per current region, in one year."""
-    inp = _inputs(spark, folder, activity, inputs)
+    inp = _inputs(spark, folder, activity, inputs, year=year)
     return M.distinct_count(_in_year(inp.rows, year), ["REGION_OK", "NOM_REGION"], "COM", "NB_COMMUNES")
 
 
@@ -173,7 +186,7 @@ def rank_departments(
     spark: SparkSession, folder: str, year: str = YEAR, activity: str = BREWERIES, inputs: SectorInputs | None = None
 ) -> DataFrame:
     """All departments ranked by number in one year."""
-    inp = _inputs(spark, folder, activity, inputs)
+    inp = _inputs(spark, folder, activity, inputs, year=year)
     counts = M.weighted_count(_in_year(inp.rows, year), ["DEP"], "NOMBRE")
     return M.ranked(counts, "NOMBRE", ["DEP"])
 
@@ -193,7 +206,7 @@ def rank_departments_in_region(
     as in the original study; pass ``region_column='REGION_OK'`` for the
     current code.
     """
-    inp = _inputs(spark, folder, activity, inputs)
+    inp = _inputs(spark, folder, activity, inputs, year=year)
     rows = _in_year(inp.rows, year).where(F.col(region_column) == F.lit(region))
     return M.ranked(M.weighted_count(rows, ["DEP"], "NOMBRE"), "NOMBRE", ["DEP"])
 
@@ -207,7 +220,7 @@ def towns_by_department(
     inputs: SectorInputs | None = None,
 ) -> DataFrame:
     """Records per department in one year (reported as towns), exported as ',' CSV."""
-    inp = _inputs(spark, folder, activity, inputs)
+    inp = _inputs(spark, folder, activity, inputs, year=year)
     counts = M.ranked(M.row_count(_in_year(inp.rows, year), ["DEP"], "NB_VILLES"), "NB_VILLES", ["DEP"])
     out = out_dir or work_dir(spark, "towns_by_department")
     return sinks.export_report(counts, f"{out}/towns_by_department", ",", ["pos"])
@@ -217,7 +230,7 @@ def distinct_towns_by_department(
     spark: SparkSession, folder: str, year: str = YEAR, activity: str = BREWERIES, inputs: SectorInputs | None = None
 ) -> DataFrame:
     """Distinct communes with at least one establishment, per department, in one year."""
-    inp = _inputs(spark, folder, activity, inputs)
+    inp = _inputs(spark, folder, activity, inputs, year=year)
     return M.distinct_count(_in_year(inp.rows, year), ["DEP"], "COM", "NB_COMMUNES")
 
 
@@ -225,7 +238,7 @@ def rank_communes(
     spark: SparkSession, folder: str, year: str = YEAR, activity: str = BREWERIES, inputs: SectorInputs | None = None
 ) -> DataFrame:
     """All communes ranked by number in one year."""
-    inp = _inputs(spark, folder, activity, inputs)
+    inp = _inputs(spark, folder, activity, inputs, year=year)
     return M.ranked(M.weighted_count(_in_year(inp.rows, year), ["COM"], "NOMBRE"), "NOMBRE", ["COM"])
 
 
@@ -238,7 +251,7 @@ def rank_communes_in_region(
     inputs: SectorInputs | None = None,
 ) -> DataFrame:
     """Communes of one current region ranked by number in one year."""
-    inp = _inputs(spark, folder, activity, inputs)
+    inp = _inputs(spark, folder, activity, inputs, year=year)
     rows = _in_year(inp.rows, year).where(F.col("REGION_OK") == F.lit(region))
     return M.ranked(M.weighted_count(rows, ["COM"], "NB"), "NB", ["COM"])
 
@@ -268,7 +281,7 @@ def density_by_department(
     inputs: SectorInputs | None = None,
 ) -> DataFrame:
     """Establishments per 100,000 inhabitants by department in one year, ranked, exported as ';' CSV."""
-    inp = _inputs(spark, folder, activity, inputs, ["dep_population"])
+    inp = _inputs(spark, folder, activity, inputs, ["dep_population"], year=year)
     rates = M.ranked(_department_rates(inp, _in_year(inp.rows, year), ["DEP"]), "pour_100000hab", ["DEP"])
     out = out_dir or work_dir(spark, "density_by_department")
     return sinks.export_report(rates, f"{out}/density_by_department", ";", ["pos"])
@@ -295,7 +308,7 @@ def density_by_region(
     Regions are matched on codes only; the population table's own spelling
     of the name is kept beside the official one.
     """
-    inp = _inputs(spark, folder, activity, inputs, ["region_population"])
+    inp = _inputs(spark, folder, activity, inputs, ["region_population"], year=year)
     counts = M.weighted_count(_in_year(inp.rows, year), ["REGION_OK", "NOM_REGION"], "NOMBRE")
     rates = M.per_capita(
         counts,
@@ -351,7 +364,7 @@ def size_share_national(
     spark: SparkSession, folder: str, year: str = YEAR, activity: str = BREWERIES, inputs: SectorInputs | None = None
 ) -> DataFrame:
     """Share of each size band nationwide in one year, ranked by share."""
-    inp = _inputs(spark, folder, activity, inputs, ["size_bands"])
+    inp = _inputs(spark, folder, activity, inputs, ["size_bands"], year=year)
     counts = M.weighted_count(_labelled(inp, _in_year(inp.rows, year)), ["EFFECTIF"], "NOMBRE")
     return M.ranked(M.share_of_total(counts, "NOMBRE", "PART"), "PART", ["EFFECTIF"])
 
@@ -382,7 +395,7 @@ def size_share_in_region(
     inputs: SectorInputs | None = None,
 ) -> DataFrame:
     """Share of each size band in one current region and year, in band order."""
-    inp = _inputs(spark, folder, activity, inputs, ["size_bands"])
+    inp = _inputs(spark, folder, activity, inputs, ["size_bands"], year=year)
     rows = _in_year(inp.rows, year).where(F.col("REGION_OK") == F.lit(region))
     counts = M.weighted_count(_labelled(inp, rows), ["EFFECTIF"], "NOMBRE")
     shares = M.share_of_total(counts, "NOMBRE", "PART")

@@ -1,8 +1,7 @@
 """The whole sector report in one run.
 
-The register is built once and written as a snapshot partitioned by year.
-The activity's rows are then extracted from the snapshot (the activity
-filter reaches the Parquet scan) and written once as a table, so every
+The activity's rows are extracted straight from the raw layouts (the activity
+filter reaches the Parquet scans) and written once as a table, so every
 report of the run reads that small extract instead of rebuilding the
 register. Each report is written as CSV under the run's folder, with the
 separator its readers expect; the run returns one row per report with its
@@ -56,6 +55,7 @@ _REPORTS = (
     ("density_trend_by_department", reports.density_trend_by_department, ";"),
     ("size_trend_national", reports.size_trend_national, ";"),
     ("size_trend_in_region", reports.size_trend_in_region, ";"),
+    ("size_trend_by_commune", reports.size_trend_by_commune, ";"),
     ("size_share_national", reports.size_share_national, ";"),
     ("size_share_trend_in_region", reports.size_share_trend_in_region, ";"),
     ("size_share_in_region", reports.size_share_in_region, ";"),
@@ -75,38 +75,40 @@ def run_sector_report(
     out_dir: str | None = None,
     concurrent_reports: int = 4,
 ) -> DataFrame:
-    """Build the register once, extract one activity and write every report of it.
+    """Extract one activity and write every report of it.
 
     ``concurrent_reports`` bounds how many report jobs run at once.
     Returns (report, path, rows), one row per report written.
 
     Run again with the same ``out_dir`` after a stop, it keeps every output
     that was finished (counting a finished report from its file) and writes
-    only the others.
+    only the others. A folder with the outputs of another activity or of other tables
+    is refused.
     """
     out = out_dir or work_dir(spark, f"sector-report-{activity}")
+    sinks.claim_folder(spark, out, {"activity": activity, "tables": folder.rstrip("/")})
     sources = RegisterSources.from_folder(spark, folder)
     lookups = checked_lookups(
         sources, ["crosswalk_codes", "region_names", "size_bands", "dep_population", "region_population"]
     )
-    if not sinks.is_complete(spark, f"{out}/register"):
-        sinks.write_snapshot(clean_register(sources, lookups), f"{out}/register")
-    snapshot = sinks.read_snapshot(spark, f"{out}/register", REGISTER_SCHEMA)
-    if not sinks.is_complete(spark, f"{out}/extract"):
-        register_ops.extract_activity(snapshot, activity).write.parquet(f"{out}/extract")
-    extract = spark.read.schema(REGISTER_SCHEMA).parquet(f"{out}/extract")
-    if not sinks.is_complete(spark, f"{out}/extract_csv"):
-        sinks.write_csv(extract, f"{out}/extract_csv", sep=";")
+    extract_path, csv_path = (sinks.attempt_path(spark, f"{out}/{name}") for name in ("extract", "extract_csv"))
+    if not sinks.is_complete(spark, extract_path):
+        register_ops.extract_activity(clean_register(sources, lookups), activity).write.parquet(extract_path)
+    extract = spark.read.schema(REGISTER_SCHEMA).parquet(extract_path)
+    if not sinks.is_complete(spark, csv_path):
+        sinks.write_csv(extract, csv_path, sep=";")
     inputs = SectorInputs(extract, lookups)
 
+    paths = {name: sinks.attempt_path(spark, f"{out}/{name}") for name, _, _ in (*_REPORTS, *_SELF_EXPORTED)}
+
     def write_one(name, job, sep):
-        path = f"{out}/{name}"
+        path = paths[name]
         if sinks.is_complete(spark, path):
             return sinks.written_report_rows(spark, path, sep)
         return sinks.write_counted_report(job(spark, folder, inputs=inputs), path, sep)
 
     def export_one(name, job, sep):
-        path = f"{out}/{name}"
+        path = paths[name]
         if sinks.is_complete(spark, path):
             return sinks.written_report_rows(spark, path, sep)
         return job(spark, folder, out_dir=out, inputs=inputs).count()
@@ -114,5 +116,5 @@ def run_sector_report(
     with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
         written = [(name, pool.submit(write_one, name, job, sep)) for name, job, sep in _REPORTS]
         written += [(name, pool.submit(export_one, name, job, sep)) for name, job, sep in _SELF_EXPORTED]
-        summary = [(name, f"{out}/{name}", done.result()) for name, done in written]
+        summary = [(name, paths[name], done.result()) for name, done in written]
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)

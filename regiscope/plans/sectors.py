@@ -21,8 +21,8 @@ from regiscope.plans.register import REGISTER_CTES, rate_sql, register_with_look
 from regiscope.plans.reports import YEAR, YEARS
 
 
-def _register(spark: SparkSession, folder: str, lookups: Sequence[str] = ()):
-    return register_with_lookups(spark, folder, lookups)
+def _register(spark: SparkSession, folder: str, lookups: Sequence[str] = (), year: str | None = None):
+    return register_with_lookups(spark, folder, lookups, year=year)
 
 
 def _in_year(df: DataFrame, year: str) -> DataFrame:
@@ -41,14 +41,17 @@ def sector_trend_wide(spark: SparkSession, folder: str, years: Sequence[str] = Y
     return M.cross_tab(reg, ["APE"], "ANNEE", years)
 
 
-def sector_trend_by_region_wide(spark: SparkSession, folder: str, years: Sequence[str] = YEARS) -> DataFrame:
+def sector_trend_by_region_wide(spark: SparkSession, folder: str, years: Sequence[str] | None = None) -> DataFrame:
     """Region-by-year cross-tab for every activity: one row per (activity, current region).
 
-    One column per listed year; a cell with no record is null. Cells are
+    One column per listed year, or per year in the data if none are listed; a
+    cell with no record is null. Cells are
     aggregated per (activity, region, year) before the pivot, so a large
     activity is reduced inside each task.
     """
     reg, _ = _register(spark, folder)
+    if years is None:
+        years = [row.ANNEE for row in reg.select("ANNEE").where("ANNEE <> ''").distinct().orderBy("ANNEE").collect()]
     return M.cross_tab(reg, ["APE", "REGION_OK"], "ANNEE", years)
 
 
@@ -60,7 +63,7 @@ def sector_region_year_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sector_department_density(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
     """Establishments per 100,000 inhabitants for every activity and department in one year."""
-    reg, lookups = _register(spark, folder, ["dep_population"])
+    reg, lookups = _register(spark, folder, ["dep_population"], year=year)
     counts = M.weighted_count(_in_year(reg, year), ["APE", "DEP"], "NOMBRE")
     return M.per_capita(
         counts, lookups["dep_population"], "DEP", {"population_municipale": "pop2020"}, "pop2020", "rate", digits=1
@@ -69,7 +72,7 @@ def sector_department_density(spark: SparkSession, folder: str, year: str = YEAR
 
 def sector_region_density(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
     """Establishments per 100,000 inhabitants for every activity and current region in one year."""
-    reg, lookups = _register(spark, folder, ["region_population"])
+    reg, lookups = _register(spark, folder, ["region_population"], year=year)
     counts = M.weighted_count(_in_year(reg, year), ["APE", "REGION_OK"], "NOMBRE")
     return M.per_capita(
         counts, lookups["region_population"], "REGION_OK", {"pop_reg": "pop_reg_2020"}, "pop_reg_2020", "rate", digits=2
@@ -78,21 +81,21 @@ def sector_region_density(spark: SparkSession, folder: str, year: str = YEAR) ->
 
 def rank_sectors_by_region(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
     """Within each current region, every activity ranked by number in one year."""
-    reg, _ = _register(spark, folder)
+    reg, _ = _register(spark, folder, year=year)
     counts = M.weighted_count(_in_year(reg, year), ["REGION_OK", "APE"], "NOMBRE")
     return M.ranked(counts, "NOMBRE", ["APE"], partition=["REGION_OK"])
 
 
 def rank_communes_by_sector(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
     """Within each activity, every commune ranked by number in one year."""
-    reg, _ = _register(spark, folder)
+    reg, _ = _register(spark, folder, year=year)
     counts = M.weighted_count(_in_year(reg, year), ["APE", "COM"], "NOMBRE")
     return M.ranked(counts, "NOMBRE", ["COM"], partition=["APE"])
 
 
 def sector_size_share(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
     """For every activity, the share of its establishments in each size band in one year."""
-    reg, lookups = _register(spark, folder, ["size_bands"])
+    reg, lookups = _register(spark, folder, ["size_bands"], year=year)
     labelled = register_ops.attach_size_labels(_in_year(reg, year), lookups["size_bands"])
     counts = M.weighted_count(labelled, ["APE", "EFFECTIF"], "NOMBRE")
     return M.share_of_total(counts, "NOMBRE", "PART", partition=["APE"])
@@ -108,7 +111,7 @@ def sector_size_share_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def sector_share_by_region(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
     """Within each current region, the share of its establishments held by each activity."""
-    reg, _ = _register(spark, folder)
+    reg, _ = _register(spark, folder, year=year)
     counts = M.weighted_count(_in_year(reg, year), ["REGION_OK", "APE"], "NOMBRE")
     return M.share_of_total(counts, "NOMBRE", "PART", partition=["REGION_OK"])
 

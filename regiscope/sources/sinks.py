@@ -7,6 +7,7 @@ files, one per task, and is never funnelled through a single task.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -22,6 +23,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    # A quote inside a quoted value is doubled.
+    "escape": '"',
 }
 
 
@@ -32,7 +35,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ";") -> None:
 
 def write_report_csv(df: DataFrame, path: str, sep: str = ";", order: Sequence[str] = ()) -> None:
     """Write a small result as one CSV file, sorted by ``order``."""
-    one = df.coalesce(1)
+    one = df.repartition(1)  # only the finished rows go through one task
     if order:
         one = one.sortWithinPartitions(*order)
     write_csv(one, path, sep)
@@ -47,7 +50,7 @@ def materialise(df: DataFrame) -> DataFrame:
 def export_report(df: DataFrame, path: str, sep: str = ";", order: Sequence[str] = ()) -> DataFrame:
     """Compute a report once, write it as CSV and return the computed rows."""
     done = materialise(df)
-    write_report_csv(done, path, sep, order)
+    write_report_csv(done, attempt_path(df.sparkSession, path), sep, order)
     return done
 
 
@@ -62,12 +65,43 @@ def write_counted_report(df: DataFrame, path: str, sep: str = ";", order: Sequen
     return int(rows.get["rows"])
 
 
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in any store Spark can reach."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or ()]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a finished Spark write (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    return bool(_matching(spark, path.rstrip("/") + "/_SUCCESS"))
+
+
+def finished_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders directly below ``root`` that hold a finished Spark write."""
+    return sorted(path.split("/")[-2] for path in _matching(spark, f"{root}/*/_SUCCESS"))
+
+
+def attempt_path(spark: SparkSession, path: str) -> str:
+    """Where an output is, or where to write it: ``path``, or ``path-2``, ``path-3``, ... past unfinished writes.
+
+    What a stopped run left behind is never removed.
+    """
+    first, number = path.rstrip("/"), 1
+    path = first
+    while _matching(spark, path) and not is_complete(spark, path):
+        number += 1
+        path = f"{first}-{number}"
+    return path
+
+
+def claim_folder(spark: SparkSession, out_dir: str, parameters: dict[str, str]) -> None:
+    """Note what the outputs in ``out_dir`` are made from; fail if it holds those of another run."""
+    path, wanted = attempt_path(spark, f"{out_dir}/parameters"), json.dumps(parameters, sort_keys=True)
+    if not is_complete(spark, path):
+        spark.createDataFrame([(wanted,)], "value string").coalesce(1).write.text(path)
+    elif (found := spark.read.text(path).first().value) != wanted:
+        raise ValueError(f"{out_dir} holds the outputs of another run, made from {found} and not from {wanted}")
 
 
 def written_report_rows(spark: SparkSession, path: str, sep: str = ";") -> int:

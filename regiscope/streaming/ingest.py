@@ -6,14 +6,13 @@ micro-batch selects the data files among them ('.dbf', exact case), reads
 only those files' records, cleans them exactly as the batch register build
 does, and appends the result to a table folder.
 
-Exactly-once without deleting anything: every micro-batch writes into a new
-folder named after its batch id and a random token, and commits it last by
-creating an empty marker file that cannot be overwritten. Readers only see
-committed folders. A batch that is replayed after a stop finds its marker
-and is skipped; a batch that failed before committing leaves an uncommitted
-folder that readers ignore. Progress through the listing is kept in the
-stream's checkpoint, so a restart resumes after the last finished batch,
-and a path already ingested is never appended again.
+Each micro-batch is written to a folder of its own: first the list of its
+files, then their rows. It counts once Spark has marked the rows as wholly
+written (``_SUCCESS``), and readers see only such batches. A file that a
+finished batch lists is never loaded again, whatever checkpoint the stream
+runs on; what a stopped batch left is ignored, and its files are loaded anew.
+So a restart neither loses nor repeats a file, also with a new checkpoint. One
+stream at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regiscope.plans.quality import is_data_file
 from regiscope.plans.register import REGISTER_WITH_SOURCE_SCHEMA, checked_lookups, clean_register
+from regiscope.sources import sinks
 from regiscope.sources.tables import RegisterSources
 
 PATHS_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
@@ -44,74 +44,21 @@ SECTOR_YEAR_DELTA_SCHEMA = T.StructType(
 )
 
 
-class CommittedFolders:
-    """Batch folders of a table, made visible by create-once commit markers."""
-
-    def __init__(self, spark: SparkSession, table_path: str):
-        self.spark = spark
-        self.root = table_path.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def is_committed(self, batch_id: int) -> bool:
-        found = self._fs.globStatus(self._Path(f"{self.root}/_commits/{batch_id:020d}-*"))
-        return found is not None and len(found) > 0
-
-    def new_token(self, batch_id: int) -> str:
-        return f"{batch_id:020d}-{uuid.uuid4().hex[:12]}"
-
-    def commit(self, token: str) -> None:
-        # create(path, overwrite=False) fails if the marker already exists.
-        # The marker holds its token, as file scans skip empty files.
-        out = self._fs.create(self._Path(f"{self.root}/_commits/{token}"), False)
-        try:
-            out.write(token.encode("ascii"))
-        finally:
-            out.close()
-
-    def read(self, part: str, schema: T.StructType) -> DataFrame:
-        """The rows of every committed batch folder under ``part``, in one scan.
-
-        The part folder is read recursively and each file is kept only if
-        its batch folder has a commit marker (a semi-join on the folder
-        name), so the cost is one listing and one scan however many batches
-        the table holds.
-        """
-        markers, data = (self._Path(f"{self.root}/{d}") for d in ("_commits", part))
-        if not self._fs.exists(markers) or not self._fs.exists(data):
-            return self.spark.createDataFrame([], schema)
-        # Markers are files of a few bytes: the scan is in effect a listing.
-        committed = (
-            self.spark.read.format("binaryFile")
-            .load(f"{self.root}/_commits")
-            .select(F.element_at(F.split(F.col("path"), "/"), -1).alias("__token"))
-        )
-        files = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{self.root}/{part}")
-        tagged = files.withColumn("__token", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2))
-        return tagged.join(committed, "__token", "left_semi").select(*schema.fieldNames())
-
-
-# A batch naming at most this many files filters the layout scans by a
-# literal path list, which Parquet uses to skip row groups; a larger batch
-# is restricted by a semi-join instead, so no path list reaches the driver.
-MAX_LISTED_PATHS = 1000
-
-
-def _fresh_data_paths(batch: DataFrame, done: CommittedFolders) -> DataFrame:
-    """Paths of the data files in one micro-batch of listing rows, minus those already ingested."""
-    landed = batch.where(is_data_file("file_name")).select("path").distinct()
-    return landed.join(done.read("files", PATHS_SCHEMA), "path", "left_anti")
+def _read_batches(spark: SparkSession, table_path: str, part: str, schema: T.StructType) -> DataFrame:
+    """The rows that all finished batches have under ``part`` (``files`` or ``data``)."""
+    done = sinks.finished_folders(spark, f"{table_path}/data")
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{table_path}/{part}/{batch}" for batch in done))
 
 
 def _records_of(sources: RegisterSources, paths: DataFrame) -> RegisterSources:
     """The sources restricted to the records of the files in ``paths``."""
-    listed = [r["path"] for r in paths.limit(MAX_LISTED_PATHS + 1).collect()]
-    if len(listed) <= MAX_LISTED_PATHS:
-        layouts = tuple(df.where(F.col("source_file").isin(listed)) for df in sources.layouts)
-    else:
-        keys = paths.select(F.col("path").alias("source_file"))
-        layouts = tuple(df.join(keys, "source_file", "left_semi") for df in sources.layouts)
+    ends = paths.agg(F.min("path").alias("first"), F.max("path").alias("last")).first()
+    keys = paths.select(F.col("path").alias("source_file"))
+    # The range lets Parquet skip row groups; the semi-join decides.
+    near = F.col("source_file").between(ends["first"], ends["last"])
+    layouts = tuple(df.where(near).join(keys, "source_file", "left_semi") for df in sources.layouts)
     return dataclasses.replace(sources, layouts=layouts)
 
 
@@ -122,21 +69,17 @@ def _batch_writer(
     shape: Callable[[DataFrame], DataFrame],
 ):
     lookups = checked_lookups(sources, ["crosswalk_codes", "region_names"])
-    done = CommittedFolders(spark, table_path)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if done.is_committed(batch_id):
-            return
-        token = done.new_token(batch_id)
-        # The batch's file list is written once, in the batch's own folder,
-        # and read back, so the records and the list always agree.
-        files = f"{done.root}/files/{token}"
-        _fresh_data_paths(batch, done).write.parquet(files)
-        paths = spark.read.schema(PATHS_SCHEMA).parquet(files)
+    root = table_path.rstrip("/")
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        name = uuid.uuid4().hex
+        landed = batch.where(is_data_file("file_name")).select("path").distinct()
+        fresh = landed.join(_read_batches(spark, root, "files", PATHS_SCHEMA), "path", "left_anti")
+        fresh.write.parquet(f"{root}/files/{name}")
+        paths = spark.read.schema(PATHS_SCHEMA).parquet(f"{root}/files/{name}")
         if not paths.isEmpty():
             rows = clean_register(_records_of(sources, paths), lookups, keep_source_file=True)
-            shape(rows).write.parquet(f"{done.root}/data/{token}")
-        done.commit(token)
+            shape(rows).write.parquet(f"{root}/data/{name}")
 
     return write_batch
 
@@ -165,8 +108,8 @@ def ingest_register_files(
 
 
 def read_register_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The committed rows of a register table written by ``ingest_register_files``."""
-    return CommittedFolders(spark, table_path).read("data", REGISTER_WITH_SOURCE_SCHEMA)
+    """The rows of all finished batches of a register table written by ``ingest_register_files``."""
+    return _read_batches(spark, table_path.rstrip("/"), "data", REGISTER_WITH_SOURCE_SCHEMA)
 
 
 def _sector_year_delta(rows: DataFrame) -> DataFrame:
@@ -197,11 +140,11 @@ def track_sector_year_counts(
 
 
 def read_sector_year_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current counts per (APE, ANNEE): the committed partial counts merged.
+    """Current counts per (APE, ANNEE): the partial counts of finished batches merged.
 
     NOMBRE is null when any record of the pair has no weight.
     """
-    deltas = CommittedFolders(spark, table_path).read("data", SECTOR_YEAR_DELTA_SCHEMA)
+    deltas = _read_batches(spark, table_path.rstrip("/"), "data", SECTOR_YEAR_DELTA_SCHEMA)
     merged = deltas.groupBy("APE", "ANNEE").agg(
         F.sum("n_rows").alias("n_rows"), F.sum("n_weighted").alias("n_weighted"), F.sum("total").alias("total")
     )
@@ -211,7 +154,6 @@ def read_sector_year_counts(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 __all__ = [
-    "CommittedFolders",
     "ingest_register_files",
     "read_register_table",
     "read_sector_year_counts",

@@ -179,3 +179,67 @@ def test_register_build_finishes_a_stopped_run(spark, small_dir, scratch):
     assert spark_rows(rows) == oracle_rows(small_dir, register.CLEAN_REGISTER_SQL)
     for part in ("register_csv", "missing_region", "file_reconciliation"):
         assert os.path.exists(f"{out}/{part}/_SUCCESS"), part
+
+
+def _leave_unfinished(path):
+    """What a write leaves that was stopped midway: a folder without Spark's marker."""
+    os.makedirs(f"{path}/_temporary")
+
+
+def test_stopped_runs_finish_past_half_written_outputs(spark, small_dir, scratch):
+    from regiscope.plans import sector_report
+
+    for name in ("snapshot", "register_csv"):
+        _leave_unfinished(f"{scratch}/register/{name}")
+    rows = register.build_clean_register(spark, small_dir, out_dir=f"{scratch}/register")
+    expected = oracle_rows(small_dir, register.CLEAN_REGISTER_SQL)
+    assert spark_rows(rows) == expected
+    _leave_unfinished(f"{scratch}/saved")
+    assert spark_rows(register.resume_from_snapshot(spark, small_dir, f"{scratch}/saved")) == expected
+    for name in ("extract", "trend_national", "density_by_region"):
+        _leave_unfinished(f"{scratch}/report/{name}")
+    report = {r.report: r for r in sector_report.run_sector_report(spark, small_dir, out_dir=f"{scratch}/report").collect()}
+    assert report["trend_national"].rows == 5 and os.path.exists(f"{report['density_by_region'].path}/_SUCCESS")
+    with pytest.raises(ValueError, match="another run"):
+        sector_report.run_sector_report(spark, small_dir, activity="5610A", out_dir=f"{scratch}/report")
+    with pytest.raises(ValueError, match="another run"):
+        register.build_clean_register(spark, small_dir + "/../sf0.01", out_dir=f"{scratch}/register")
+
+
+def test_register_jobs_refuse_a_conflicting_crosswalk(spark, odd_dir):
+    from pyspark.errors import PySparkException
+
+    from regiscope.plans import reports, sectors
+
+    names = "national one_department custom_area by_department".split()
+    jobs = [getattr(reports, f"trend_{name}") for name in names]
+    jobs += [reports.rank_departments, reports.rank_communes, reports.size_trend_national, reports.size_share_national]
+    jobs += [reports.towns_by_department, reports.size_trend_by_commune, sectors.approx_distinct_towns_by_sector]
+    jobs += [sectors.sector_trend_all, sectors.sector_trend_wide, sectors.rank_communes_by_sector, sectors.sector_size_share]
+    jobs += [sectors.sector_size_share_trend, quality.reconcile_row_counts, register.register]
+    for job in jobs:
+        with pytest.raises(PySparkException, match="maps to several rows for"):
+            job(spark, odd_dir).collect()
+
+
+def test_reports_from_a_saved_register(spark, small_dir, scratch):
+    from regiscope.plans import reports
+
+    register.write_register_snapshot(spark, small_dir, f"{scratch}/saved")
+    inputs = reports.saved_inputs(spark, small_dir, f"{scratch}/saved")
+    for job in (reports.rank_communes, reports.size_share_national, reports.density_by_region):
+        assert spark_rows(job(spark, small_dir, inputs=inputs)) == spark_rows(job(spark, small_dir))
+
+
+def test_mismatching_files_are_reported(spark, small_dir, scratch):
+    found = quality.validate_register_files(spark, small_dir, out_dir=scratch)
+    written = spark.read.option("header", "true").option("sep", ";").csv(f"{scratch}/mismatched_files")
+    assert sorted(r.path for r in written.collect()) == sorted(r.path for r in found.collect() if not r.matches)
+
+
+def test_csv_keeps_quotes_and_separators(spark, scratch):
+    from regiscope.sources import delimited, sinks
+
+    rows = [('La "Belle"; x', "1"), ('"', None), ("a\\b", "2")]
+    sinks.write_report_csv(spark.createDataFrame(rows, "name string, code string"), f"{scratch}/names")
+    assert sorted(map(tuple, delimited.read_delimited(spark, f"{scratch}/names").collect())) == sorted(rows)

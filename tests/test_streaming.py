@@ -6,6 +6,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 from compare import canonical_rows
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from regiscope.plans import register, sectors
@@ -77,30 +78,33 @@ def test_streamed_counts_equal_batch_counts(spark, small_dir, scratch):
     assert canonical_rows(got.collect()) == canonical_rows(sectors.sector_trend_all(spark, small_dir).collect())
 
 
-def test_batch_lost_before_commit_is_invisible_and_redone(spark, small_dir, scratch):
+def test_batch_lost_midway_is_invisible_and_redone(spark, small_dir, scratch):
     sources = RegisterSources.from_folder(spark, small_dir)
     table = os.path.join(scratch, "table")
     batch = read_table(spark, small_dir, "register_files")
     expected = register.register(spark, small_dir).count()
 
-    def lose_before_commit(rows):
-        rows.write.parquet(os.path.join(table, "data", "00000000000000000000-lost"))
-        raise RuntimeError("executor lost before the commit marker")
+    def lose_midway(rows):
+        return rows.withColumn("FREQ", F.raise_error(F.lit("executor lost")).cast("long"))
 
     try:
-        ingest._batch_writer(spark, sources, table, lose_before_commit)(batch, 0)
-    except RuntimeError:
+        ingest._batch_writer(spark, sources, table, lose_midway)(batch, 0)
+    except PySparkException:
         pass
     assert ingest.read_register_table(spark, table).count() == 0
     ingest._batch_writer(spark, sources, table, lambda rows: rows)(batch, 0)
     assert ingest.read_register_table(spark, table).count() == expected
 
 
-def test_large_batches_select_their_records_by_join(spark, small_dir, scratch, monkeypatch):
-    # With no literal path list allowed, every batch restricts the layouts
-    # by a semi-join on its written file list; the result must not change.
-    monkeypatch.setattr(ingest, "MAX_LISTED_PATHS", 0)
-    table = _run(spark, small_dir, scratch, ingest.ingest_register_files, waves=[3])
-    got = ingest.read_register_table(spark, table)
+def test_new_checkpoint_loses_and_repeats_nothing(spark, small_dir, scratch):
+    # Batch numbers start again with a new checkpoint; files already in the table land once more.
+    sources = RegisterSources.from_folder(spark, small_dir)
+    rows = _listing_rows(spark, small_dir)
+    table = os.path.join(scratch, "table")
+    for run, stop in enumerate((len(rows) // 2, len(rows))):
+        landing = os.path.join(scratch, f"landing-{run}")
+        _land(rows, landing, 0, stop)
+        stream = spark.readStream.schema(REGISTER_FILES_SCHEMA).option("maxFilesPerTrigger", 3).parquet(landing)
+        ingest.ingest_register_files(spark, stream, sources, table, os.path.join(scratch, f"checkpoint-{run}")).awaitTermination()
     expected = register.register_with_lookups(spark, small_dir, keep_source_file=True)[0]
-    assert canonical_rows(got.collect()) == canonical_rows(expected.collect())
+    assert canonical_rows(ingest.read_register_table(spark, table).collect()) == canonical_rows(expected.collect())
