@@ -205,7 +205,7 @@ def build_clean_register(spark: SparkSession, folder: str, out_dir: str | None =
         missing.write.parquet(missing_path)
 
     _write_missing(spark, {snapshot_path: snapshot, missing_path: audit})
-    snap = sinks.read_snapshot(spark, snapshot_path, REGISTER_WITH_SOURCE_SCHEMA)
+    snap = _read_snapshot(spark, snapshot_path)
     registered = snap.select(*register_ops.REGISTER_COLUMNS)
     _write_missing(
         spark,
@@ -225,6 +225,14 @@ def _write_missing(spark: SparkSession, writes: dict[str, Callable[[], None]]) -
             done.result()
 
 
+def _read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The register with each row's source file. Filters on ANNEE choose the folders that are read."""
+    rows = sinks.read_snapshot(spark, path, REGISTER_WITH_SOURCE_SCHEMA)
+    # An empty year comes back as null from a partitioned table; only records without a file name have none.
+    unnamed = rows.where("ANNEE IS NULL").withColumn("ANNEE", F.when(F.col("fichier").isNotNull(), ""))
+    return rows.where("ANNEE IS NOT NULL").unionByName(unnamed)
+
+
 def write_register_snapshot(spark: SparkSession, folder: str, path: str) -> None:
     """Write the register of ``folder`` once as a Parquet snapshot partitioned by ANNEE."""
     built, _ = register_with_lookups(spark, folder, keep_source_file=True)
@@ -233,7 +241,7 @@ def write_register_snapshot(spark: SparkSession, folder: str, path: str) -> None
 
 def read_register_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The register read back from its snapshot with an explicit schema."""
-    return sinks.read_snapshot(spark, path, REGISTER_WITH_SOURCE_SCHEMA).select(*register_ops.REGISTER_COLUMNS)
+    return _read_snapshot(spark, path).select(*register_ops.REGISTER_COLUMNS)
 
 
 def resume_from_snapshot(spark: SparkSession, folder: str, snapshot_path: str | None = None) -> DataFrame:

@@ -243,3 +243,16 @@ def test_csv_keeps_quotes_and_separators(spark, scratch):
     rows = [('La "Belle"; x', "1"), ('"', None), ("a\\b", "2")]
     sinks.write_report_csv(spark.createDataFrame(rows, "name string, code string"), f"{scratch}/names")
     assert sorted(map(tuple, delimited.read_delimited(spark, f"{scratch}/names").collect())) == sorted(rows)
+
+
+def test_empty_years_survive_the_snapshot(spark, scratch):
+    from regiscope.sources import sinks
+
+    rows = [("short", ""), ("estab_rep_2016", "2016"), (None, None)]
+    columns = [c for c in register.REGISTER_WITH_SOURCE_SCHEMA.fieldNames() if c not in ("fichier", "ANNEE")]
+    frame = spark.createDataFrame(rows, "fichier string, ANNEE string").selectExpr("*", *(f"null AS {c}" for c in columns))
+    typed = frame.selectExpr(*(f"cast({f.name} as {f.dataType.simpleString()}) {f.name}" for f in register.REGISTER_WITH_SOURCE_SCHEMA))
+    sinks.write_snapshot(typed, f"{scratch}/saved")
+    found = register.read_register_snapshot(spark, f"{scratch}/saved")
+    assert {(r.fichier, r.ANNEE) for r in found.collect()} == set(rows)
+    assert found.where("ANNEE = ''").count() == 1
