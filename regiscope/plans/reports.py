@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiscope.functions.measures import ratio_half_even, strict_sum
 from regiscope.operators import measures as M
 from regiscope.operators import register as register_ops
 from regiscope.operators.lookups import CheckedLookup
@@ -119,6 +120,20 @@ def trend_by_region_wide(
     return sinks.export_report(wide, f"{out}/trend_by_region_wide", ";", ["REGION_OK"])
 
 
+def craft_share_by_region(
+    spark: SparkSession, folder: str, activity: str = BREWERIES, inputs: SectorInputs | None = None
+) -> DataFrame:
+    """Per year and current region, how many establishments there are and which share are craft businesses."""
+    rows = _inputs(spark, folder, activity, inputs).rows
+    craft = F.when(F.col("ARTISAN") == "A", F.col("FREQ"))
+    unweighted = F.count_if((F.col("ARTISAN") == "A") & F.col("FREQ").isNull())
+    counts = rows.groupBy("ANNEE", "REGION_OK", "NOM_REGION").agg(
+        strict_sum("FREQ").alias("NOMBRE"),
+        F.when(unweighted == 0, F.coalesce(F.sum(craft), F.lit(0))).cast("long").alias("NB_ARTISANS"),
+    )
+    return counts.withColumn("PART", ratio_half_even(F.col("NB_ARTISANS"), F.col("NOMBRE"), 100, 1))
+
+
 def trend_one_region(
     spark: SparkSession, folder: str, region: str = BRITTANY, activity: str = BREWERIES, inputs: SectorInputs | None = None
 ) -> DataFrame:
@@ -533,3 +548,10 @@ c AS (SELECT EFFECTIF, NOMBRE, {rate_sql('NOMBRE', _strict_window_total('NOMBRE'
 SELECT c.EFFECTIF, c.NOMBRE, c.PART,
        row_number() OVER (ORDER BY bo.o ASC NULLS LAST, c.EFFECTIF ASC NULLS LAST) AS pos
 FROM c {_BAND_RANK}"""
+
+CRAFT_SHARE_BY_REGION_SQL = f"""{REGISTER_CTES},
+c AS (SELECT ANNEE, REGION_OK, NOM_REGION, {strict_sum_sql()} AS NOMBRE,
+             CASE WHEN count(*) FILTER (WHERE ARTISAN = 'A' AND FREQ IS NULL) = 0
+                  THEN CAST(coalesce(sum(FREQ) FILTER (WHERE ARTISAN = 'A'), 0) AS BIGINT) END AS NB_ARTISANS
+      FROM register WHERE APE = '1105Z' GROUP BY ANNEE, REGION_OK, NOM_REGION)
+SELECT *, {rate_sql('NB_ARTISANS', 'NOMBRE', 100, 1)} AS PART FROM c"""

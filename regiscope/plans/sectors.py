@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regiscope.operators import measures as M
 from regiscope.operators import register as register_ops
-from regiscope.plans.register import REGISTER_CTES, rate_sql, register_with_lookups, strict_sum_sql
+from regiscope.plans.register import HARMONISED_CTE, NORMALISED_CTE, REGISTER_CTES, normalise_codes, rate_sql, register_with_lookups, strict_sum_sql
 from regiscope.plans.reports import YEAR, YEARS
 
 
@@ -122,6 +122,31 @@ def sector_commune_presence(spark: SparkSession, folder: str) -> DataFrame:
     return M.distinct_count(reg, ["APE", "ANNEE"], "COM", "NB_COMMUNES")
 
 
+def towns_gained_and_lost(spark: SparkSession, folder: str) -> DataFrame:
+    """For every activity and year, the communes where it is new, gone or still present since the year before."""
+    present = normalise_codes(spark, folder).where("COM IS NOT NULL").select("APE", "COM", "ANNEE").distinct()
+    # One row per year, so the window is small.
+    in_order = Window.orderBy("ANNEE")
+    years = present.select("ANNEE").distinct().select(
+        F.col("ANNEE").alias("year"), F.lag("ANNEE").over(in_order).alias("earlier"), F.lead("ANNEE").over(in_order).alias("later")
+    )
+    seen = F.array(
+        F.when(F.col("earlier").isNotNull(), F.struct(F.col("year").alias("ANNEE"), F.lit(True).alias("now"))),
+        F.when(F.col("later").isNotNull(), F.struct(F.col("later").alias("ANNEE"), F.lit(False).alias("now"))),
+    )
+    towns = (
+        present.join(years, F.col("ANNEE") == F.col("year"))
+        .select("APE", "COM", F.inline(F.array_compact(seen)))
+        .groupBy("APE", "COM", "ANNEE")
+        .agg(F.bool_or("now").alias("now"), F.bool_or(~F.col("now")).alias("before"))
+    )
+    return towns.groupBy("APE", "ANNEE").agg(
+        F.count_if(F.expr("now AND NOT before")).alias("gained"),
+        F.count_if(F.expr("before AND NOT now")).alias("lost"),
+        F.count_if(F.expr("now AND before")).alias("kept"),
+    )
+
+
 def approx_distinct_towns_by_sector(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct communes per activity and year, from mergeable sketches."""
     reg, _ = _register(spark, folder)
@@ -200,3 +225,14 @@ SELECT REGION_OK, APE, NOMBRE, {_share_sql('REGION_OK')} AS PART FROM c"""
 SECTOR_COMMUNE_PRESENCE_SQL = (
     f"{_R}\nSELECT APE, ANNEE, count(DISTINCT COM) AS NB_COMMUNES FROM register GROUP BY APE, ANNEE"
 )
+
+TOWNS_GAINED_AND_LOST_SQL = f"""WITH {HARMONISED_CTE},
+{NORMALISED_CTE},
+p AS (SELECT DISTINCT APE, COM, ANNEE FROM normalised WHERE COM IS NOT NULL),
+y AS (SELECT ANNEE, lag(ANNEE) OVER (ORDER BY ANNEE) AS earlier FROM (SELECT DISTINCT ANNEE FROM p)),
+a AS (SELECT APE, COM, y.ANNEE, 1 AS now, 0 AS before FROM p JOIN y ON p.ANNEE = y.ANNEE WHERE earlier IS NOT NULL
+      UNION ALL SELECT APE, COM, y.ANNEE, 0, 1 FROM p JOIN y ON p.ANNEE = y.earlier),
+t AS (SELECT APE, COM, ANNEE, max(now) AS now, max(before) AS before FROM a GROUP BY APE, COM, ANNEE)
+SELECT APE, ANNEE, count(*) FILTER (WHERE now > before) AS gained, count(*) FILTER (WHERE now < before) AS lost,
+       count(*) FILTER (WHERE now = before) AS kept
+FROM t GROUP BY APE, ANNEE"""

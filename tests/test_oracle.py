@@ -52,6 +52,8 @@ CASES = [
     (sectors.sector_size_share_trend, sectors.SECTOR_SIZE_SHARE_TREND_SQL),
     (sectors.sector_share_by_region, sectors.SECTOR_SHARE_BY_REGION_SQL),
     (sectors.sector_commune_presence, sectors.SECTOR_COMMUNE_PRESENCE_SQL),
+    (reports.craft_share_by_region, reports.CRAFT_SHARE_BY_REGION_SQL),
+    (sectors.towns_gained_and_lost, sectors.TOWNS_GAINED_AND_LOST_SQL),
     (quality.audit_missing_keys, quality.AUDIT_MISSING_KEYS_SQL),
     (quality.reconcile_row_counts, quality.RECONCILE_ROW_COUNTS_SQL),
     (quality.check_lookup_keys, quality.CHECK_LOOKUP_KEYS_SQL),
