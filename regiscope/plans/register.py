@@ -15,6 +15,8 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,10 +73,10 @@ def clean_register(
     return register_ops.select_register(facts, extra)
 
 
-def _files_of_year(layout: DataFrame, year: str) -> DataFrame:
-    """Records of files whose name ends with ``year``, which all records of that year have."""
+def files_of_years(layout: DataFrame, *years: str) -> DataFrame:
+    """Records of files whose name ends with one of ``years``, which all records of those years have."""
     path = F.col("source_file")
-    return layout.where(path.endswith(f"{year}.dbf") | path.endswith(year))
+    return layout.where(reduce(or_, (path.endswith(f"{year}.dbf") | path.endswith(year) for year in years)))
 
 
 def register_with_lookups(
@@ -90,7 +92,7 @@ def register_with_lookups(
     """
     sources = RegisterSources.from_folder(spark, folder)
     if year is not None:
-        sources = dataclasses.replace(sources, layouts=tuple(_files_of_year(df, year) for df in sources.layouts))
+        sources = dataclasses.replace(sources, layouts=tuple(files_of_years(df, year) for df in sources.layouts))
     lookups = checked_lookups(sources, ["crosswalk_codes", "region_names", *more_lookups])
     return clean_register(sources, lookups, keep_source_file), lookups
 

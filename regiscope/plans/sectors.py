@@ -11,14 +11,26 @@ per commune, region or band for each activity).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regiscope.operators import measures as M
 from regiscope.operators import register as register_ops
-from regiscope.plans.register import HARMONISED_CTE, NORMALISED_CTE, REGISTER_CTES, normalise_codes, rate_sql, register_with_lookups, strict_sum_sql
+from regiscope.plans.register import (
+    HARMONISED_CTE,
+    NORMALISED_CTE,
+    REGISTER_CTES,
+    checked_lookups,
+    normalise_codes,
+    rate_sql,
+    register_with_lookups,
+    resume_from_snapshot,
+    strict_sum_sql,
+)
 from regiscope.plans.reports import YEAR, YEARS
+from regiscope.sources.tables import RegisterSources
 
 
 def _register(spark: SparkSession, folder: str, lookups: Sequence[str] = (), year: str | None = None):
@@ -147,6 +159,42 @@ def towns_gained_and_lost(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reports_from_saved_register(spark: SparkSession, folder: str, snapshot_path: str | None = None) -> DataFrame:
+    """Yearly counts and rankings of every activity at every level, read from the saved register.
+
+    Levels are the country, current regions, departments, communes and size
+    bands. The register is saved first if ``snapshot_path`` holds none yet; after
+    that, ``folder`` only provides the size bands' labels. The register is read
+    once: its rows are reduced to one per combination of codes, and these are
+    counted at all levels.
+    """
+    saved = resume_from_snapshot(spark, folder, snapshot_path)
+    bands = checked_lookups(RegisterSources.from_folder(spark, folder, layouts=False), ["size_bands"])["size_bands"]
+    codes = {"national": F.lit(None).cast("string"), "region": F.col("REGION_OK"), "department": F.col("DEP"), "commune": F.col("COM"), "size": F.col("EFFECTIF")}
+    cells = M.weighted_count(saved, ["APE", "ANNEE", "REGION_OK", "DEP", "COM", "TAILLE"], "FREQ")
+    levels = F.array(*(F.struct(F.lit(level).alias("level"), code.alias("code")) for level, code in codes.items()))
+    placed = register_ops.attach_size_labels(cells, bands).select("APE", "ANNEE", F.inline(levels), "FREQ")
+    counts = M.weighted_count(placed, ["APE", "ANNEE", "level", "code"])
+    return M.ranked(counts, "NOMBRE", ["code"], ["APE", "ANNEE", "level"])
+
+
+def activity_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """A name for every activity code: the label that most of its records carry.
+
+    Only some yearly layouts have labels. ``n_labels`` counts an activity's
+    different labels, so more than 1 marks a code to check.
+    """
+
+    def labelled(layout: DataFrame) -> DataFrame:
+        label = F.nullif(F.trim("LIBAPE"), F.lit("")) if "LIBAPE" in layout.columns else F.lit(None).cast("string")
+        return layout.where(F.col("record_deleted") == F.lit(False)).select(F.col("APE").alias("APE"), label.alias("label"))
+
+    rows = reduce(DataFrame.union, map(labelled, RegisterSources.from_folder(spark, folder).layouts))
+    counts = M.row_count(rows.where("APE IS NOT NULL"), ["APE", "label"], "n")
+    order = F.when(F.col("label").isNotNull(), F.struct(-F.col("n"), F.col("label")))
+    return counts.groupBy("APE").agg(F.min_by("label", order).alias("LIBELLE"), F.count("label").alias("n_labels"))
+
+
 def approx_distinct_towns_by_sector(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct communes per activity and year, from mergeable sketches."""
     reg, _ = _register(spark, folder)
@@ -236,3 +284,19 @@ t AS (SELECT APE, COM, ANNEE, max(now) AS now, max(before) AS before FROM a GROU
 SELECT APE, ANNEE, count(*) FILTER (WHERE now > before) AS gained, count(*) FILTER (WHERE now < before) AS lost,
        count(*) FILTER (WHERE now = before) AS kept
 FROM t GROUP BY APE, ANNEE"""
+
+REPORTS_OF_ALL_LEVELS_SQL = f"""{_R},
+l AS (SELECT APE, ANNEE, 'national' AS level, CAST(NULL AS VARCHAR) AS code, FREQ FROM register
+      UNION ALL SELECT APE, ANNEE, 'region', REGION_OK, FREQ FROM register
+      UNION ALL SELECT APE, ANNEE, 'department', DEP, FREQ FROM register
+      UNION ALL SELECT APE, ANNEE, 'commune', COM, FREQ FROM register
+      UNION ALL SELECT APE, ANNEE, 'size', effectif, FREQ FROM register r LEFT JOIN size_bands b ON b.taille = r.TAILLE),
+c AS (SELECT APE, ANNEE, level, code, {_SUM} AS NOMBRE FROM l GROUP BY APE, ANNEE, level, code)
+SELECT *, row_number() OVER (PARTITION BY APE, ANNEE, level ORDER BY NOMBRE DESC NULLS LAST, code ASC NULLS LAST) AS pos FROM c"""
+
+ACTIVITY_LABELS_SQL = f"""WITH {HARMONISED_CTE},
+l AS (SELECT APE, trim(LIBAPE, ' ') AS label, count(*) AS n FROM estab_layout_a
+      WHERE record_deleted = false AND trim(LIBAPE, ' ') <> '' GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY APE ORDER BY n DESC, label) AS pos, count(*) OVER (PARTITION BY APE) AS n_labels FROM l)
+SELECT a.APE, r.label AS LIBELLE, coalesce(r.n_labels, 0) AS n_labels
+FROM (SELECT DISTINCT APE FROM harmonised WHERE APE IS NOT NULL) a LEFT JOIN r ON r.APE = a.APE AND r.pos = 1"""

@@ -82,6 +82,17 @@ def finished_folders(spark: SparkSession, root: str) -> list[str]:
     return sorted(path.split("/")[-2] for path in _matching(spark, f"{root}/*/_SUCCESS"))
 
 
+def read_batches(spark: SparkSession, table_path: str, part: str, schema: T.StructType) -> DataFrame:
+    """The rows that a table's finished batches have under ``part`` (``files`` or ``data``).
+
+    Each batch writes its list of files first and its data last, so it counts once its data are marked as whole.
+    """
+    done = finished_folders(spark, f"{table_path}/data")
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{table_path}/{part}/{batch}" for batch in done))
+
+
 def attempt_path(spark: SparkSession, path: str) -> str:
     """Where an output is, or where to write it: ``path``, or ``path-2``, ``path-3``, ... past unfinished writes.
 

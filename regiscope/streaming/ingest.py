@@ -44,14 +44,6 @@ SECTOR_YEAR_DELTA_SCHEMA = T.StructType(
 )
 
 
-def _read_batches(spark: SparkSession, table_path: str, part: str, schema: T.StructType) -> DataFrame:
-    """The rows that all finished batches have under ``part`` (``files`` or ``data``)."""
-    done = sinks.finished_folders(spark, f"{table_path}/data")
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*(f"{table_path}/{part}/{batch}" for batch in done))
-
-
 def _records_of(sources: RegisterSources, paths: DataFrame) -> RegisterSources:
     """The sources restricted to the records of the files in ``paths``."""
     ends = paths.agg(F.min("path").alias("first"), F.max("path").alias("last")).first()
@@ -74,7 +66,7 @@ def _batch_writer(
     def write_batch(batch: DataFrame, _: int) -> None:
         name = uuid.uuid4().hex
         landed = batch.where(is_data_file("file_name")).select("path").distinct()
-        fresh = landed.join(_read_batches(spark, root, "files", PATHS_SCHEMA), "path", "left_anti")
+        fresh = landed.join(sinks.read_batches(spark, root, "files", PATHS_SCHEMA), "path", "left_anti")
         fresh.write.parquet(f"{root}/files/{name}")
         paths = spark.read.schema(PATHS_SCHEMA).parquet(f"{root}/files/{name}")
         if not paths.isEmpty():
@@ -109,7 +101,7 @@ def ingest_register_files(
 
 def read_register_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The rows of all finished batches of a register table written by ``ingest_register_files``."""
-    return _read_batches(spark, table_path.rstrip("/"), "data", REGISTER_WITH_SOURCE_SCHEMA)
+    return sinks.read_batches(spark, table_path.rstrip("/"), "data", REGISTER_WITH_SOURCE_SCHEMA)
 
 
 def _sector_year_delta(rows: DataFrame) -> DataFrame:
@@ -144,7 +136,7 @@ def read_sector_year_counts(spark: SparkSession, table_path: str) -> DataFrame:
 
     NOMBRE is null when any record of the pair has no weight.
     """
-    deltas = _read_batches(spark, table_path.rstrip("/"), "data", SECTOR_YEAR_DELTA_SCHEMA)
+    deltas = sinks.read_batches(spark, table_path.rstrip("/"), "data", SECTOR_YEAR_DELTA_SCHEMA)
     merged = deltas.groupBy("APE", "ANNEE").agg(
         F.sum("n_rows").alias("n_rows"), F.sum("n_weighted").alias("n_weighted"), F.sum("total").alias("total")
     )

@@ -3,7 +3,7 @@
 import pytest
 from compare import oracle_rows, spark_rows
 
-from regiscope.plans import quality, register, reports, sectors
+from regiscope.plans import quality, register, reports, sectors, territory
 
 CASES = [
     (register.build_clean_register, register.CLEAN_REGISTER_SQL),
@@ -54,6 +54,12 @@ CASES = [
     (sectors.sector_commune_presence, sectors.SECTOR_COMMUNE_PRESENCE_SQL),
     (reports.craft_share_by_region, reports.CRAFT_SHARE_BY_REGION_SQL),
     (sectors.towns_gained_and_lost, sectors.TOWNS_GAINED_AND_LOST_SQL),
+    (sectors.reports_from_saved_register, sectors.REPORTS_OF_ALL_LEVELS_SQL),
+    (sectors.activity_labels, sectors.ACTIVITY_LABELS_SQL),
+    (territory.growth_factors_by_department, territory.GROWTH_FACTORS_BY_DEPARTMENT_SQL),
+    (territory.specialisation_by_department, territory.SPECIALISATION_BY_DEPARTMENT_SQL),
+    (territory.similar_departments, territory.SIMILAR_DEPARTMENTS_SQL),
+    (territory.repair_missing_territory, territory.REPAIRED_TERRITORY_SQL),
     (quality.audit_missing_keys, quality.AUDIT_MISSING_KEYS_SQL),
     (quality.reconcile_row_counts, quality.RECONCILE_ROW_COUNTS_SQL),
     (quality.check_lookup_keys, quality.CHECK_LOOKUP_KEYS_SQL),
