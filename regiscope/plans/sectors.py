@@ -30,8 +30,12 @@ from regiscope.plans.register import (
     strict_sum_sql,
 )
 from regiscope.plans.reports import YEAR, YEARS
+from regiscope.session import setting
+from regiscope.sources import sinks
 from regiscope.sources.tables import RegisterSources
 
+SKETCHES_CONF = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+SKETCHES_IN_MEMORY = "20000"
 
 def _register(spark: SparkSession, folder: str, lookups: Sequence[str] = (), year: str | None = None):
     return register_with_lookups(spark, folder, lookups, year=year)
@@ -196,9 +200,16 @@ def activity_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_towns_by_sector(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct communes per activity and year, from mergeable sketches."""
+    """Estimated distinct communes per activity and year, from mergeable sketches.
+
+    Spark sorts all records once a task holds more than 128 sketches, which
+    would cost more than counting exactly. The code list bounds the number of
+    sketches (a few thousand of at most 8 KB), so here they all stay in memory.
+    """
     reg, _ = _register(spark, folder)
-    return M.approx_distinct_count(reg, ["APE", "ANNEE"], "COM", "NB_COMMUNES_APPROX", lg_config_k)
+    counts = M.approx_distinct_count(reg, ["APE", "ANNEE"], "COM", "NB_COMMUNES_APPROX", lg_config_k)
+    with setting(spark, SKETCHES_CONF, SKETCHES_IN_MEMORY):
+        return sinks.materialise(counts)
 
 
 # SQL statements of the same results, for checking against an independent

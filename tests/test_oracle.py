@@ -83,6 +83,7 @@ def test_approx_distinct_within_tolerance(spark, small_dir):
         (r.APE, r.ANNEE): r.NB_COMMUNES_APPROX for r in sectors.approx_distinct_towns_by_sector(spark, small_dir).collect()
     }
     assert approx.keys() == exact.keys()
+    assert spark.conf.get(sectors.SKETCHES_CONF) == "128"  # put back as it was
     for key, n in exact.items():
         assert abs(approx[key] - n) <= 0.05 * n
 
