@@ -18,7 +18,10 @@ result.
 
 Copies of a whole piece are settled without the index. Within one task's batch
 that happens on the spot and only the first copy is sent on, so a passage that
-very many documents share stays small.
+very many documents share stays small. At such a passage's ends, the pieces differ
+from document to document and would still crowd one group. Pieces whose hash
+occurs all over the input are therefore cut into their single windows, each filed
+under a hash of its own, which spreads them over all groups.
 
 Defined results: a null text counts as an empty one. Documents without an id
 keep all their bytes and are not compared. Ids must be unique integers.
@@ -41,6 +44,10 @@ _BATCH_BYTES = 1_000_000
 _GROUP_BYTES = 8_000_000
 #: Size of the bitmap of repeated hashes, which every task receives.
 BITMAP_BYTES = 16_000_000
+#: Size of the bitmap of crowded hashes. A hash that is in it by chance costs time but changes no result.
+CROWDED_BITMAP_BYTES = 2_000_000
+#: A hash is crowded if tasks report it more often than this (at most twice for each megabyte of text).
+CROWDED_REPORTS = 4000
 #: Windows in a batch of the index.
 _INDEX_BATCH = 50_000
 _BASE = 0x9E3779B97F4A7C15
@@ -188,36 +195,58 @@ def _runs(values: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
     return [some for some in np.split(rows, np.flatnonzero(np.diff(values[rows])) + 1) if len(some)]
 
 
+def _bitmap(numbers: np.ndarray, size: int) -> bytes:
+    """A bitmap of ``size`` bytes with the bits of ``numbers`` set."""
+    bits, own = numbers % (size * 8), np.zeros(size, np.uint8)
+    np.bitwise_or.at(own, bits // 8, np.left_shift(1, bits % 8).astype(np.uint8))
+    return own.tobytes()
+
+
 class RepeatedHashes:
-    """A bitmap of the hashes that occur more than once, a slice of it for each group of hashes."""
+    """Bitmaps of the hashes that occur more than once and of the crowded ones, a slice for each group of hashes."""
 
-    def __init__(self, groups: int):
-        self.groups = groups
-        self.slices = np.zeros((groups, max(1, BITMAP_BYTES // groups)), np.uint8)
+    def __init__(self, groups: int, crowded_reports: int):
+        self.groups, self.crowded_reports = groups, crowded_reports
+        self.repeated, self.crowded = (
+            np.zeros((groups, max(1, size // groups)), np.uint8) for size in (BITMAP_BYTES, CROWDED_BITMAP_BYTES)
+        )
 
     def place(self, filed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The group of each hash, and its 32-bit number within the group."""
         return (filed % np.uint64(self.groups)).astype(np.int64), (filed // np.uint64(self.groups)).astype(np.uint32)
 
-    def slice_of(self, numbers: np.ndarray) -> bytes:
-        """The slice of one group, from the numbers of all its hashes."""
-        numbers = np.sort(numbers)
-        bits = numbers[1:][numbers[1:] == numbers[:-1]] % (self.slices.shape[1] * 8)
-        own = np.zeros(self.slices.shape[1], np.uint8)
-        np.bitwise_or.at(own, bits // 8, np.left_shift(1, bits % 8).astype(np.uint8))
-        return own.tobytes()
+    def slices_of(self, numbers: np.ndarray) -> tuple[bytes, bytes]:
+        """One group's slice of both bitmaps, from all reports of its hashes."""
+        numbers, reports = np.unique(numbers, return_counts=True)
+        chosen = ((self.repeated, reports > 1), (self.crowded, reports > self.crowded_reports))
+        repeated, crowded = (_bitmap(numbers[some], bitmap.shape[1]) for bitmap, some in chosen)
+        return repeated, crowded
 
-    def has(self, filed: np.ndarray) -> np.ndarray:
-        """Whether each hash may occur more than once."""
+    def within(self, bitmap: np.ndarray, filed: np.ndarray) -> np.ndarray:
+        """Whether each hash may be in one of the two bitmaps."""
         group, number = self.place(filed)
-        bit = number % (self.slices.shape[1] * 8)
-        return self.slices[group, bit // 8] >> (bit % 8).astype(np.uint8) & 1 == 1
+        bit = number % (bitmap.shape[1] * 8)
+        return bitmap[group, bit // 8] >> (bit % 8).astype(np.uint8) & 1 == 1
+
+
+def _single_windows(pieces: pd.DataFrame, texts: list[bytes], least_bytes: int) -> pd.DataFrame:
+    """Every window of some pieces as a piece of its own, filed under the hash of its text."""
+    hashes = _short_hashes(np.frombuffer(b"".join(texts), np.uint8), least_bytes)
+    begins = np.cumsum([0, *map(len, texts)])
+    windows = pieces["size"].to_numpy() - least_bytes + 1
+    text = np.repeat(pieces["text"].to_numpy(), windows)
+    inner = np.arange(int(windows.sum())) - np.repeat(np.cumsum(windows) - windows, windows)
+    start = np.repeat(pieces["start"].to_numpy(), windows) + inner
+    return pd.DataFrame({"text": text, "start": start, "size": least_bytes, "filed": hashes[begins[text] + start]})
 
 
 def _packed(docs: np.ndarray, texts: list[bytes], least_bytes: int, repeated: RepeatedHashes) -> Iterator[pd.DataFrame]:
     """File some texts: packed pieces for each group, and repeats already settled (groups below zero)."""
     pieces = file_pieces(texts, least_bytes)
-    pieces = pieces[repeated.has(pieces["filed"].to_numpy())]
+    pieces = pieces[repeated.within(repeated.repeated, pieces["filed"].to_numpy())]
+    crowded = repeated.within(repeated.crowded, pieces["filed"].to_numpy())
+    if crowded.any():
+        pieces = pd.concat([pieces[~crowded], _single_windows(pieces[crowded], texts, least_bytes)])
     text, start, size, filed = (pieces[c].to_numpy() for c in pieces)
     cut = [texts[t][a : a + n] for t, a, n in zip(text.tolist(), start.tolist(), size.tolist(), strict=True)]
     first: dict[bytes, int] = {}
@@ -237,33 +266,36 @@ def _packed(docs: np.ndarray, texts: list[bytes], least_bytes: int, repeated: Re
         yield pd.DataFrame({"group": [int(group[some[0]])], **row, "bytes": [b"" if known else b"".join([cut[i] for i in some])]})
 
 
-def _repeated_hashes(texts: DataFrame, least_bytes: int) -> RepeatedHashes:
+def _repeated_hashes(texts: DataFrame, least_bytes: int, crowded_reports: int) -> RepeatedHashes:
     total = texts.agg(F.sum(F.length("bytes"))).first()[0] or 0
-    found = RepeatedHashes(max(1, round(total / _GROUP_BYTES)))
+    found = RepeatedHashes(max(1, round(total / _GROUP_BYTES)), crowded_reports)
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, held in _batches(batches):
             filed, count = np.unique(file_pieces(held, least_bytes)["filed"].to_numpy(), return_counts=True)
-            filed = np.concatenate((filed, filed[count > 1]))  # twice says all that matters
+            filed = np.concatenate((filed, filed[count > 1]))  # two reports say all that matters
             group, number = found.place(filed)
             runs = _runs(group, np.arange(len(group)))
             yield pd.DataFrame({"group": [int(group[r[0]]) for r in runs], "numbers": [number[r].tobytes() for r in runs]})
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"group": rows["group"][:1], "bits": [found.slice_of(np.frombuffer(b"".join(rows["numbers"]), "u4"))]})
+        own = found.slices_of(np.frombuffer(b"".join(rows["numbers"]), "u4"))
+        return pd.DataFrame([(rows["group"].iloc[0], *own)], columns=["group", "repeated", "crowded"])
 
-    slices = texts.mapInPandas(collect, "group long, numbers binary").groupBy("group").applyInPandas(merge, "group long, bits binary")
+    reports = texts.mapInPandas(collect, "group long, numbers binary")
+    slices = reports.groupBy("group").applyInPandas(merge, "group long, repeated binary, crowded binary")
     for row in slices.toLocalIterator():
-        found.slices[row.group] = np.frombuffer(row.bits, np.uint8)
+        found.repeated[row.group] = np.frombuffer(row.repeated, np.uint8)
+        found.crowded[row.group] = np.frombuffer(row.crowded, np.uint8)
     return found
 
 
-def repeated_stretches(texts: DataFrame, least_bytes: int = 50) -> DataFrame:
+def repeated_stretches(texts: DataFrame, least_bytes: int = 50, crowded_reports: int = CROWDED_REPORTS) -> DataFrame:
     """Rows (doc, start, stop): bytes of a document that an earlier one has too. They may overlap.
 
     ``texts`` has the columns ``doc`` (unique, a long) and ``bytes`` (binary).
     """
-    repeated = _repeated_hashes(texts, least_bytes)
+    repeated = _repeated_hashes(texts, least_bytes, crowded_reports)
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs, held in _batches(batches):
@@ -273,10 +305,15 @@ def repeated_stretches(texts: DataFrame, least_bytes: int = 50) -> DataFrame:
     return filed.groupBy("group").applyInPandas(lambda rows: _repeats_of_group(rows, least_bytes), "doc long, start long, stop long")
 
 
-def remove_repeats(docs: DataFrame, least_bytes: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, the ``kept`` bytes, and n_bytes, n_removed and n_spans (removed runs)."""
+def remove_repeats(
+    docs: DataFrame, least_bytes: int = 50, id_col: str = "doc_id", text_col: str = "text", crowded_reports: int = CROWDED_REPORTS
+) -> DataFrame:
+    """One row per document: its id, the ``kept`` bytes, and n_bytes, n_removed and n_spans (removed runs).
+
+    ``crowded_reports`` only decides how the work is spread.
+    """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("bytes"))
-    stretches = repeated_stretches(texts.filter("doc is not null"), least_bytes)
+    stretches = repeated_stretches(texts.filter("doc is not null"), least_bytes, crowded_reports)
     spans = stretches.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

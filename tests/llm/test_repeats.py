@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from regiscope.llm import repeats
 
@@ -22,7 +23,8 @@ def by_brute_force(texts, size):
     return found
 
 
-def test_matches_brute_force(table):
+@pytest.mark.parametrize("crowded_reports", [repeats.CROWDED_REPORTS, 2, 0])
+def test_matches_brute_force(table, monkeypatch, crowded_reports):
     # Made-up texts: shared passages of just under and over 50 bytes, copies, periodic and very short ones.
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abcdeé") for _ in range(rng.randrange(1, 9)))
@@ -35,7 +37,8 @@ def test_matches_brute_force(table):
     coded = {doc: text.encode() for doc, text in texts.items()}
     docs = table([*texts.items(), (900, None)], "doc_id long, text string")
     expected = by_brute_force(coded, 50) | {900: (b"", 0, 0)}
-    rows = repeats.remove_repeats(docs).collect()
+    monkeypatch.setattr(repeats, "_GROUP_BYTES", 5000)  # several groups for these few texts
+    rows = repeats.remove_repeats(docs, crowded_reports=crowded_reports).collect()
     assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in rows} == expected
 
 
