@@ -199,17 +199,21 @@ def activity_labels(spark: SparkSession, folder: str) -> DataFrame:
     return counts.groupBy("APE").agg(F.min_by("label", order).alias("LIBELLE"), F.count("label").alias("n_labels"))
 
 
+def sketched_towns_by_sector(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct communes per activity and year from mergeable sketches, built lazily."""
+    reg, _ = _register(spark, folder)
+    return M.approx_distinct_count(reg, ["APE", "ANNEE"], "COM", "NB_COMMUNES_APPROX", lg_config_k)
+
+
 def approx_distinct_towns_by_sector(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct communes per activity and year, from mergeable sketches.
+    """Estimated distinct communes per activity and year, computed without sorting the records.
 
     Spark sorts all records once a task holds more than 128 sketches, which
     would cost more than counting exactly. The code list bounds the number of
     sketches (a few thousand of at most 8 KB), so here they all stay in memory.
     """
-    reg, _ = _register(spark, folder)
-    counts = M.approx_distinct_count(reg, ["APE", "ANNEE"], "COM", "NB_COMMUNES_APPROX", lg_config_k)
     with setting(spark, SKETCHES_CONF, SKETCHES_IN_MEMORY):
-        return sinks.materialise(counts)
+        return sinks.materialise(sketched_towns_by_sector(spark, folder, lg_config_k))
 
 
 # SQL statements of the same results, for checking against an independent

@@ -80,7 +80,7 @@ def test_lookups_are_broadcast_and_facts_not_shuffled_for_joins(spark, small_dir
         sectors.sector_size_share_trend,
         sectors.sector_share_by_region,
         sectors.sector_commune_presence,
-        sectors.approx_distinct_towns_by_sector,
+        sectors.sketched_towns_by_sector,  # what approx_distinct_towns_by_sector computes
         reports.trend_by_region,
         reports.rank_communes,
         reports.distinct_towns_by_region,
@@ -101,7 +101,7 @@ def test_no_python_evaluation_in_reports(spark, small_dir):
     for df in (
         reports.size_share_trend_in_region(spark, small_dir),
         sectors.rank_communes_by_sector(spark, small_dir),
-        sectors.approx_distinct_towns_by_sector(spark, small_dir),
+        sectors.sketched_towns_by_sector(spark, small_dir),
         reports.trend_by_region(spark, small_dir),
     ):
         plan = _plan(df)
