@@ -29,15 +29,26 @@ from regiscope.sources.sinks import materialise
 
 _FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|Госпожа|г-жа"
 _MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Господин|г-н"
-_NAME = rf"(?:{_FEMALE_TITLES}|{_MALE_TITLES})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
+_TITLE = rf"(?:{_FEMALE_TITLES}|{_MALE_TITLES})\.? "
 _EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 _IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)"
-_PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}(?!\d)"
-_NATIONAL = r"\d{3}-\d{2}-\d{4}(?!\d)"
-_CARD = r"\d(?:[ -]?\d){12,18}(?![\p{L}\d])"
 _SECRET = r"(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|(?:sk|pk|ghp|gho|xoxb|xoxp)[-_][A-Za-z0-9_-]{16,})(?![\p{L}\d])"
+_NAME = rf"{_TITLE}\p{{Lu}}[\p{{L}}'-]+(?: (?!{_TITLE}|{_EMAIL}|{_SECRET})\p{{Lu}}[\p{{L}}'-]+)?"
+# National numbers and phone numbers without a prefix.
+_HYPHENATED = r"\d{3}-\d{2,3}-\d{4}(?!\d)"
+_FOURS = r"\d{4}(?:[ -]\d{4}){3}"
+_OTHER_CARD = r"(?:\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\p{L}\d])"
+# Phone and card numbers may hold blanks, but do not go on where something else to replace begins.
+# In a row of groups of four digits, the last sixteen digits are the card.
+_GOES_ON = rf"(?! (?:{_EMAIL}|{_IPV4}|{_SECRET}|{_HYPHENATED}|{_OTHER_CARD}|{_FOURS}(?: {_FOURS})*(?![ -]?\d{{4}}(?!\d))(?!\d)))"
+_CARD = rf"(?:{_FOURS}(?:{_GOES_ON}[ -]\d{{1,3}})?(?![\p{{L}}\d])|{_OTHER_CARD}|\d(?:{_GOES_ON}[ -]?\d){{12,18}}(?![\p{{L}}\d]))"
+_GROUP = rf"{_GOES_ON}[ .-]?\d{{2,4}}"
+_PHONE = (
+    r"(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|\(\d{3}\) ?\d{3}-\d{4}"
+    rf"|\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?\d{{2,4}}{_GROUP}|\d{{2,4}}[ .-]?\d{{2,4}})(?:{_GROUP}){{0,3}})(?!\d)"
+)
 #: Everything that is replaced. It may not start inside a word or number.
-ENTITY = rf"(?<![\p{{L}}\p{{N}}_])(?:{_EMAIL}|{_IPV4}|{_SECRET}|{_CARD}|{_PHONE}|{_NATIONAL}|{_NAME})"
+ENTITY = rf"(?<![\p{{L}}\p{{N}}_])(?:{_EMAIL}|{_IPV4}|{_SECRET}|{_HYPHENATED}(?!-\d)|{_CARD}|{_PHONE}|{_HYPHENATED}|{_NAME})"
 
 # Names to draw from, by script and gender; more distinct originals get hyphenated names.
 _GIVEN = {
