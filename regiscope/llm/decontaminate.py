@@ -2,8 +2,11 @@
 
 A seed is a fixed mask over neighbouring words; words under its gaps may
 differ. Hashes of masked words from the benchmark are joined with those of the
-documents, so a passage is found although some of its words were replaced. The
-two masks used here hit every stretch of 13 words in which up to two differ.
+documents, so a passage is found although some of its words were replaced. Two
+masks hit every stretch of 13 words in which up to two differ. Shorter items have
+masks of their own, which hit them with up to two words replaced from 10 words
+on, one from 5 words on, and none below. Documents are hashed by those only if
+the benchmark has such items.
 Around each hit, item and document are laid side by side and compared word by
 word: a document counts as contaminated if in some stretch of ``window`` words
 (or the whole item, if shorter) at least ``similarity`` of them agree.
@@ -12,13 +15,14 @@ All of it is DataFrame expressions. The benchmark's hashes are sent to every
 task only if there are few of them; else both sides are shuffled.
 
 Defined results: words are runs of letters and digits, without regard to case.
-Null and empty texts match nothing, and neither do items with fewer words than
-a mask spans or documents without an id. Rows that repeat an id or an item
-count once.
+Null and empty texts match nothing, and neither do documents without an id. Rows
+that repeat an id or an item count once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +30,16 @@ from regiscope.sources.sinks import materialise
 
 #: Word offsets that each seed compares.
 MASKS = ((0, 1, 3, 5, 6, 7), (0, 1, 2, 3, 6, 8))
+#: The same for items of fewer than 13 words, with the fewest and most words of the items that need them.
+SHORT_MASKS = {
+    (0,): (1, 1),
+    (0, 1): (2, 2),
+    (0, 1, 2): (3, 3),
+    (0, 1, 2, 3): (4, 12),
+    (0, 1, 3, 4): (5, 12),
+    (0, 1, 2, 4): (5, 5),
+    (0, 2, 3, 4): (5, 5),
+}
 #: Up to this many benchmark hashes (about 100 MB) are sent to every task.
 BROADCAST_SEEDS = 2_000_000
 
@@ -36,18 +50,24 @@ def word_hashes(text: Column | str) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(words: Column, masks: tuple[tuple[int, ...], ...] = MASKS) -> Column:
+def _seeds(words: Column, masks: tuple[tuple[int, ...], ...]) -> Column:
     """An array of (hash, position) for every place of every mask in an array of words."""
 
-    def of_mask(number: int, mask: tuple[int, ...]) -> Column:
+    def of_mask(mask: tuple[int, ...]) -> Column:
         places = F.when(F.size(words) > mask[-1], F.sequence(F.lit(0), F.size(words) - 1 - mask[-1]))
+        number = (*MASKS, *SHORT_MASKS).index(mask)
         found = F.transform(
             places,
             lambda i: F.struct(F.xxhash64(F.lit(number), *(F.get(words, i + o) for o in mask)).alias("seed"), i.alias("at")),
         )
         return F.coalesce(found, F.array().cast("array<struct<seed:bigint,at:int>>"))
 
-    return F.concat(*(of_mask(number, mask) for number, mask in enumerate(masks)))
+    return F.concat(*map(of_mask, masks))
+
+
+def _masks_for(sizes: set[int]) -> tuple[tuple[int, ...], ...]:
+    """The masks that items of these numbers of words need."""
+    return MASKS + tuple(mask for mask, (least, most) in SHORT_MASKS.items() if any(least <= size <= most for size in sizes))
 
 
 def _best_stretch(item: Column, words: Column, shift: Column, window: Column) -> tuple[Column, Column]:
@@ -83,17 +103,22 @@ def contaminated_documents(
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).filter("doc is not null")
     items = (
         benchmark.select(F.col(item_id_col).alias("item"), word_hashes(item_text_col).alias("item_words"))
-        .filter(F.size("item_words") > min(mask[-1] for mask in MASKS))
+        .filter(F.size("item_words") > 0)
         .distinct()
     )
-    seeds = materialise(
-        items.select("item", F.explode(_seeds(F.col("item_words"))).alias("s")).select("s.seed", "item", F.col("s.at").alias("item_at"))
+    item_size = F.size("item_words")
+    short = {row[0] for row in items.select(item_size).filter(item_size < 13).distinct().collect()}
+    item_seeds = reduce(
+        lambda chain, size: chain.when(item_size == size, _seeds(F.col("item_words"), _masks_for({size}))),
+        sorted(short),
+        F.when(item_size >= 13, _seeds(F.col("item_words"), MASKS)),
     )
+    seeds = materialise(items.select("item", F.explode(item_seeds).alias("s")).select("s.seed", "item", F.col("s.at").alias("item_at")))
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     hits = materialise(
         texts.select("doc", word_hashes("text").alias("words"))
-        .select("doc", F.explode(_seeds(F.col("words"))).alias("s"))
+        .select("doc", F.explode(_seeds(F.col("words"), _masks_for(short))).alias("s"))
         .select("doc", "s.seed", "s.at")
         .join(seeds, "seed")
         .select("doc", "item", (F.col("at") - F.col("item_at")).alias("shift"))

@@ -1,3 +1,4 @@
+import itertools
 import random
 
 from regiscope.llm import decontaminate
@@ -33,12 +34,29 @@ def test_matches_brute_force_up_to_two_replaced_words(table):
     assert expected and {(r.doc_id, r.benchmark_item): r.equal_words for r in found} == expected
 
 
+def test_short_items_are_found_with_every_allowed_replacement(table):
+    # Made-up words. Four of five words must agree, so up to two of these may differ.
+    items = {size: [f"i{size}w{k}" for k in range(size)] for size in range(1, 14)}
+    docs, expected = [], {}
+    for size, item in items.items():
+        for replaced in range(4):
+            for places in itertools.combinations(range(size), replaced):
+                words = ["other" if k in places else word for k, word in enumerate(item)]
+                if 5 * (size - replaced) >= 4 * size:
+                    expected[len(docs), size] = (size - replaced, size, 2)
+                docs.append((len(docs), " ".join(["some", "words", *words, "end"])))
+    found = decontaminate.contaminated_documents(
+        table(docs, "doc_id long, text string"), table([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
+    ).collect()
+    assert {(r.doc_id, r.benchmark_item): (r.equal_words, r.compared_words, r.first_word) for r in found} == expected
+
+
 def test_odd_rows(table):
     passage = " ".join(f"w{i}" for i in range(20))
     docs = [(1, passage, 0), (1, passage, 0), (2, None, 0), (3, "", 0), (None, passage, 0), (4, "w1 w2", 0), (5, "x " * 50_000 + passage, 0)]
     benchmark = [(8, passage, 0), (8, passage, 0), (9, None, 0), (10, "", 0), (11, "w1 w2", 0)]
     docs, benchmark = table(docs, "doc_id long, text string, item int"), table(benchmark, "item_id long, text string, doc int")
     found = decontaminate.contaminated_documents(docs, benchmark)
-    assert sorted((r.doc_id, r.benchmark_item, r.first_word) for r in found.collect()) == [(1, 8, 0), (5, 8, 50_000)]
+    assert sorted((r.doc_id, r.benchmark_item, r.first_word) for r in found.collect()) == [(1, 8, 0), (1, 11, 1), (4, 11, 0), (5, 8, 50_000), (5, 11, 50_001)]
     assert decontaminate.contaminated_documents(docs.filter("false"), benchmark).count() == 0
     assert decontaminate.contaminated_documents(docs, benchmark.filter("false")).count() == 0
