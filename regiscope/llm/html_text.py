@@ -12,7 +12,8 @@ the same model.
 
 Defined results: a null page counts as an empty one and has empty text, as do
 pages without an article. Comments, scripts, styles and other invisible
-elements are never text. Unclosed and stray tags are tolerated.
+elements are never text. Unclosed and stray tags are tolerated; a head left open
+ends where the first content begins.
 """
 
 from __future__ import annotations
@@ -32,12 +33,14 @@ from pyspark.sql import functions as F
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_INVISIBLE = frozenset("head script style noscript template svg iframe object select button textarea".split())
+_INVISIBLE = frozenset("head title script style noscript template svg iframe object select button textarea".split())
 _RAW = frozenset("script style textarea title".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time u var wbr".split()
 )
+# Elements that may stand in a head; any other ends it.
+_IN_HEAD = frozenset("html head title base link meta script style noscript template".split())
 # Elements that end an open element of the same name.
 _CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
 
@@ -83,6 +86,8 @@ def blocks_of(page: str) -> list[Block]:
 
     at = 0
     while tag := _TAG.search(page, at):
+        if stack and stack[-1][0] == "head" and page[at : tag.start()].strip():
+            pop("head")
         take(page[at : tag.start()])
         at = tag.end()
         if not tag[2]:
@@ -94,7 +99,9 @@ def blocks_of(page: str) -> list[Block]:
             if any(open_name == name for open_name, _ in stack):
                 pop(name)
             continue
-        if name in _VOID:
+        if name == "body" and any(n == "head" for n, _ in stack) or stack and stack[-1][0] == "head" and name not in _IN_HEAD:
+            pop("head")
+        if name in _VOID or tag[3].endswith("/") and (name == "svg" or any(n == "svg" for n, _ in stack)):
             continue
         if name in _CLOSES_ITSELF and any(n == name for n, _ in stack[-3:]) and not any(n in ("ul", "ol", "table") for n, _ in stack[-2:]):
             pop(name)

@@ -41,6 +41,18 @@ def test_blocks_of_untidy_markup():
     assert [b.text for b in html_text.blocks_of(page)] == ["a & b", "cde", "f", "g", "i < j"]
 
 
+def test_open_heads_and_empty_drawings_hide_nothing():
+    texts = lambda page: [b.text for b in html_text.blocks_of(page)]
+    head = "<html><head><meta charset=utf-8><title>t</title><style>s</style>"
+    assert texts(f"{head}<body><p>a</p>b") == ["a", "b"]
+    assert texts(f"{head}<noscript><link><body><p>a</p>") == ["a"]
+    assert texts(f"{head}<p>a</p><p>b</p>") == ["a", "b"]
+    assert texts(f"{head} a <b>b</b><title>t</title>") == ["a b"]
+    assert texts(f"{head}</head><body><p>a</p>") == ["a"]
+    assert texts("<div><svg/>a<p>b</p></div>c") == ["a", "b", "c"]
+    assert texts("<div><svg class='x'><style/><path d='M0'/>no</svg>a</div>b") == ["a", "b"]
+
+
 def test_odd_pages(table):
     article = "<body><nav><ul><li><a href='/'>Menu</a></li></ul></nav><article><h1>Title</h1><p>Some text, read.</p></article></body>"
     rows = [(1, "u", article), (1, None, article), (2, "u", None), (3, "u", ""), (None, "u", "<<>"), (4, "u", "<article>" + "<p>word</p>" * 5000 + "</article>")]
