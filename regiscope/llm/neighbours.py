@@ -3,7 +3,8 @@
 A table turns all vectors by a random pseudo-rotation (sign flips and fast
 Hadamard transforms) and files each under the signed axis it points to most. A
 query looks into the ``probes`` axes it is closest to, in every table, and all
-vectors found are ranked by their exact distance on the original values.
+vectors found are ranked by their exact distance on the original values. A query
+that has found too few looks into all axes of one table, and so at every vector.
 
 Vectors and queries are dealt into blocks of bounded size, so that no bucket,
 however crowded, lands in one task. Of identical vectors only the first few by
@@ -131,14 +132,23 @@ def nearest_neighbours(
     query_blocks = max(1, round(queries.count() * probes / BLOCK_ROWS / 8))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    filed = _filed(points, tables, 1, seed).withColumn("block", deal(blocks)).withColumn("part", every(query_blocks))
-    asked = _filed(queries, tables, probes, seed).withColumn("part", deal(query_blocks)).withColumn("block", every(blocks))
     key = ["size", "bucket", "block", "part"]
-    found = materialise(
-        filed.groupBy(*key)
-        .cogroup(asked.groupBy(*key))
-        .applyInPandas(lambda a, b: _nearest(a, b, k), "query_id long, id long, score double")
-    )
+
+    def search(queries: DataFrame, tables: int, probes: int) -> DataFrame:
+        filed = _filed(points, tables, 1, seed).withColumn("block", deal(blocks)).withColumn("part", every(query_blocks))
+        asked = _filed(queries, tables, probes, seed).withColumn("part", deal(query_blocks)).withColumn("block", every(blocks))
+        return materialise(
+            filed.groupBy(*key)
+            .cogroup(asked.groupBy(*key))
+            .applyInPandas(lambda a, b: _nearest(a, b, k), "query_id long, id long, score double")
+        )
+
+    found = search(queries, tables, probes)
+    served = found.groupBy(F.col("query_id").alias("id")).agg(F.countDistinct("id").alias("n")).filter(F.col("n") >= k)
+    short = materialise(queries.join(served, "id", "left_anti"))
+    if not short.isEmpty():
+        longest = short.agg(F.max(F.size("vector"))).first()[0]
+        found = found.union(search(short, 1, 4 * longest))  # a table has at most four axes for each component
     order = Window.partitionBy("query_id").orderBy("score", "id")
     return (
         found.distinct()

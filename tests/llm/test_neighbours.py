@@ -29,6 +29,14 @@ def test_finds_nearly_all_nearest_vectors(table):
     assert hits >= 0.9 * 500
 
 
+def test_small_tables_give_all_candidates(table):
+    # Made-up, unrelated vectors.
+    for size, count in ((48, 8), (48, 14), (1, 5)):
+        vectors = np.random.default_rng(5).normal(size=(count, size))
+        found = found_by(table, [(i, v.tolist()) for i, v in enumerate(vectors)], F.lit(True))
+        assert {query: len({i for _, i in near}) for query, near in found.items()} == dict.fromkeys(range(count), min(10, count - 1))
+
+
 def test_odd_vectors_and_ties(table):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), *((i, [1.0, 0.0]) for i in range(20, 2, -1)), (30, [0.0, 0.0]), (31, None)]
