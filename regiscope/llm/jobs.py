@@ -11,7 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiscope.llm import bpe, chat, decontaminate, html_text, neighbours, quality, repeats, simhash, surrogates, warc
+from regiscope.llm import (
+    bpe,
+    chat,
+    decontaminate,
+    html_text,
+    neighbours,
+    phrases,
+    quality,
+    repeats,
+    simhash,
+    surrogates,
+    token_files,
+    turn_repair,
+    warc,
+)
 from regiscope.session import work_dir
 from regiscope.sources.sinks import materialise
 
@@ -112,3 +126,25 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     found = html_text.extract_text(read_table(spark, folder, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and digest of every conversation in ``conversations`` (conv_id), also of those without turns."""
+    found = turn_repair.repair_summary(turn_repair.repair_turns(turns))
+    known = conversations.select("conv_id").distinct().join(found, F.col("conv_id").eqNullSafe(F.col("conversation")), "left")
+    empty = {"audit": F.lit(""), "repaired_sha256": F.sha2(F.lit(""), 256)}
+    return known.select("conv_id", *(F.coalesce(c, empty.get(c, F.lit(0).cast("long"))).alias(c) for c in found.columns[1:]))
+
+
+def document_token_files(spark: SparkSession, folder: str, vocabulary_path: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write the token ids of all documents as flat files, read these back and list the documents in them."""
+    files = work_dir(spark, "tokens")
+    vocabulary = token_files.ByteVocabulary.read(vocabulary_path or token_files.default_vocabulary())
+    token_files.write_tokens(read_table(spark, folder, "documents"), files, vocabulary, end_id)
+    found = token_files.read_tokens(spark, files).withColumn("doc_id", F.when(F.col("id") != token_files.NO_ID, F.col("id")))
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than by chance."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"), least=10, top=2000)
