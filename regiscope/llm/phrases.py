@@ -5,10 +5,11 @@ padded where its piece of text ends sooner. A ROLLUP over the columns of the
 windows then sums the shorter prefixes, which gives the counts of pairs, of single
 words and of each language at once.
 
-Most windows are rare and can't hold a phrase. A first pass therefore adds up the
-counts of word pairs in a sketch of fixed size. A window is padded from the first
-pair on that is certainly too rare, so far fewer distinct windows are shuffled. The
-sketch never takes a frequent pair for a rare one, so results don't depend on it.
+Most windows are rare and can't hold a phrase. A first pass therefore counts pairs and
+triples of words by their hashes, and marks the frequent hashes in a filter of fixed
+size. A window is padded from the first word on that makes it certainly too rare, so far
+fewer distinct windows are shuffled. The filter never takes a frequent window for a rare
+one, so results don't depend on it.
 
 Defined results: a null text is an empty one, a null language is ``und``. Upper
 case counts as lower case for A-Z only. Repeated documents all count.
@@ -35,8 +36,10 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 SLICE_WORDS = 1 << 20
 #: Characters of text that a task takes apart at a time (or one longer text).
 GROUP_CHARS = 8_000_000
-#: The pair sketch has 2**26 counters, in 1024 segments. Tasks receive one bit of each: 8 MB in all.
-SKETCH_BITS, SEGMENT_BITS = 26, 16
+#: Bits of a hash that count: the first name a segment, which one task adds up, the others a place in it.
+SEGMENT_BITS, PLACE_BITS = 14, 32
+#: Tasks receive a filter of 2**28 bits, 32 MB in all.
+FILTER_BITS = 28
 
 _PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + BREAKS, string.ascii_lowercase.encode() + b"." * len(BREAKS))
 
@@ -59,67 +62,86 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
                 yield lang, coded.indices.to_numpy().astype(np.int64), coded.dictionary
 
 
-def _buckets(lang: str, codes: np.ndarray, words: pa.Array) -> np.ndarray:
-    """The sketch counter of each word and its successor."""
-    hashed = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
-    seed = pd.util.hash_array(np.array([lang], object))[0]
-    mixed = (hashed[codes[:-1]] ^ seed) * np.uint64(0x9E3779B97F4A7C15) + hashed[codes[1:]]
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    mixed = first * np.uint64(0x9E3779B97F4A7C15) + second
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _hashes(lang: str, codes: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word with the next one, and for each word with the next two."""
+    hashed = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)[codes]
+    pairs = _mixed(hashed[:-1] ^ pd.util.hash_array(np.array([lang], object))[0], hashed[1:])
+    unused = np.uint64(64 - SEGMENT_BITS - PLACE_BITS)
+    return pairs >> unused, _mixed(pairs[:-1], hashed[2:]) >> unused
 
 
 def _is_break(codes: np.ndarray, words: pa.Array) -> np.ndarray:
     return codes == words.index(".").as_py()
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """One bit per sketch counter: whether its word pairs occur ``least`` times or more in all."""
-    least = min(least, 65_535)  # counts travel as 16 bits; a lower bar only keeps more windows
+def frequent_windows(texts: DataFrame, least: int) -> np.ndarray:
+    """The filter: bits are set where windows of two or three words fall that occur ``least`` times or more."""
+    least = min(least, 255)  # counts travel as bytes; a lower bar only keeps more windows
+    spare = PLACE_BITS + SEGMENT_BITS - FILTER_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, codes, words in _slices(batches):
             stops = _is_break(codes, words)
             within = ~(stops[:-2] | stops[1:-1])
-            found, n = np.unique(_buckets(lang, codes, words)[:-1][within], return_counts=True)
-            # No counter needs to go past ``least``.
-            packed = np.stack((found & ((1 << SEGMENT_BITS) - 1), np.minimum(n, least)), axis=1).astype(np.uint16)
-            segments, starts = np.unique(found >> SEGMENT_BITS, return_index=True)
-            counts = [packed[a:b].tobytes() for a, b in pairwise([*starts, len(packed)])]
-            yield pa.RecordBatch.from_arrays([pa.array(segments, pa.int32()), pa.array(counts, pa.binary())], ["segment", "counts"])
+            pairs, triples = _hashes(lang, codes, words)
+            found, n = np.unique(np.concatenate((pairs[:-1][within], triples[within & ~stops[2:]])), return_counts=True)
+            places, counts = found.astype(np.uint32), np.minimum(n, least).astype(np.uint8)
+            segments, starts = np.unique(found >> np.uint64(PLACE_BITS), return_index=True)
+            parts = list(pairwise([*starts, len(found)]))
+            columns = [pa.array([kind[a:b].tobytes() for a, b in parts], pa.binary()) for kind in (places, counts)]
+            yield pa.RecordBatch.from_arrays([pa.array(segments.astype(np.int32)), *columns], ["segment", "places", "counts"])
+
+    def frequent(segment: int, places: list[bytes], counts: list[bytes]) -> pd.DataFrame:
+        where = np.frombuffer(b"".join(places), np.uint32)
+        order = np.argsort(where)
+        where, n = where[order], np.frombuffer(b"".join(counts), np.uint8)[order]
+        starts = np.flatnonzero(np.concatenate(([True], where[1:] != where[:-1])))
+        often = np.add.reduceat(n, starts, dtype=np.int64) >= least
+        bits = np.zeros(1 << (PLACE_BITS - spare), bool)
+        bits[where[starts][often] >> spare] = True
+        return pd.DataFrame({"segment": [segment], "bits": [np.packbits(bits).tobytes()]} if often.any() else {"segment": [], "bits": []})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        now, totals = None, None
+        now, places, counts = None, [], []
         for batch in batches:
-            for segment, counts in zip(batch["segment"], batch["counts"], strict=True):
-                if segment != now:
-                    if now is not None:
-                        yield pd.DataFrame({"segment": [now], "bits": [np.packbits(totals >= least).tobytes()]})
-                    now, totals = segment, np.zeros(1 << SEGMENT_BITS, np.int64)
-                places, n = np.frombuffer(counts, np.uint16).reshape(-1, 2).T
-                totals[places] += n
-        if now is not None:
-            yield pd.DataFrame({"segment": [now], "bits": [np.packbits(totals >= least).tobytes()]})
-
-    counted = texts.mapInArrow(count, "segment int, counts binary")
+            for row in batch.itertuples():
+                if row.segment != now:
+                    if places:
+                        yield frequent(now, places, counts)
+                    now, places, counts = row.segment, [], []
+                places.append(row.places)
+                counts.append(row.counts)
+        if places:
+            yield frequent(now, places, counts)
+
+    counted = texts.mapInArrow(count, "segment int, places binary, counts binary")
     added = counted.repartition("segment").sortWithinPartitions("segment").mapInPandas(add, "segment int, bits binary")
-    bits = np.zeros((1 << (SKETCH_BITS - SEGMENT_BITS), 1 << (SEGMENT_BITS - 3)), np.uint8)
-    for row in added.collect():  # 8 MB, whatever the input
+    bits = np.zeros((1 << SEGMENT_BITS, 1 << (PLACE_BITS - spare - 3)), np.uint8)
+    for row in added.collect():  # 32 MB at most, whatever the input
         bits[row.segment] = np.frombuffer(row.bits, np.uint8)
     return bits.ravel()
 
 
 def longest_windows(texts: DataFrame, least: int) -> DataFrame:
     """Counts ``n`` of windows ``w1, w2, w3`` by ``lang``, summed up within each task; padding is an empty word."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
+    shared = texts.sparkSession.sparkContext.broadcast(frequent_windows(texts, least))
+
+    def often(hashes: np.ndarray) -> np.ndarray:
+        places = (hashes >> np.uint64(SEGMENT_BITS + PLACE_BITS - FILTER_BITS)).astype(np.int64)
+        return (shared.value[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1 > 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, codes, words in _slices(batches):
-            bucket = _buckets(lang, codes, words)
             stops = _is_break(codes, words)
-            frequent = (shared.value[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8)) & 1 > 0
-            frequent &= ~(stops[:-1] | stops[1:])
-            second = np.where(frequent[:-1], codes[1:-1] + 1, 0)
-            third = np.where(frequent[:-1] & frequent[1:], codes[2:] + 1, 0)
+            pairs, triples = map(often, _hashes(lang, codes, words))
+            pairs &= ~(stops[:-1] | stops[1:])
+            second = np.where(pairs[:-1], codes[1:-1] + 1, 0)
+            third = np.where(pairs[:-1] & pairs[1:] & triples, codes[2:] + 1, 0)
             keys, n = np.unique((codes[:-2] << 42 | second << 21 | third)[~stops[:-2]], return_counts=True)
             padded = pa.concat_arrays([pa.array([""]), words])
             columns = ((keys >> 42) + 1, keys >> 21 & (1 << 21) - 1, keys & (1 << 21) - 1)
