@@ -8,6 +8,8 @@ counts and digests, so that results can be compared between runs.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ from regiscope.sources.sinks import materialise
 
 #: Documents with a lower score count as poor.
 QUALITY_THRESHOLD = 0.3
-#: Names the key that surrogates are drawn with; a job that publishes data must set its own.
+#: Names the setting with the secret key that surrogates are drawn with.
 SURROGATE_KEY_CONF = "regiscope.surrogate.key"
 
 
@@ -82,8 +84,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The session's surrogate key."""
-    return spark.conf.get(SURROGATE_KEY_CONF, "regiscope")
+    """The session's surrogate key. If none is set, a random one that only this session knows."""
+    key = spark.conf.get(SURROGATE_KEY_CONF, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(SURROGATE_KEY_CONF, key)
+    return key
 
 
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Replace personal data in texts by keyed surrogates of the same kind.
 
 Found are e-mail addresses, phone and card numbers, national numbers, IPv4
-addresses, access keys and names that follow a form of address. A surrogate
+addresses, access keys and names that follow a form of address. Where such a name
+stands alone elsewhere in the document, it is replaced too. A surrogate
 depends only on the secret key and on what it replaces, so one person or number
 stays one throughout the corpus (also when written in capitals or with other
 separators). It keeps the format: digits stay digits in the same places, a card
@@ -29,10 +30,15 @@ from regiscope.sources.sinks import materialise
 
 _FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Mme|Madame|Señora|Sra|Госпожа|г-жа"
 _MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Господин|г-н"
-_TITLE = rf"(?:{_FEMALE_TITLES}|{_MALE_TITLES})\.? "
-_EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
-_IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)"
-_SECRET = r"(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|(?:sk|pk|ghp|gho|xoxb|xoxp)[-_][A-Za-z0-9_-]{16,})(?![\p{L}\d])"
+_OTHER_TITLES = "Dr|Doctor|Prof|Professor|Доктор|Профессор"
+_TITLE = rf"(?:{_FEMALE_TITLES}|{_MALE_TITLES}|{_OTHER_TITLES})\.? "
+# Every part has a greatest length, so no text takes the matcher more than linear time or a deep stack. An
+# address has 64 characters before the @ at most, and behind it up to 127 parts of up to 63.
+_EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,126}+"
+_IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.{0,9}\d)"
+_SECRET = (
+    r"(?:[0-9a-f]{32,999}+|[0-9A-F]{32,999}+|AKIA[0-9A-Z]{16}|(?:sk|pk|ghp|gho|xoxb|xoxp)[-_][A-Za-z0-9_-]{16,999})(?![\p{L}\d])"
+)
 _NAME = rf"{_TITLE}\p{{Lu}}[\p{{L}}'-]+(?: (?!{_TITLE}|{_EMAIL}|{_SECRET})\p{{Lu}}[\p{{L}}'-]+)?"
 # National numbers and phone numbers without a prefix.
 _HYPHENATED = r"\d{3}-\d{2,3}-\d{4}(?!\d)"
@@ -40,7 +46,7 @@ _FOURS = r"\d{4}(?:[ -]\d{4}){3}"
 _OTHER_CARD = r"(?:\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\p{L}\d])"
 # Phone and card numbers may hold blanks, but do not go on where something else to replace begins.
 # In a row of groups of four digits, the last sixteen digits are the card.
-_GOES_ON = rf"(?! (?:{_EMAIL}|{_IPV4}|{_SECRET}|{_HYPHENATED}|{_OTHER_CARD}|{_FOURS}(?: {_FOURS})*(?![ -]?\d{{4}}(?!\d))(?!\d)))"
+_GOES_ON = rf"(?! (?:{_EMAIL}|{_IPV4}|{_SECRET}|{_HYPHENATED}|{_OTHER_CARD}|{_FOURS}(?: {_FOURS}){{0,9}}(?![ -]?\d{{4}}(?!\d))(?!\d)))"
 _CARD = rf"(?:{_FOURS}(?:{_GOES_ON}[ -]\d{{1,3}})?(?![\p{{L}}\d])|{_OTHER_CARD}|\d(?:{_GOES_ON}[ -]?\d){{12,18}}(?![\p{{L}}\d]))"
 _GROUP = rf"{_GOES_ON}[ .-]?\d{{2,4}}"
 _PHONE = (
@@ -54,8 +60,10 @@ ENTITY = rf"(?<![\p{{L}}\p{{N}}_])(?:{_EMAIL}|{_IPV4}|{_SECRET}|{_HYPHENATED}(?!
 _GIVEN = {
     ("latin", "female"): "Anna Clara Elena Julia Laura Maria Nora Sofia".split(),
     ("latin", "male"): "Adrian Daniel Felix Julian Leon Martin Oscar Victor".split(),
+    ("latin", "any"): "Alex Andrea Dominique Jamie Kim Noa Robin Sascha".split(),
     ("cyrillic", "female"): "Анна Вера Елена Ирина Мария Нина Ольга София".split(),
     ("cyrillic", "male"): "Андрей Борис Виктор Иван Лев Максим Олег Павел".split(),
+    ("cyrillic", "any"): "Валя Женя Паша Саша Слава Шура".split(),
 }
 _FAMILY = {
     "latin": "Arden Barlow Castell Dorn Elster Falk Gerard Hollis Ibarra Keller Linden Moreau Norden Palmer Rivas Winter".split(),
@@ -93,7 +101,8 @@ def _parts(mention: Column) -> Column:
         F.when(kind == "email", F.lower(mention)).when(kind == "number", _digits(mention)).otherwise(mention)
     )
     words = F.split(mention, " ")
-    gender = F.when(mention.rlike(rf"^(?:{_FEMALE_TITLES})\b"), "female").otherwise("male")
+    titled = lambda titles: mention.rlike(rf"^(?:{titles})\b")
+    gender = F.when(titled(_FEMALE_TITLES), "female").when(titled(_OTHER_TITLES), "any").otherwise("male")
     part = lambda k, v: F.struct(k.alias("kind"), v.alias("value"))
     family = part(F.concat(F.lit("family "), _script(mention)), F.initcap(F.element_at(words, -1)))
     given = part(F.concat(F.lit("given "), _script(mention), F.lit(" "), gender), F.initcap(F.get(words, F.lit(1))))
@@ -202,6 +211,14 @@ def _rendered(mention: Column, known: Column) -> Column:
     return F.when(kind == "number", number).when(shouted, F.upper(plain)).otherwise(plain)
 
 
+def _without_bare_names(text: Column, names: Column, pattern: Column) -> Column:
+    """``text`` with all that ``pattern`` finds replaced by the surrogates in ``names``."""
+    swapped = F.transform(
+        F.regexp_extract_all(text, pattern, F.lit(0)), lambda word: F.get(F.filter(names, lambda n: n["value"] == F.initcap(word)), F.lit(0))["surrogate"]
+    )
+    return F.array_join(F.zip_with(F.split(text, pattern, -1), swapped, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+
 def _free_name(table: DataFrame, name: str) -> str:
     """``name`` with underscores until no column of ``table`` has it."""
     taken = {column.lower() for column in table.columns}
@@ -223,13 +240,22 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     )
     surrogates = assign_surrogates(found.select("kind", "value").distinct(), key)
     entry = F.struct(F.concat("kind", F.lit(":"), "value"), "surrogate")
-    own, owner = (_free_name(docs, name) for name in ("known", "owner"))
+    own, owner, names, pattern = (_free_name(docs, name) for name in ("known", "owner", "names", "pattern"))
+    is_name = F.col("kind").rlike("^(family|given) ")
     known = (
         found.join(surrogates, ["kind", "value"])
         .groupBy(F.col("row_key").alias(owner))
-        .agg(F.map_from_entries(F.collect_list(entry)).alias(own))
+        .agg(
+            F.map_from_entries(F.collect_list(entry)).alias(own),
+            F.array_sort(F.collect_list(F.when(is_name, F.struct("value", "surrogate")))).alias(names),
+        )
+    )
+    bare = F.concat(F.lit(r"(?<![\p{L}\p{N}_-])(?:"), F.array_join(F.col(names)["value"], "|"), F.lit(r")(?![\p{L}\p{N}_-])"))
+    known = known.withColumn(pattern, F.when(F.size(names) > 0, bare))
+    parts = F.split(text, ENTITY, -1)
+    between = F.when(F.col(pattern).isNull(), parts).otherwise(
+        F.transform(parts, lambda part: _without_bare_names(part, F.col(names), F.col(pattern)))
     )
-    between = F.split(text, ENTITY, -1)
     swapped = F.transform(mentions, lambda m: _rendered(m, F.col(own)))
     joined = F.array_join(F.zip_with(between, swapped, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return (
