@@ -13,7 +13,7 @@ the same model.
 Defined results: a null page counts as an empty one and has empty text, as do
 pages without an article. Comments, scripts, styles and other invisible
 elements are never text. Unclosed and stray tags are tolerated; a head left open
-ends where the first content begins.
+ends where the first content begins, and a tag cut off at the end of the page is no text.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import html
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -31,7 +32,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.DOTALL)
+# A tag that never ends reaches to the next > or the end of the page, so that no part is searched twice.
+_TAG = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)[^>]*+>?", re.DOTALL
+)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _INVISIBLE = frozenset("head title script style noscript template svg iframe object select button textarea".split())
 _RAW = frozenset("script style textarea title".split())
@@ -44,6 +48,8 @@ _IN_HEAD = frozenset("html head title base link meta script style noscript templ
 # Elements that end an open element of the same name.
 _CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
 
+#: Elements nested deeper than this don't count for the path of a block.
+_DEEPEST = 128
 _PATH_SIZE, _WORD_SIZE, _RATIOS = 192, 24, 4
 INPUTS = _PATH_SIZE + _WORD_SIZE + _RATIOS
 
@@ -62,6 +68,7 @@ def blocks_of(page: str) -> list[Block]:
     found: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     held: list[str] = []
+    opened: Counter[str] = Counter()  # how many elements of each name are open
     state = {"linked": 0, "hidden": 0, "links": 0}
 
     def take(raw: str) -> None:
@@ -72,13 +79,14 @@ def blocks_of(page: str) -> list[Block]:
     def close_block() -> None:
         text = " ".join(html.unescape("".join(held)).split())
         if text:
-            found.append(Block(tuple(n for _, names in stack for n in names), text, state["linked"]))
+            found.append(Block(tuple(n for _, names in stack[:_DEEPEST] for n in names), text, state["linked"]))
         held.clear()
         state["linked"] = 0
 
     def pop(name: str) -> None:
         while stack:
             top, _ = stack.pop()
+            opened[top] -= 1
             state["hidden"] -= top in _INVISIBLE
             state["links"] -= top == "a"
             if top == name:
@@ -96,18 +104,19 @@ def blocks_of(page: str) -> list[Block]:
         if name not in _INLINE:
             close_block()
         if closing:
-            if any(open_name == name for open_name, _ in stack):
+            if opened[name]:
                 pop(name)
             continue
-        if name == "body" and any(n == "head" for n, _ in stack) or stack and stack[-1][0] == "head" and name not in _IN_HEAD:
+        if name == "body" and opened["head"] or stack and stack[-1][0] == "head" and name not in _IN_HEAD:
             pop("head")
-        if name in _VOID or tag[3].endswith("/") and (name == "svg" or any(n == "svg" for n, _ in stack)):
+        if name in _VOID or tag[3].endswith("/") and (name == "svg" or opened["svg"]):
             continue
         if name in _CLOSES_ITSELF and any(n == name for n, _ in stack[-3:]) and not any(n in ("ul", "ol", "table") for n, _ in stack[-2:]):
             pop(name)
         named = next((m[1] or m[2] or m[3] or "" for m in _NAMES.finditer(tag[3])), "") if "=" in tag[3] else ""
         own = () if name in _INLINE else (name, *(f".{w}" for w in re.split(r"[^a-z]+", named.lower()) if w))
         stack.append((name, own))
+        opened[name] += 1
         state["hidden"] += name in _INVISIBLE
         state["links"] += name == "a"
         if name in _RAW:  # everything up to the closing tag is raw text
@@ -270,13 +279,24 @@ def trained_labeller(steps: int = 260, pages: int = 24, rate: float = 0.02, seed
     return model
 
 
-def main_texts(pages: list[str], model: Labeller, group: int = 64) -> list[str]:
+def _groups(lengths: list[int], most_pages: int = 64, most_blocks: int = 50_000) -> Iterator[slice]:
+    """Neighbours to read together, given ascending lengths: up to ``most_blocks`` in all once padded, or one longer page."""
+    start = 0
+    for at, length in enumerate(lengths):
+        if at > start and (at - start == most_pages or (at - start + 1) * length > most_blocks):
+            yield slice(start, at)
+            start = at
+    if lengths:
+        yield slice(start, len(lengths))
+
+
+def main_texts(pages: list[str], model: Labeller) -> list[str]:
     """The article text of each page; pages of like length are read together."""
     cut = [blocks_of(page) for page in pages]
     order = sorted((k for k in range(len(cut)) if cut[k]), key=lambda k: len(cut[k]))
     found = [""] * len(pages)
-    for at in range(0, len(order), group):
-        some = order[at : at + group]
+    for places in _groups([len(cut[k]) for k in order]):
+        some = order[places]
         x, mask = _padded([describe(cut[k]) for k in some])
         chosen = model.scores(x, mask) >= 0.5
         for place, k in enumerate(some):

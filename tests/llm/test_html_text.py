@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 
@@ -62,3 +63,14 @@ def test_odd_pages(table):
     assert [r.text for r in found if r.page_id in (2, 3)] == ["", ""]
     assert [r.text for r in found if r.page_id == 4] == [" ".join(["word"] * 5000)]
     assert html_text.extract_text(pages.filter("false")).count() == 0
+
+
+def test_hard_pages_take_linear_time():
+    size = 1_000_000
+    parts = ["<a ", "<a '", '<a "\'', "<!-", "<! ", "<div>", "</b>", "<div></b>", "<svg/>", "<style>", "&amp;", "<p title='>"]
+    started = time.monotonic()
+    for part in parts:
+        html_text.blocks_of("<p>text" + part * (size // len(part)) + '">')
+    assert time.monotonic() - started < 30
+    few = html_text.main_texts(["<article><p>word</p></article>", "<div>x" * 20_000], html_text.trained_labeller())
+    assert few[0] == "word"
