@@ -5,8 +5,9 @@ differ. Hashes of masked words from the benchmark are joined with those of the
 documents, so a passage is found although some of its words were replaced. Two
 masks hit every stretch of 13 words in which up to two differ. Shorter items have
 masks of their own, which hit them with up to two words replaced from 10 words
-on, one from 5 words on, and none below. Documents are hashed by those only if
-the benchmark has such items.
+on and one from 5 words on. Documents are hashed by those only if
+the benchmark has such items. Items of fewer than 5 words, such as a bare "Yes", are
+common speech: they are found only in documents that consist of nothing else.
 Around each hit, item and document are laid side by side and compared word by
 word: a document counts as contaminated if in some stretch of ``window`` words
 (or the whole item, if shorter) at least ``similarity`` of them agree.
@@ -32,14 +33,13 @@ from regiscope.sources.sinks import materialise
 MASKS = ((0, 1, 3, 5, 6, 7), (0, 1, 2, 3, 6, 8))
 #: The same for items of fewer than 13 words, with the fewest and most words of the items that need them.
 SHORT_MASKS = {
-    (0,): (1, 1),
-    (0, 1): (2, 2),
-    (0, 1, 2): (3, 3),
-    (0, 1, 2, 3): (4, 12),
+    (0, 1, 2, 3): (5, 12),
     (0, 1, 3, 4): (5, 12),
     (0, 1, 2, 4): (5, 5),
     (0, 2, 3, 4): (5, 5),
 }
+#: Items of fewer words must make up a whole document.
+LEAST_WORDS = 5
 #: Up to this many benchmark hashes (about 100 MB) are sent to every task.
 BROADCAST_SEEDS = 2_000_000
 
@@ -62,7 +62,8 @@ def _seeds(words: Column, masks: tuple[tuple[int, ...], ...]) -> Column:
         )
         return F.coalesce(found, F.array().cast("array<struct<seed:bigint,at:int>>"))
 
-    return F.concat(*map(of_mask, masks))
+    whole = F.array(F.struct(F.xxhash64(F.lit(-1), words).alias("seed"), F.lit(0).alias("at")))
+    return F.when(F.size(words) < LEAST_WORDS, whole).otherwise(F.concat(*map(of_mask, masks)))
 
 
 def _masks_for(sizes: set[int]) -> tuple[tuple[int, ...], ...]:

@@ -36,7 +36,7 @@ def test_matches_brute_force_up_to_two_replaced_words(table):
 
 def test_short_items_are_found_with_every_allowed_replacement(table):
     # Made-up words. Four of five words must agree, so up to two of these may differ.
-    items = {size: [f"i{size}w{k}" for k in range(size)] for size in range(1, 14)}
+    items = {size: [f"i{size}w{k}" for k in range(size)] for size in range(5, 14)}
     docs, expected = [], {}
     for size, item in items.items():
         for replaced in range(4):
@@ -57,6 +57,13 @@ def test_odd_rows(table):
     benchmark = [(8, passage, 0), (8, passage, 0), (9, None, 0), (10, "", 0), (11, "w1 w2", 0)]
     docs, benchmark = table(docs, "doc_id long, text string, item int"), table(benchmark, "item_id long, text string, doc int")
     found = decontaminate.contaminated_documents(docs, benchmark)
-    assert sorted((r.doc_id, r.benchmark_item, r.first_word) for r in found.collect()) == [(1, 8, 0), (1, 11, 1), (4, 11, 0), (5, 8, 50_000), (5, 11, 50_001)]
+    assert sorted((r.doc_id, r.benchmark_item, r.first_word) for r in found.collect()) == [(1, 8, 0), (4, 11, 0), (5, 8, 50_000)]
     assert decontaminate.contaminated_documents(docs.filter("false"), benchmark).count() == 0
     assert decontaminate.contaminated_documents(docs, benchmark.filter("false")).count() == 0
+
+
+def test_very_short_items_must_be_the_whole_document(table):
+    docs = [(1, "Yes."), (2, "Yes, that is what they said."), (3, "Yes yes"), (4, "Said they:\nYes"), (5, "in the end"), (6, "In the end, all was well")]
+    benchmark = table([(1, "yes"), (2, "In the end."), (3, "one two three four")], "item_id long, text string")
+    found = decontaminate.contaminated_documents(table(docs, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.benchmark_item, r.equal_words, r.compared_words) for r in found) == [(1, 1, 1, 1), (5, 2, 3, 3)]
