@@ -51,3 +51,15 @@ def test_empty_table_and_empty_texts(spark, corpus):
         assert stage(spark, docs.filter("false"), corpus).count() == 0
         odd = docs.limit(2).selectExpr("doc_id", "cast(null as string) text", "lang", "source", "n_chars", "score")
         assert stage(spark, odd.union(odd), corpus).count() >= 0
+
+
+def test_rows_are_judged_one_by_one(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    passage = spark.read.parquet(f"{corpus}/benchmark.parquet").first().text
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    rows = [(None, f"{texts[1]} {passage}"), (7, f"{texts[2]} {passage}"), (7, texts[6]), (8, texts[6]), (None, texts[6]), (None, texts[9]), (None, texts[9])]
+    made = spark.createDataFrame([(i, t, None, "s", 1, 0.0) for i, t in rows], SCHEMA)
+    left = corpus_pipeline.drop_contaminated(spark, made, corpus)
+    assert sorted((str(r.doc_id), r.text) for r in left.collect()) == sorted((str(i), t) for i, t in rows[2:])
+    left = corpus_pipeline.drop_near_duplicates(spark, left, corpus)
+    assert sorted((str(r.doc_id), r.text) for r in left.collect()) == sorted([("7", texts[6]), ("None", texts[9])])
