@@ -69,5 +69,6 @@ def local_session(app_name: str = "regiscope", cores: str = "*", shuffle_partiti
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.python.filterPushdown.enabled", "true")
         .getOrCreate()
     )

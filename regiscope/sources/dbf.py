@@ -20,23 +20,30 @@ fields (L) become boolean; date fields (D) stay as 'YYYYMMDD' text. Records
 flagged deleted are skipped. All files of one scan must share one field
 list (one layout).
 
-Options: ``paths`` (JSON list), ``encoding`` (default cp1252),
-``records_per_partition`` (default 500000), ``with_path`` (add
-``source_file``), ``allow_truncated`` (read the complete records of a file
-whose header announces more; by default such a file is an error).
+Only what a query asks for is decoded. ``columns`` chooses the fields to
+return. Where ``spark.sql.python.filterPushdown.enabled`` is on, a filter that
+compares a text field with one or several values picks the records by their
+bytes, before anything is decoded, and one on ``fichier`` or ``source_file``
+leaves the other files unopened.
+
+Options: ``paths`` (JSON list), ``columns`` (JSON list, default all),
+``encoding`` (default cp1252), ``records_per_partition`` (default 500000),
+``with_path`` (add ``source_file``), ``push_filters`` (default false),
+``allow_truncated`` (read the complete records of a file whose header
+announces more; by default such a file is an error).
 """
 
 from __future__ import annotations
 
 import json
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 
 DEFAULT_ENCODING = "cp1252"
 DEFAULT_RECORDS_PER_PARTITION = 500_000
@@ -44,6 +51,7 @@ BATCH_RECORDS = 65_536
 # Header reads are small and wait on storage, so planning issues this many at once.
 HEADER_READ_THREADS = 32
 DELETED = 0x2A  # '*'
+PUSHDOWN_CONF = "spark.sql.python.filterPushdown.enabled"
 
 
 @dataclass(frozen=True)
@@ -126,12 +134,22 @@ def spark_type(field: DbfField) -> T.DataType:
     raise ValueError(f"dBase field {field.name!r} has unsupported type {field.kind!r}")
 
 
-def dbf_schema(header: DbfHeader, with_path: bool = False) -> T.StructType:
-    fields = [T.StructField("fichier", T.StringType())]
-    fields += [T.StructField(f.name, spark_type(f)) for f in header.fields]
+def dbf_schema(fields: Sequence[DbfField], with_path: bool = False) -> T.StructType:
+    columns = [T.StructField("fichier", T.StringType())]
+    columns += [T.StructField(f.name, spark_type(f)) for f in fields]
     if with_path:
-        fields.append(T.StructField("source_file", T.StringType()))
-    return T.StructType(fields)
+        columns.append(T.StructField("source_file", T.StringType()))
+    return T.StructType(columns)
+
+
+def chosen_fields(header: DbfHeader, columns: Sequence[str] | None) -> tuple[DbfField, ...]:
+    """The header's fields named in ``columns``, in that order; all fields without ``columns``."""
+    if columns is None:
+        return header.fields
+    by_name = {f.name: f for f in header.fields}
+    if missing := [c for c in columns if c not in by_name]:
+        raise ValueError(f"dBase files have no field {missing}; found {list(by_name)}")
+    return tuple(by_name[c] for c in columns)
 
 
 def file_stem_of(path: str) -> str:
@@ -144,94 +162,134 @@ class RecordRange(InputPartition):
     path: str
     first: int
     count: int
-    header_length: int
-    record_length: int
-    fields: tuple[DbfField, ...]
+    header: DbfHeader
+
+
+def records_present(path: str, header: DbfHeader, size: int, allow_truncated: bool) -> int:
+    """How many records can be read from a file of ``size`` bytes."""
+    present = max(0, (size - header.header_length) // header.record_length)
+    if present < header.records and not allow_truncated:
+        raise ValueError(f"{path}: header announces {header.records} records, file holds {present}")
+    return min(present, header.records)
+
+
+def _raw(block, field: DbfField):
+    """One field of an n x record_length uint8 matrix as n byte strings."""
+    import numpy as np
+
+    return np.ascontiguousarray(block[:, field.offset : field.offset + field.width]).view(f"S{field.width}").reshape(len(block))
 
 
-def _decode_block(block, fields: Sequence[DbfField], encoding: str):
-    """Arrays of the live records of ``block`` (an n x record_length uint8 matrix)."""
+def _decode(raw, field: DbfField, encoding: str):
+    """The values of one field as an Arrow array."""
     import numpy as np
     import pandas as pd
     import pyarrow as pa
 
-    live = block[block[:, 0] != DELETED]
-    n = live.shape[0]
-    arrays = []
-    for f in fields:
-        raw = np.ascontiguousarray(live[:, f.offset : f.offset + f.width]).view(f"S{f.width}").reshape(n)
-        if f.kind in ("N", "F"):
-            text = np.char.strip(raw).astype("U")
-            values = pd.to_numeric(pd.Series(text, dtype=object), errors="coerce").to_numpy(dtype=np.float64)
-            arrays.append(pa.array(values, type=pa.float64(), mask=np.isnan(values)))
-        elif f.kind == "L":
-            first = np.char.upper(np.char.strip(raw))
-            true = np.isin(first, [b"T", b"Y"])
-            false = np.isin(first, [b"F", b"N"])
-            arrays.append(pa.array(true, type=pa.bool_(), mask=~(true | false)))
-        else:
-            text = np.char.rstrip(raw, b" ")
-            blank = np.char.str_len(text) == 0
-            decoded = np.char.decode(text, encoding)
-            arrays.append(pa.array(decoded, type=pa.string(), mask=blank))
-    return n, arrays
+    if field.kind in ("N", "F"):
+        text = np.char.strip(raw).astype("U")
+        values = pd.to_numeric(pd.Series(text, dtype=object), errors="coerce").to_numpy(dtype=np.float64)
+        return pa.array(values, type=pa.float64(), mask=np.isnan(values))
+    if field.kind == "L":
+        first = np.char.upper(np.char.strip(raw))
+        true = np.isin(first, [b"T", b"Y"])
+        return pa.array(true, type=pa.bool_(), mask=~(true | np.isin(first, [b"F", b"N"])))
+    text = np.char.rstrip(raw, b" ")
+    return pa.array(np.char.decode(text, encoding), type=pa.string(), mask=np.char.str_len(text) == 0)
+
 
+def live_blocks(
+    path: str, header: DbfHeader, first: int, count: int, wanted: Mapping[str, frozenset[bytes]] | None = None
+) -> Iterator:
+    """The records of a range that aren't deleted and hold one of the ``wanted`` values in each named field, as uint8 matrices."""
+    import numpy as np
 
+    by_name = {f.name: f for f in header.fields}
+    filesystem, inner = _open(path)
+    with filesystem.open_input_file(inner) as f:
+        for done in range(0, count, BATCH_RECORDS):
+            n = min(BATCH_RECORDS, count - done)
+            buf = f.read_at(n * header.record_length, header.header_length + (first + done) * header.record_length)
+            block = np.frombuffer(buf, dtype=np.uint8).reshape(n, header.record_length)
+            block = block[block[:, 0] != DELETED]
+            for name, values in (wanted or {}).items():
+                block = block[np.isin(np.char.rstrip(_raw(block, by_name[name]), b" "), list(values))]
+            yield block
+
+
+@dataclass
 class DbfReader(DataSourceReader):
-    def __init__(self, options: dict, schema: T.StructType):
-        self.paths = json.loads(options["paths"])
-        self.encoding = options.get("encoding", DEFAULT_ENCODING)
-        self.per_partition = int(options.get("records_per_partition", DEFAULT_RECORDS_PER_PARTITION))
-        self.with_path = options.get("with_path", "false").lower() == "true"
-        self.allow_truncated = options.get("allow_truncated", "false").lower() == "true"
-        self.schema = schema
+    options: Mapping[str, str]
+    schema: T.StructType
+    #: Values that a pushed filter allows, by text field (as bytes) and by file column.
+    wanted: dict[str, frozenset[bytes]] = field(default_factory=dict)
+    wanted_files: dict[str, frozenset[str]] = field(default_factory=dict)
+
+    def _flag(self, name: str) -> bool:
+        return self.options.get(name, "false").lower() == "true"
+
+    def _paths(self) -> list[str]:
+        of = {"fichier": file_stem_of, "source_file": str}
+        return [p for p in json.loads(self.options["paths"]) if all(of[c](p) in values for c, values in self.wanted_files.items())]
 
     def partitions(self) -> list[RecordRange]:
+        per_partition = int(self.options.get("records_per_partition", DEFAULT_RECORDS_PER_PARTITION))
         parts: list[RecordRange] = []
         layout = None
-        for path, (header, size) in zip(self.paths, read_headers(self.paths)):
+        for path, (header, size) in zip(paths := self._paths(), read_headers(paths), strict=True):
             names = tuple((f.name, f.kind) for f in header.fields)
             if layout is None:
                 layout = names
             elif names != layout:
                 raise ValueError(f"{path}: field list {names} differs from the scan's layout {layout}")
-            present = max(0, (size - header.header_length) // header.record_length)
-            records = header.records
-            if present < records:
-                if not self.allow_truncated:
-                    raise ValueError(f"{path}: header announces {records} records, file holds {present}")
-                records = present
-            for first in range(0, records, self.per_partition):
-                count = min(self.per_partition, records - first)
-                parts.append(
-                    RecordRange(path, first, count, header.header_length, header.record_length, header.fields)
-                )
+            records = records_present(path, header, size, self._flag("allow_truncated"))
+            parts += [RecordRange(path, at, min(per_partition, records - at), header) for at in range(0, records, per_partition)]
         return parts
 
     def read(self, partition: RecordRange) -> Iterator:
-        import numpy as np
         import pyarrow as pa
 
         if partition is None:
             # A scan of files without records plans no range; Spark then
             # still runs one task, which has nothing to read.
             return
-        filesystem, inner = _open(partition.path)
-        stem = file_stem_of(partition.path)
-        names = [f.name for f in self.schema.fields]
-        with filesystem.open_input_file(inner) as f:
-            done = 0
-            while done < partition.count:
-                n = min(BATCH_RECORDS, partition.count - done)
-                start = partition.header_length + (partition.first + done) * partition.record_length
-                buf = f.read_at(n * partition.record_length, start)
-                block = np.frombuffer(buf, dtype=np.uint8).reshape(n, partition.record_length)
-                live, arrays = _decode_block(block, partition.fields, self.encoding)
-                cols = [pa.array([stem] * live, type=pa.string()), *arrays]
-                if self.with_path:
-                    cols.append(pa.array([partition.path] * live, type=pa.string()))
-                yield pa.RecordBatch.from_arrays(cols, names=names)
-                done += n
+        encoding, stem = self.options.get("encoding", DEFAULT_ENCODING), file_stem_of(partition.path)
+        names = self.schema.names
+        fields = chosen_fields(partition.header, names[1 : -1 if self._flag("with_path") else None])
+        for block in live_blocks(partition.path, partition.header, partition.first, partition.count, self.wanted):
+            columns = [pa.repeat(stem, len(block)), *(_decode(_raw(block, f), f, encoding) for f in fields)]
+            if self._flag("with_path"):
+                columns.append(pa.repeat(partition.path, len(block)))
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+
+class FilteringDbfReader(DbfReader):
+    """A reader that takes over filters that compare text with fixed values."""
+
+    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
+        text = {f.name for f in self.schema.fields if isinstance(f.dataType, T.StringType)}
+        for given in filters:
+            values = (given.value,) if isinstance(given, EqualTo) else given.value if isinstance(given, In) else None
+            name = given.attribute[0] if values is not None else None
+            if name not in text:
+                yield given
+            elif name in ("fichier", "source_file"):
+                self.wanted_files[name] = frozenset(values) & self.wanted_files.get(name, frozenset(values))
+            else:
+                found = _as_stored(values, self.options.get("encoding", DEFAULT_ENCODING))
+                self.wanted[name] = found & self.wanted.get(name, found)
+
+
+def _as_stored(values: Iterable[str | None], encoding: str) -> frozenset[bytes]:
+    """The bytes of those values that a text field can have: blanks at the end are never part of one, and none is empty."""
+    found = set()
+    for value in values:
+        if value and value == value.rstrip(" \0"):
+            try:
+                found.add(value.encode(encoding))
+            except UnicodeEncodeError:  # no file in this encoding holds it
+                continue
+    return frozenset(found)
 
 
 class DbfDataSource(DataSource):
@@ -246,10 +304,12 @@ class DbfDataSource(DataSource):
         if not paths:
             raise ValueError("dbf: no file given")
         header, _ = read_header(paths[0])
-        return dbf_schema(header, self.options.get("with_path", "false").lower() == "true")
+        columns = json.loads(self.options.get("columns", "null"))
+        return dbf_schema(chosen_fields(header, columns), self.options.get("with_path", "false").lower() == "true")
 
     def reader(self, schema: T.StructType) -> DbfReader:
-        return DbfReader(self.options, schema)
+        pushes = self.options.get("push_filters", "false").lower() == "true"
+        return (FilteringDbfReader if pushes else DbfReader)(dict(self.options), schema)
 
 
 def register_dbf_source(spark: SparkSession) -> None:
@@ -263,11 +323,14 @@ def read_dbf(
     records_per_partition: int = DEFAULT_RECORDS_PER_PARTITION,
     with_path: bool = False,
     allow_truncated: bool = False,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read dBase files of one layout in one distributed scan (see the module docs)."""
     register_dbf_source(spark)
     return (
         spark.read.format("dbf")
+        .option("columns", json.dumps(columns))
+        .option("push_filters", spark.conf.get(PUSHDOWN_CONF, "false"))
         .option("paths", json.dumps(list(paths)))
         .option("encoding", encoding)
         .option("records_per_partition", str(records_per_partition))

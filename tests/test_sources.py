@@ -8,8 +8,9 @@ from dbf_files import write
 from pyspark.sql import functions as F
 
 from regiscope.plans import register
+from regiscope.session import setting
 from regiscope.sources import delimited, sinks
-from regiscope.sources.dbf import read_dbf
+from regiscope.sources.dbf import PUSHDOWN_CONF, read_dbf
 
 FIELDS = [("REGION", "C", 2, 0), ("DEP", "C", 3, 0), ("FREQ", "N", 10, 0), ("LIBAPE", "C", 30, 0), ("OK", "L", 1, 0)]
 # Invented records; one is flagged deleted, one has blanks, one has accents.
@@ -52,6 +53,46 @@ def test_dbf_split_size_never_changes_rows(spark, scratch, per_partition):
     assert len(whole) == 9
 
 
+def _hidden(scratch):
+    """A file with bytes that stand for no character, in a field and in a record that the tests don't ask for."""
+    rows = [("53", "29", 2, "\x81", True), ("84", "29", 4, "\x81", True), ("\x81", "35", 1, "x", False), ("53 ", "2A", None, "y", None)]
+    fields = [("REGION", "C", 3, 0), *FIELDS[1:]]
+    return write(os.path.join(scratch, "estab_rep_2016.dbf"), fields, rows, deleted={1}, encoding="latin1")
+
+
+def test_dbf_decodes_only_the_columns_and_records_asked_for(spark, scratch):
+    path = _hidden(scratch)
+    with pytest.raises(Exception, match="decode"):
+        read_dbf(spark, [path], columns=["LIBAPE"]).collect()
+    some = read_dbf(spark, [path], columns=["FREQ", "DEP", "REGION"])
+    assert some.columns == ["fichier", "FREQ", "DEP", "REGION"]
+    with pytest.raises(Exception, match="decode"):
+        some.collect()
+    assert [tuple(r)[1:] for r in some.where("REGION = '53'").orderBy("DEP").collect()] == [(2.0, "29", "53"), (None, "2A", "53")]
+    with pytest.raises(Exception, match="no field"):
+        read_dbf(spark, [path], columns=["APE"]).collect()
+
+
+@pytest.mark.parametrize("condition", [
+    "REGION = '53'", "REGION = '53 '", "REGION = ''", "REGION in ('53', '1', 'Ω')", "REGION = '53' AND DEP = '29'", "REGION is null",
+    "DEP = '2A' OR REGION = '53'", "NOT REGION = '53'", "FREQ = 2 AND OK", "LIBAPE = 'Fabrication de bière'", "REGION = '53' AND REGION = '1'",
+    "fichier = 'estab_rep_2014'", "fichier IN ('estab_rep_2013', 'estab_rep_2015') AND REGION = '1'", "fichier = '2013'",
+])
+def test_dbf_pushed_filters_change_no_result(spark, scratch, condition):
+    paths = _files(scratch, 3)
+    filtered = read_dbf(spark, paths, records_per_partition=2).where(condition)
+    with setting(spark, PUSHDOWN_CONF, "false"):
+        expected = canonical_rows(read_dbf(spark, paths).where(condition).collect())
+    assert canonical_rows(filtered.collect()) == expected
+
+
+def test_dbf_filter_on_the_file_name_opens_no_other_file(spark, scratch):
+    paths = _files(scratch, 2)
+    with open(paths[1], "wb") as f:
+        f.write(b"not a table")
+    assert read_dbf(spark, paths).where("fichier = 'estab_rep_2013'").count() == 3
+
+
 def test_dbf_accented_text_round_trips(spark, scratch):
     path = write(os.path.join(scratch, "estab_rep_2017.dbf"), FIELDS, ROWS)
     got = [r.LIBAPE for r in read_dbf(spark, [path]).collect()]
@@ -94,6 +135,12 @@ def test_crosswalk_csv_crlf_quotes_and_accents(spark, scratch):
     assert rows == [("1", "01", "Guadeloupe"), ("82", "84", None), ("82", "84", None)]
 
 
+def test_csv_values_with_line_breaks_come_back(spark, scratch):
+    rows = [("1", 'a\nb "c"; d'), ("2", " e\r\n"), ("3", None)]
+    sinks.write_csv(spark.createDataFrame(rows, "code string, nom string"), scratch + "/names")
+    assert canonical_rows(delimited.read_delimited(spark, scratch + "/names").collect()) == canonical_rows(rows)
+
+
 def test_population_csv_skips_preamble(spark, scratch):
     path = os.path.join(scratch, "pop.csv")
     with open(path, "w", encoding="utf-8", newline="") as f:
