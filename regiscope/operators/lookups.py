@@ -83,6 +83,13 @@ def prepare_crosswalk(crosswalk: DataFrame) -> DataFrame:
     return checked_lookup("region_crosswalk", crosswalk_with_names(crosswalk), "ancien_code").frame
 
 
+def tolerant_crosswalk(crosswalk: DataFrame) -> CheckedLookup:
+    """Old-to-new region codes in which an old code may have several new ones: ``new_code`` is then null and ``undecided`` true."""
+    codes = crosswalk_codes(crosswalk).distinct().groupBy("ancien_code")
+    several = F.count(F.lit(1)) > 1
+    return CheckedLookup("crosswalk_codes", codes.agg(F.when(~several, F.first("new_code")).alias("new_code"), several.alias("undecided")), "ancien_code")
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: CheckedLookup,

@@ -65,6 +65,13 @@ def recode_regions(df: DataFrame, crosswalk: CheckedLookup, with_crosswalk_name:
     return joined.withColumn("REGION_OK", F.coalesce(F.col("__new_code"), F.col("REGION"))).drop("__new_code")
 
 
+def recode_unambiguous_regions(df: DataFrame, crosswalk: CheckedLookup) -> DataFrame:
+    """``recode_regions`` with a tolerant crosswalk: REGION_OK is null where an old code has several new ones."""
+    joined = join_lookup(df, crosswalk, "REGION", {"new_code": "REGION_OK", "undecided": "__undecided"}, null_safe=True)
+    kept = F.when(F.col("__undecided"), F.lit(None)).otherwise(F.coalesce("REGION_OK", "REGION"))
+    return joined.withColumn("REGION_OK", kept).drop("__undecided")
+
+
 def attach_region_names(df: DataFrame, region_names: CheckedLookup) -> DataFrame:
     """Set NOM_REGION to the official name of REGION_OK, null for an unknown code."""
     base = df.drop("NOM_REGION") if "NOM_REGION" in df.columns else df
