@@ -3,7 +3,7 @@
 import pytest
 from compare import oracle_rows, spark_rows
 
-from regiscope.plans import quality, register, reports, sectors, territory
+from regiscope.plans import quality, register, reports, sectors, statistics, territory
 
 CASES = [
     (register.build_clean_register, register.CLEAN_REGISTER_SQL),
@@ -60,6 +60,9 @@ CASES = [
     (territory.specialisation_by_department, territory.SPECIALISATION_BY_DEPARTMENT_SQL),
     (territory.similar_departments, territory.SIMILAR_DEPARTMENTS_SQL),
     (territory.repair_missing_territory, territory.REPAIRED_TERRITORY_SQL),
+    (statistics.unusual_yearly_changes, statistics.UNUSUAL_YEARLY_CHANGES_SQL),
+    (statistics.smoothed_density, statistics.SMOOTHED_DENSITY_SQL),
+    (statistics.concentration_by_activity, statistics.CONCENTRATION_BY_ACTIVITY_SQL),
     (quality.audit_missing_keys, quality.AUDIT_MISSING_KEYS_SQL),
     (quality.reconcile_row_counts, quality.RECONCILE_ROW_COUNTS_SQL),
     (quality.check_lookup_keys, quality.CHECK_LOOKUP_KEYS_SQL),
