@@ -29,6 +29,21 @@ def weighted_count(df: DataFrame, keys: Sequence[str], out: str = "NOMBRE", weig
     return df.groupBy(*keys).agg(strict_sum(weight).cast("long").alias(out))
 
 
+def whole_shares(df: DataFrame, group: Sequence[str], order: Sequence[str], count: str, out: str, digits: int = 1) -> DataFrame:
+    """Add each row's percentage of its group, rounded so that every group adds up to exactly 100.
+
+    Shares are rounded down, and the missing last digits go to the rows with the
+    largest remainders, ties in ``order``. ``count`` is a whole number above 0.
+    """
+    units, of_group = 100 * 10**digits, Window.partitionBy(*group)
+    scaled = df.withColumns({"__total": F.sum(count).over(of_group).cast("decimal(38,0)"), "__scaled": F.col(count).cast("decimal(19,0)") * units})
+    parts = scaled.withColumns({"__units": F.expr("__scaled div __total"), "__rest": F.expr("__scaled % __total")})
+    by_rest = of_group.orderBy(F.desc("__rest"), *order)
+    missing = units - F.sum("__units").over(of_group)
+    share = (F.col("__units") + (F.row_number().over(by_rest) <= missing).cast("int")) / 10**digits
+    return parts.withColumn(out, share).select(*df.columns, out)
+
+
 def row_count(df: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
     """Number of records per group, ignoring the weight."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias(out))

@@ -258,6 +258,21 @@ def resume_from_snapshot(spark: SparkSession, folder: str, snapshot_path: str |
     return read_register_snapshot(spark, path)
 
 
+def snapshot_by_activity(
+    spark: SparkSession, folder: str, activity: str = BREWERIES, snapshot_path: str | None = None
+) -> DataFrame:
+    """The register rows of one activity, read from a snapshot in which activities lie together.
+
+    The snapshot is written once, if ``snapshot_path`` holds none yet. It suits
+    studies of single activities over all years: Parquet's statistics name the
+    few files and row groups that hold an activity.
+    """
+    path = sinks.attempt_path(spark, snapshot_path or work_dir(spark, "by-activity"))
+    if not sinks.is_complete(spark, path):
+        sinks.write_sorted(register(spark, folder), path, ["APE", "ANNEE", "COM"])
+    return register_ops.extract_activity(spark.read.schema(REGISTER_SCHEMA).parquet(path), activity)
+
+
 def extract_sector(
     spark: SparkSession, folder: str, activity: str = BREWERIES, out_dir: str | None = None
 ) -> DataFrame:

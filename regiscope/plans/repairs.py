@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import dataclasses
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -93,17 +92,16 @@ def find_copies(layouts: tuple[DataFrame, ...]) -> DataFrame:
     return files.select("source_file", "n_records", F.nullif(first, "source_file").alias("copy_of"))
 
 
-def repeated_register_files(sources: RegisterSources, out_dir: str | None = None) -> DataFrame:
-    """Find files that were delivered again under another name and build the register without them.
+def repeated_register_files(layouts: tuple[DataFrame, ...], out_dir: str | None = None) -> DataFrame:
+    """Find files that were delivered again under another name and stack the records of all others.
 
-    Writes ``files/`` (also returned) and ``register/`` below ``out_dir``.
+    Writes ``files/`` (also returned) and ``register/``, with normalised codes, below ``out_dir``.
     """
-    spark = sources.crosswalk.sparkSession
+    spark = layouts[0].sparkSession
     out = out_dir or work_dir(spark, "copies")
-    find_copies(sources.layouts).write.parquet(f"{out}/files")
+    find_copies(layouts).write.parquet(f"{out}/files")
     files = spark.read.parquet(f"{out}/files")
     copies = files.where("copy_of IS NOT NULL").select("source_file")
-    once = dataclasses.replace(sources, layouts=tuple(df.join(copies, "source_file", "left_anti") for df in sources.layouts))
-    lookups = checked_lookups(sources, ["crosswalk_codes", "region_names"])
-    clean_register(once, lookups, keep_source_file=True).write.parquet(f"{out}/register")
+    once = layout_ops.harmonise_layouts([df.join(copies, "source_file", "left_anti") for df in layouts], keep_source_file=True)
+    register_ops.normalise_codes(once).write.parquet(f"{out}/register")
     return files

@@ -111,6 +111,12 @@ def concentration_by_activity(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("APE", "ANNEE", "gini", "towns_for_half")
 
 
+def shares_that_add_up(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    """Percentage of each activity's establishments in every workforce band, to one decimal and 100.0 in all."""
+    cells = _positive_counts(spark, folder, "TAILLE", year).drop("ANNEE")
+    return M.whole_shares(cells, ["APE"], ["TAILLE"], "NOMBRE", "PART")
+
+
 # SQL statements of the same results, for checking against an independent engine.
 
 _ROWS = f"""WITH {HARMONISED_CTE},
@@ -150,3 +156,11 @@ o AS (SELECT c.*, row_number() OVER (PARTITION BY APE, ANNEE ORDER BY n) AS i, s
 SELECT APE, ANNEE, round(sum(n * (2 * (towns - active + i) - towns - 1))::DOUBLE / any_value(towns) / any_value(total), 6) AS gini,
        count(*) FILTER (WHERE 2 * (held - n) < total) AS towns_for_half
 FROM o JOIN t USING (ANNEE) JOIN s USING (APE, ANNEE) GROUP BY ALL"""
+
+SHARES_THAT_ADD_UP_SQL = f"""{_ROWS},
+c AS (SELECT APE, TAILLE, sum(FREQ)::BIGINT AS n FROM r WHERE TAILLE IS NOT NULL AND ANNEE = '2017' GROUP BY ALL),
+s AS (SELECT *, sum(n) OVER (PARTITION BY APE) AS total FROM c),
+u AS (SELECT *, 1000 * n // total AS units, 1000 * n % total AS rest FROM s)
+SELECT APE, TAILLE, n AS NOMBRE,
+       (units + (row_number() OVER (PARTITION BY APE ORDER BY rest DESC, TAILLE) <= 1000 - sum(units) OVER (PARTITION BY APE))::INT) / 10 AS PART
+FROM u"""

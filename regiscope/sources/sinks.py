@@ -125,6 +125,14 @@ def write_snapshot(df: DataFrame, path: str, partition: Sequence[str] = ("ANNEE"
     df.write.partitionBy(*partition).parquet(path)
 
 
+def write_sorted(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Write Parquet files that each hold a range of ``keys``, so that a filter on the first one skips most of them.
+
+    Where many rows share the first key, the next ones divide them among tasks.
+    """
+    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.parquet(path)
+
+
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a snapshot back with an explicit schema: partition values are not type-inferred."""
     return spark.read.schema(schema).parquet(path)

@@ -63,6 +63,8 @@ CASES = [
     (statistics.unusual_yearly_changes, statistics.UNUSUAL_YEARLY_CHANGES_SQL),
     (statistics.smoothed_density, statistics.SMOOTHED_DENSITY_SQL),
     (statistics.concentration_by_activity, statistics.CONCENTRATION_BY_ACTIVITY_SQL),
+    (statistics.shares_that_add_up, statistics.SHARES_THAT_ADD_UP_SQL),
+    (register.snapshot_by_activity, register.SECTOR_ROWS_SQL),
     (quality.audit_missing_keys, quality.AUDIT_MISSING_KEYS_SQL),
     (quality.reconcile_row_counts, quality.RECONCILE_ROW_COUNTS_SQL),
     (quality.check_lookup_keys, quality.CHECK_LOOKUP_KEYS_SQL),

@@ -1,5 +1,8 @@
 """Register cleaning on hand-written rows: layouts, padding, recoding, labels, lookups."""
 
+import glob
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
 
@@ -8,6 +11,7 @@ from regiscope.operators import lookups as lookup_ops
 from regiscope.operators import register as register_ops
 from regiscope.plans import register as plan
 from regiscope.plans import reports
+from regiscope.session import setting
 from regiscope.sources.tables import (
     CROSSWALK_SCHEMA,
     DEP_POPULATION_SCHEMA,
@@ -195,3 +199,15 @@ def test_integer_codes_become_text(spark):
     )
     row = layout_ops.harmonise_layout(df).collect()[0]
     assert (row.REGION, row.DEP, row.FREQ) == ("1", "1", 3)
+
+
+def test_snapshot_by_activity_reads_few_rows(spark, small_dir, scratch):
+    path = scratch + "/by-activity"
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):  # several files in spite of little data
+        rows = plan.snapshot_by_activity(spark, small_dir, snapshot_path=path).count()
+    files = [pq.ParquetFile(f) for f in glob.glob(path + "/*.parquet")]
+    groups = [f.metadata.row_group(i) for f in files for i in range(f.num_row_groups)]
+    column = files[0].schema_arrow.get_field_index("APE")
+    holds = lambda s: s.min <= plan.BREWERIES <= s.max
+    read = sum(g.num_rows for g in groups if g.column(column).statistics.has_min_max and holds(g.column(column).statistics))
+    assert 0 < rows <= read < 0.3 * sum(g.num_rows for g in groups)

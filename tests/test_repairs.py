@@ -63,7 +63,7 @@ def test_copies_are_found_in_any_order_and_nothing_else(spark, sources, scratch)
         *named("h", [("x", "11 ", None, *one[3:])]), *named("i", [("x", "11", None, *one[3:])]),
     ]
     c = [(name, *[None] * 8, False) for name in ("j", "k")]
-    found = repairs.repeated_register_files(sources(a, c, [("11", "11")]), scratch)
+    found = repairs.repeated_register_files(sources(a, c).layouts, scratch)
     assert canonical_rows(found.collect()) == canonical_rows(
         [("a", 3, None), ("b", 3, "a"), ("c", 3, None), ("d", 2, None), ("e", 3, None), ("f", 1, None), ("g", 1, None), ("h", 1, None), ("i", 1, "g"), ("j", 1, None), ("k", 1, "j")]
     )

@@ -51,3 +51,14 @@ def test_concentration_of_known_distributions(spark, scratch):
     found = {(r.APE, r.ANNEE): (r.gini, r.towns_for_half) for r in statistics.concentration_by_activity(spark, write_tables(spark, scratch, rows)).collect()}
     # Of 0, 1, 2, 2 and 5, all ordered pairs differ by 44 in all: 44 / (2 * 5 * 10).
     assert found == {("EVEN", "2017"): (0.0, 3), ("ONE", "2017"): (0.8, 1), ("SOME", "2017"): (0.44, 1), ("ONE", "2016"): (0.0, 1)}
+
+
+def test_shares_add_up_to_a_hundred(spark, scratch):
+    rows = [("2017", "84", "01", "01001", activity, band, "A", n) for activity, bands in {
+        "THIRDS": {"00": 1, "01": 1, "02": 1}, "SEVENTHS": {"00": 3, "01": 3, "02": 1}, "WHOLE": {"00": 5}, "SMALL": {"00": 99_999, "01": 1},
+    }.items() for band, n in bands.items()]
+    found = statistics.shares_that_add_up(spark, write_tables(spark, scratch, rows)).orderBy("APE", "TAILLE").collect()
+    shares = {}
+    for r in found:
+        shares.setdefault(r.APE, []).append(float(r.PART))
+    assert shares == {"SEVENTHS": [42.9, 42.8, 14.3], "SMALL": [100.0, 0.0], "THIRDS": [33.4, 33.3, 33.3], "WHOLE": [100.0]}
