@@ -16,7 +16,9 @@ however many they are.
 Defined results: null texts and roles are empty. Rows without a conversation id
 belong to one conversation without an id. Rows with the same place are ordered
 by role, then text, and all count. Further columns are left out. An unknown
-layout raises an error that names its field paths.
+layout raises an error that names its field paths. A table may hold records of
+several layouts: each row then follows the one that most of its filled fields belong
+to, and a row without any has no turns.
 """
 
 from __future__ import annotations
@@ -62,7 +64,6 @@ class Layout:
     messages: tuple[str, str, str] | None = None
     row: tuple[str, str, str] | None = None
 
-
     @property
     def paths(self) -> list[str]:
         """The field paths that records of this layout have."""
@@ -71,6 +72,27 @@ class Layout:
             return [f"{field}[].{name}" for name in inner]
         return list(self.row or (path for _, path in self.turns))
 
+    @property
+    def filled(self) -> Column:
+        """How many of a record's fields for this layout aren't null."""
+        fields = [self.messages[0]] * 2 if self.messages else self.paths
+        return sum((F.col(f).isNotNull().cast("int") for f in fields), F.lit(0))
+
+    @property
+    def turn_list(self) -> Column:
+        """A record's turns as an array of (place, role, text); texts that are null where a field is one turn don't count."""
+        if self.row:
+            place, role, text = self.row
+            return F.array(F.struct(F.col(place).cast("long").alias("place"), F.col(role).alias("role"), F.col(text).alias("text")))
+        if self.messages:
+            field, role, text = self.messages
+            turns = F.col(field)
+        else:
+            role, text = "role", "text"
+            fields = (F.struct(F.lit(name).alias("role"), F.col(path).alias("text")) for name, path in self.turns)
+            turns = F.filter(F.array(*fields), lambda t: t["text"].isNotNull())
+        return F.transform(turns, lambda t, i: F.struct(i.cast("long").alias("place"), t[role].alias("role"), t[text].alias("text")))
+
 
 #: Known layouts by fingerprint of their field paths, the conversation id left out.
 LAYOUTS = {
@@ -90,33 +112,28 @@ LAYOUTS = {
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
-def layout_of(paths: list[str], layouts: Mapping[str, Layout] = LAYOUTS) -> Layout:
-    """The layout with the fingerprint of ``paths``, or else the largest one whose fields are all there."""
+def layouts_of(paths: list[str], layouts: Mapping[str, Layout] = LAYOUTS) -> list[Layout]:
+    """The layout with the fingerprint of ``paths``, or else all whose fields are there, those with most fields first."""
     if exact := layouts.get(fingerprint(paths)):
-        return exact
+        return [exact]
     fitting = [layout for layout in layouts.values() if set(layout.paths) <= set(paths)]
     if not fitting:
         raise ValueError(f"no layout for records with the fields {', '.join(paths)}")
-    return max(fitting, key=lambda layout: len(layout.paths))
+    return sorted(fitting, key=lambda layout: -len(layout.paths))
 
 
 def canonical_turns(records: DataFrame, id_col: str = "conv_id", layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
-    """Rows (conversation, place, role, text) of records in any known layout."""
-    layout = layout_of(field_paths(records.drop(id_col).schema), layouts)
+    """Rows (conversation, place, role, text) of records in any known layouts."""
+    found = layouts_of(field_paths(records.drop(id_col).schema), layouts)
     key = F.col(id_col).alias("conversation")
-    if layout.row:
-        place, role, text = layout.row
+    if len(found) == 1 and found[0].row:
+        place, role, text = found[0].row
         rows = records.select(key, F.col(place).cast("long").alias("place"), F.col(role).alias("role"), F.col(text).alias("text"))
     else:
-        if layout.messages:
-            field, role, text = layout.messages
-            turns = F.transform(F.col(field), lambda m: F.struct(m[role].alias("role"), m[text].alias("text")))
-        else:
-            pairs = (F.struct(F.lit(role).alias("role"), F.col(path).alias("text")) for role, path in layout.turns)
-            turns = F.filter(F.array(*pairs), lambda t: t["text"].isNotNull())
-        rows = records.select(key, F.posexplode(turns).alias("place", "turn")).select(
-            "conversation", F.col("place").cast("long").alias("place"), "turn.role", "turn.text"
-        )
+        most, turns = F.greatest(*(layout.filled for layout in found), F.lit(1)), F.lit(None)
+        for layout in reversed(found):
+            turns = F.when(layout.filled == most, layout.turn_list).otherwise(turns)
+        rows = records.select(key, F.inline(turns))
     names = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
     role = F.coalesce("role", F.lit(""))
     return rows.select("conversation", "place", F.coalesce(names[role], role).alias("role"), F.coalesce("text", F.lit("")).alias("text"))

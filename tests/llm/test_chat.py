@@ -29,6 +29,26 @@ def test_layouts_give_the_same_turns(table, row, schema):
     assert turns_of(table([row], schema)) == [(1, 0, "user", "q"), (1, 1, "assistant", "a")]
 
 
+def test_a_table_may_hold_several_layouts(table):
+    schema = "conv_id long, prompt string, completion string, messages array<struct<role:string,content:string>>, turn int, role string, text string"
+    turn = (None, None, None)
+    rows = [
+        (1, "q", "a", None, *turn),
+        (2, None, None, [("user", "q"), ("assistant", None), ("user", "more")], *turn),
+        (3, None, None, None, 7, "system", "s"),
+        (3, None, None, None, 8, "user", "u"),
+        (4, "only a prompt", None, None, *turn),
+        (5, None, None, None, *turn),
+        (6, None, None, [], *turn),
+    ]
+    assert turns_of(table(rows, schema)) == [
+        (1, 0, "user", "q"), (1, 1, "assistant", "a"),
+        (2, 0, "user", "q"), (2, 1, "assistant", ""), (2, 2, "user", "more"),
+        (3, 7, "system", "s"), (3, 8, "user", "u"),
+        (4, 0, "user", "only a prompt"),
+    ]
+
+
 def test_unknown_layout_names_its_fields(table):
     with pytest.raises(ValueError, match="question"):
         chat.canonical_turns(table([(1, "x")], "conv_id long, question string"))
