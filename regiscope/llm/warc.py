@@ -11,7 +11,9 @@ are framed by their Content-Length, and each digest is checked.
 
 Defined results: a null page counts as an empty one; pages without an id are
 archived, but never as the response that others revisit, unless no page with
-that payload has an id. A damaged or cut-off record raises ``WarcError``.
+that payload has an id. A damaged or cut-off record raises ``WarcError``. Archives of
+other tools may hold records of any type: what isn't an HTTP message is payload as a
+whole, chunked messages are put together, and only SHA-1 digests are checked.
 """
 
 from __future__ import annotations
@@ -119,8 +121,29 @@ class _Member:
 
 
 def _fields(header: bytes) -> dict[str, str]:
-    pairs = (line.partition(": ") for line in header.decode("utf-8", "replace").split("\r\n")[1:])
-    return {name.lower(): value for name, _, value in pairs}
+    pairs = (line.partition(":") for line in header.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+
+
+def _without_chunks(body: bytes) -> bytes:
+    """The content of a chunked HTTP message; a body that isn't framed so is returned as it is."""
+    at, parts = 0, []
+    while (end := body.find(b"\r\n", at)) >= 0:
+        try:
+            size = int(body[at:end].split(b";")[0], 16)
+        except ValueError:
+            break
+        if size == 0:
+            return b"".join(parts)
+        parts.append(body[end + 2 : end + 2 + size])
+        at = end + 2 + size + 2
+    return body
+
+
+def _matches(digest: str | None, *contents: bytes) -> bool:
+    """Whether one of ``contents`` has the digest; one that is missing or of another kind than base32 SHA-1 always matches."""
+    kind, _, value = (digest or "").partition(":")
+    return kind.lower() != "sha1" or len(value) != 32 or value.upper() in map(payload_digest, contents)
 
 
 def read_records(archive: bytes) -> Iterator[dict]:
@@ -142,18 +165,22 @@ def read_records(archive: bytes) -> Iterator[dict]:
             at = member.close()
         except (zlib.error, KeyError) as error:
             raise WarcError(f"unreadable record at byte {at}: {error}") from error
-        digest = fields["warc-payload-digest"].removeprefix("sha1:")
-        http, _, payload = block.partition(b"\r\n\r\n")
-        revisit = fields["warc-type"] == "revisit"
-        if fields["warc-block-digest"] != f"sha1:{payload_digest(block)}" or not revisit and digest != payload_digest(payload):
-            raise WarcError(f"a digest doesn't match in {fields['warc-record-id']}")
+        kind, http, body = fields.get("warc-type"), {}, block
+        if fields.get("content-type", "").startswith("application/http"):
+            head, _, body = block.partition(b"\r\n\r\n")
+            http = _fields(head)
+        payload = _without_chunks(body) if http.get("transfer-encoding", "").lower() == "chunked" else body
+        revisit, digest = kind == "revisit", fields.get("warc-payload-digest")
+        if not _matches(fields.get("warc-block-digest"), block) or not revisit and not _matches(digest, payload, body):
+            raise WarcError(f"a digest doesn't match in {fields.get('warc-record-id')}")
+        length = http.get("content-length", "")
         yield {
-            "record_id": fields["warc-record-id"],
-            "url": fields["warc-target-uri"],
-            "record_type": fields["warc-type"],
+            "record_id": fields.get("warc-record-id"),
+            "url": fields.get("warc-target-uri"),
+            "record_type": kind,
             "refers_to": fields.get("warc-refers-to"),
-            "payload_digest": digest,
-            "payload_bytes": int(_fields(http)["content-length"]),
+            "payload_digest": digest.partition(":")[2] if digest else None if revisit else payload_digest(payload),
+            "payload_bytes": len(payload) if not revisit else int(length) if length.isdecimal() else None,
             "payload": None if revisit else payload,
         }
 

@@ -1,3 +1,4 @@
+import gzip
 import random
 
 import pytest
@@ -48,3 +49,27 @@ def test_damaged_archives_are_refused():
     for archive in (record[:-20], b"junk" + record, changed[:40] + b"\1\2\3" + changed[43:]):
         with pytest.raises(warc.WarcError):
             list(warc.read_records(archive))
+
+
+def test_archives_of_other_tools(spark, scratch):
+    # A made-up archive as crawlers write them: some header fields are missing or have no blank behind the colon.
+    def record(block, *lines):
+        return gzip.compress("\r\n".join(["WARC/1.0", *lines, f"Content-Length:{len(block)}"]).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    http, chunked = "Content-Type: application/http; msgtype=response", b"4\r\nWiki\r\n6;x=1\r\npedia \r\n0\r\n\r\n"
+    archive = [
+        record(b"software: some crawler\r\n", "WARC-Type: warcinfo", "WARC-Record-ID: <urn:uuid:1>", "Content-Type: application/warc-fields"),
+        record(b"GET / HTTP/1.1\r\nHost: a.org\r\n\r\n", "WARC-Type: request", "WARC-Record-ID: <urn:uuid:2>", "Content-Type: application/http; msgtype=request"),
+        record(b"HTTP/1.1 200 OK\r\n\r\n<p>no length", "WARC-Type:response", "WARC-Record-ID: <urn:uuid:3>", http, "WARC-Payload-Digest: md5:abc"),
+        record(b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked, "WARC-Type: response", http, f"WARC-Payload-Digest: sha1:{warc.payload_digest(chunked)}"),
+        record(b"HTTP/1.1 200 OK\r\n\r\n", "WARC-Type: revisit", http, "WARC-Refers-To: <urn:uuid:3>"),
+    ]
+    with open(f"{scratch}/crawl.warc.gz", "wb") as f:
+        f.write(b"".join(archive))
+    found = warc.read_archives(spark, f"{scratch}/crawl.warc.gz").collect()
+    assert [(r.record_type, r.payload and bytes(r.payload), r.payload_bytes) for r in found] == [
+        ("warcinfo", b"software: some crawler\r\n", 24), ("request", b"", 0), ("response", b"<p>no length", 12), ("response", b"Wikipedia ", 10), ("revisit", None, None),
+    ]
+    wrong = record(b"HTTP/1.1 200 OK\r\n\r\nx", "WARC-Type: response", http, f"WARC-Payload-Digest: sha1:{warc.payload_digest(b'y')}")
+    with pytest.raises(warc.WarcError):
+        list(warc.read_records(wrong))
