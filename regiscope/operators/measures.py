@@ -126,16 +126,19 @@ def per_capita(
 
 
 def cross_tab(
-    df: DataFrame, row_keys: Sequence[str], column_key: str, columns: Sequence[str], weight: str = WEIGHT
+    df: DataFrame, row_keys: Sequence[str], column_key: str, columns: Sequence[str], weight: str = WEIGHT, complete: bool = False
 ) -> DataFrame:
     """One row per ``row_keys`` value, one column per listed ``column_key`` value.
 
     Cells are strict weighted counts; a cell with no record is null, not 0.
     The counts are aggregated per cell first, so the pivot itself only sees
     one row per cell, and the column list is given so no extra job is run
-    to discover it.
+    to discover it. With ``complete``, a record of an unlisted column is an error.
     """
     cells = weighted_count(df, [*row_keys, column_key], out="__cell", weight=weight)
+    if complete:
+        unlisted = F.raise_error(F.concat(F.lit(f"no column for {column_key} "), F.col(column_key)))
+        cells = cells.where(F.when(F.coalesce(F.col(column_key).isin(*columns), F.lit(True)), True).otherwise(unlisted.cast("boolean")))
     return cells.groupBy(*row_keys).pivot(column_key, list(columns)).agg(F.first("__cell"))
 
 

@@ -3,7 +3,7 @@
 Each delivery is cleaned and added to the saved register together with the list
 of its files. A file's rows are those of the last delivery that held it, so a
 file that comes again replaces its old rows as a whole, also if none of its
-records is left. Rows of other files aren't touched or rewritten.
+records is left and the delivery lists it. Rows of other files aren't touched or rewritten.
 
 A delivery counts once Spark has marked its data as wholly written. Until then
 the register stays as it was, and after a stop the delivery is simply saved
@@ -28,13 +28,18 @@ _FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), _NUM
 _ROWS_SCHEMA = T.StructType([*REGISTER_WITH_SOURCE_SCHEMA.fields, _NUMBER])
 
 
-def save_delivery(spark: SparkSession, delivery: RegisterSources, register_path: str) -> None:
-    """Clean the layouts of ``delivery`` and put their files in place of earlier versions. One writer at a time."""
+def save_delivery(spark: SparkSession, delivery: RegisterSources, register_path: str, files: DataFrame | None = None) -> None:
+    """Clean the layouts of ``delivery`` and put their files in place of earlier versions. One writer at a time.
+
+    ``files`` (source_file) lists the files delivered. Without it, they are taken
+    from the records, and a file that now has none keeps its earlier version.
+    """
     root, name = register_path.rstrip("/"), uuid.uuid4().hex
     last = sinks.read_batches(spark, root, "files", _FILES_SCHEMA).agg(F.max("delivery")).first()[0] or 0
     numbered = lambda df: df.withColumn("delivery", F.lit(last + 1).cast("long"))
-    files = reduce(DataFrame.union, (df.select("source_file") for df in delivery.layouts)).distinct()
-    numbered(files).write.parquet(f"{root}/files/{name}")
+    with_records = [df.select("source_file") for df in delivery.layouts]
+    delivered = reduce(DataFrame.union, with_records if files is None else [*with_records, files.select("source_file")]).distinct()
+    numbered(delivered).write.parquet(f"{root}/files/{name}")
     rows = clean_register(delivery, checked_lookups(delivery, ["crosswalk_codes", "region_names"]), keep_source_file=True)
     numbered(rows).write.parquet(f"{root}/data/{name}")
 

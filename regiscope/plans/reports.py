@@ -112,10 +112,11 @@ def trend_by_region_wide(
 ) -> DataFrame:
     """Region-by-year cross-tab of counts, one column per year, exported as ';' CSV.
 
-    A region without records in a year has a null cell, not 0.
+    A region without records in a year has a null cell, not 0. The usual years
+    must be all there are; years named by the caller may be a choice.
     """
     inp = _inputs(spark, folder, activity, inputs)
-    wide = M.cross_tab(inp.rows, ["REGION_OK"], "ANNEE", years)
+    wide = M.cross_tab(inp.rows, ["REGION_OK"], "ANNEE", years, complete=years is YEARS)
     out = out_dir or work_dir(spark, "trend_by_region_wide")
     return sinks.export_report(wide, f"{out}/trend_by_region_wide", ";", ["REGION_OK"])
 

@@ -52,9 +52,9 @@ def sector_trend_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sector_trend_wide(spark: SparkSession, folder: str, years: Sequence[str] = YEARS) -> DataFrame:
-    """Activity-by-year cross-tab of counts; an empty cell is null."""
+    """Activity-by-year cross-tab of counts; an empty cell is null, and a year beyond the usual ones an error."""
     reg, _ = _register(spark, folder)
-    return M.cross_tab(reg, ["APE"], "ANNEE", years)
+    return M.cross_tab(reg, ["APE"], "ANNEE", years, complete=years is YEARS)
 
 
 def sector_trend_by_region_wide(spark: SparkSession, folder: str, years: Sequence[str] | None = None) -> DataFrame:

@@ -19,9 +19,10 @@ def deliver(spark, small_dir, scratch):
     """Save records as one delivery into a register of the test's own; returns that register's rows."""
     lookups = RegisterSources.from_folder(spark, small_dir, layouts=False)
 
-    def save(*records):
+    def save(*records, files=None):
         layout = spark.createDataFrame(list(records), LAYOUT_C_SCHEMA)
-        deliveries.save_delivery(spark, dataclasses.replace(lookups, layouts=(layout,)), f"{scratch}/saved")
+        listed = None if files is None else spark.createDataFrame([(f,) for f in files], "source_file string")
+        deliveries.save_delivery(spark, dataclasses.replace(lookups, layouts=(layout,)), f"{scratch}/saved", listed)
         return rows()
 
     def rows():
@@ -46,6 +47,11 @@ def test_file_whose_records_are_all_deleted_loses_its_rows(deliver):
     assert deliver(_record(FIRST, "29019", deleted=True)) == [(OTHER, "29232", 1)]
 
 
+def test_listed_file_without_any_record_loses_its_rows(deliver):
+    deliver(_record(FIRST, "29019"), _record(OTHER, "29232"))
+    assert deliver(_record(OTHER, "29233"), files=[FIRST, OTHER]) == [(OTHER, "29233", 1)]
+
+
 def test_stopped_delivery_changes_nothing_until_it_is_saved_again(deliver, monkeypatch):
     before = deliver(_record(FIRST, "29019"), _record(OTHER, "29232"))
 

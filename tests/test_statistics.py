@@ -2,9 +2,10 @@
 
 import math
 
+import pytest
 from register_tables import write_tables
 
-from regiscope.plans import statistics
+from regiscope.plans import sectors, statistics
 
 
 def _record(year, dep, activity, n, town="01001"):
@@ -62,3 +63,11 @@ def test_shares_add_up_to_a_hundred(spark, scratch):
     for r in found:
         shares.setdefault(r.APE, []).append(float(r.PART))
     assert shares == {"SEVENTHS": [42.9, 42.8, 14.3], "SMALL": [100.0, 0.0], "THIRDS": [33.4, 33.3, 33.3], "WHOLE": [100.0]}
+
+
+def test_wide_reports_refuse_a_year_without_a_column(spark, scratch):
+    folder = write_tables(spark, scratch, [_record("2017", "01", "1105Z", 2), _record("2018", "01", "1105Z", 3)])
+    with pytest.raises(Exception, match="no column for ANNEE 2018"):
+        sectors.sector_trend_wide(spark, folder).collect()
+    assert [tuple(r) for r in sectors.sector_trend_wide(spark, folder, years=["2018"]).collect()] == [("1105Z", 3)]
+    assert [tuple(r)[1:] for r in sectors.sector_trend_by_region_wide(spark, folder).collect()] == [("84", 2, 3)]
