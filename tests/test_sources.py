@@ -53,6 +53,21 @@ def test_dbf_split_size_never_changes_rows(spark, scratch, per_partition):
     assert len(whole) == 9
 
 
+def test_dbf_tasks_are_filled_with_short_files_and_parts_of_long_ones(spark, scratch):
+    paths = _files(scratch, 3)  # of four records each
+    assert read_dbf(spark, paths, records_per_partition=1000).rdd.getNumPartitions() == 1
+    assert read_dbf(spark, paths, records_per_partition=5).rdd.getNumPartitions() == 3
+
+
+def test_dbf_numbers_and_text_with_odd_bytes(spark, scratch):
+    # Made-up values: what isn't a number becomes null, and so does text of blanks alone.
+    fields = [("N", "N", 6, 0), ("T", "C", 4, 0)]
+    path = write(os.path.join(scratch, "odd.dbf"), fields, [("1.5", "é  "), ("x", "   "), (None, " a"), ("nan", "œ"), ("-2e1", "b\0")])
+    plain = write(os.path.join(scratch, "plain.dbf"), fields, [(" 7 ", " a "), ("nan", None)])
+    rows = [tuple(r)[1:] for r in read_dbf(spark, [path, plain]).collect()]
+    assert rows == [(1.5, "é"), (None, None), (None, " a"), (None, "œ"), (-20.0, "b"), (7.0, " a"), (None, None)]
+
+
 def _hidden(scratch):
     """A file with bytes that stand for no character, in a field and in a record that the tests don't ask for."""
     rows = [("53", "29", 2, "\x81", True), ("84", "29", 4, "\x81", True), ("\x81", "35", 1, "x", False), ("53 ", "2A", None, "y", None)]
