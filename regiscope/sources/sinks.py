@@ -15,7 +15,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regiscope.session import checkpoint_dir
+from regiscope.session import checkpoint_dir, setting
+
+#: Files that a task may write at the same time.
+OPEN_FILES = 20
+OPEN_FILES_CONF = "spark.sql.maxConcurrentOutputFileWriters"
 
 # Keep spaces as they are: codes and labels must round-trip unchanged.
 _CSV_OPTIONS = {
@@ -121,8 +125,14 @@ def written_report_rows(spark: SparkSession, path: str, sep: str = ";") -> int:
 
 
 def write_snapshot(df: DataFrame, path: str, partition: Sequence[str] = ("ANNEE",)) -> None:
-    """Write a typed Parquet snapshot partitioned by ``partition`` (never overwriting)."""
-    df.write.partitionBy(*partition).parquet(path)
+    """Write a typed Parquet snapshot partitioned by ``partition`` (never overwriting).
+
+    Each task keeps a file open for every partition it meets, so its rows needn't be
+    sorted, which would spill them to disk; only a task that meets more partitions
+    than ``OPEN_FILES`` sorts the rest.
+    """
+    with setting(df.sparkSession, OPEN_FILES_CONF, str(OPEN_FILES)):
+        df.write.partitionBy(*partition).parquet(path)
 
 
 def write_sorted(df: DataFrame, path: str, keys: Sequence[str]) -> None:

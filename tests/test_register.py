@@ -1,6 +1,7 @@
 """Register cleaning on hand-written rows: layouts, padding, recoding, labels, lookups."""
 
 import glob
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from regiscope.operators import register as register_ops
 from regiscope.plans import register as plan
 from regiscope.plans import reports
 from regiscope.session import setting
+from regiscope.sources import sinks
 from regiscope.sources.tables import (
     CROSSWALK_SCHEMA,
     DEP_POPULATION_SCHEMA,
@@ -211,3 +213,11 @@ def test_snapshot_by_activity_reads_few_rows(spark, small_dir, scratch):
     holds = lambda s: s.min <= plan.BREWERIES <= s.max
     read = sum(g.num_rows for g in groups if g.column(column).statistics.has_min_max and holds(g.column(column).statistics))
     assert 0 < rows <= read < 0.3 * sum(g.num_rows for g in groups)
+
+
+def test_snapshot_is_written_without_sorting_the_register(spark, scratch):
+    rows = spark.range(100).selectExpr("id", "cast(2013 + id % 5 as string) AS ANNEE")
+    sinks.write_snapshot(rows, f"{scratch}/snapshot")
+    plans = spark._jsparkSession.sharedState().statusStore().executionsList()
+    assert "Sort" not in plans.apply(plans.size() - 1).physicalPlanDescription()
+    assert sinks.read_snapshot(spark, f"{scratch}/snapshot", rows.schema).count() == 100
