@@ -176,7 +176,8 @@ def build_clean_register(spark: SparkSession, folder: str, out_dir: str | None =
 
     - ``snapshot/``: the register as Parquet partitioned by ANNEE, with each
       row's ``source_file`` for provenance;
-    - ``register_csv/``: the register's eleven columns as ';'-separated CSV;
+    - ``register_csv/``: the register's eleven columns as ';'-separated CSV, in
+      gzip files, as plain ones take several times the room of all other outputs;
     - ``missing_region/``: the rows whose region is missing in every column;
     - ``file_reconciliation/``: records in, deleted and out per source file.
 
@@ -212,7 +213,7 @@ def build_clean_register(spark: SparkSession, folder: str, out_dir: str | None =
     _write_missing(
         spark,
         {
-            csv_path: lambda: sinks.write_csv(registered, csv_path, sep=";"),
+            csv_path: lambda: sinks.write_csv(registered, csv_path, sep=";", compression="gzip"),
             files_path: lambda: per_file_reconciliation(sources.layouts, snap).write.parquet(files_path),
         },
     )

@@ -32,9 +32,9 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ";") -> None:
+def write_csv(df: DataFrame, path: str, sep: str = ";", compression: str = "none") -> None:
     """Write ``df`` as a folder of delimited part files with a header line each."""
-    df.write.options(**_CSV_OPTIONS).option("sep", sep).csv(path)
+    df.write.options(**_CSV_OPTIONS).option("sep", sep).option("compression", compression).csv(path)
 
 
 def write_report_csv(df: DataFrame, path: str, sep: str = ";", order: Sequence[str] = ()) -> None:

@@ -221,3 +221,9 @@ def test_snapshot_is_written_without_sorting_the_register(spark, scratch):
     plans = spark._jsparkSession.sharedState().statusStore().executionsList()
     assert "Sort" not in plans.apply(plans.size() - 1).physicalPlanDescription()
     assert sinks.read_snapshot(spark, f"{scratch}/snapshot", rows.schema).count() == 100
+
+
+def test_register_csv_is_compressed(spark, small_dir, scratch):
+    plan.build_clean_register(spark, small_dir, f"{scratch}/out")
+    parts = [name for name in os.listdir(f"{scratch}/out/register_csv") if name.startswith("part-")]
+    assert parts and all(name.endswith(".csv.gz") for name in parts)
