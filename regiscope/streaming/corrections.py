@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +29,8 @@ _SUMS = ["n_rows", "n_weighted", "total"]
 _DIFFERENCES = "APE string, ANNEE string, n_rows long, n_weighted long, total long"
 _STATE = "version long, APE array<string>, ANNEE array<string>, n_rows array<long>, n_weighted array<long>, total array<long>"
 _KEYS = ["APE", "ANNEE"]
+#: Records that a task counts at once before they are sent to their file's state.
+_COUNTED_AT_ONCE = 500_000
 
 
 def _summed(parts: list[pd.DataFrame]) -> pd.DataFrame:
@@ -36,13 +39,26 @@ def _summed(parts: list[pd.DataFrame]) -> pd.DataFrame:
     return found[(found[_SUMS] != 0).any(axis=1)]
 
 
-def _count(records: pd.DataFrame) -> pd.DataFrame:
-    weights = records["FREQ"]
-    return records[_KEYS].assign(n_rows=1, n_weighted=weights.notna().astype("int64"), total=weights.fillna(0).astype("int64"))
+def count_within_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up rows of the same file, version, activity and year, so that counts are shuffled and not records."""
+
+    def counted() -> list[pa.RecordBatch]:
+        sums = pa.Table.from_batches(held).group_by(["source_file", "version", *_KEYS]).aggregate([(c, "sum") for c in _SUMS])
+        return sums.select(["source_file", "version", *_KEYS, *(f"{c}_sum" for c in _SUMS)]).rename_columns(held[0].schema.names).to_batches()
+
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= _COUNTED_AT_ONCE:
+            yield from counted()
+            held, rows = [], 0
+    if held:
+        yield from counted()
 
 
 def correct_counts(key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the records of one file change in the counts. They come in chunks, so a long file needs little memory."""
+    """What the counted records of one file change in the counts. They come in chunks, so a long file needs little memory."""
     version, *columns = state.get if state.exists else (None, *[[]] * 5)
     empty = pd.DataFrame(dict(zip([*_KEYS, *_SUMS], columns, strict=True))).astype(dict.fromkeys(_SUMS, "int64"))
     before = held = empty
@@ -50,7 +66,7 @@ def correct_counts(key: tuple[str], chunks: Iterator[pd.DataFrame], state: Group
         newest = int(chunk["version"].max())
         if version is None or newest > version:
             version, held = newest, empty.iloc[:0]
-        held = _summed([held, _count(chunk[chunk["version"] == version])])
+        held = _summed([held, chunk.loc[chunk["version"] == version, [*_KEYS, *_SUMS]]])
     as_text = held[_KEYS].astype(object).where(held[_KEYS].notna(), None)
     state.update((version, *(as_text[c].tolist() for c in _KEYS), *(held[c].tolist() for c in _SUMS)))
     yield _summed([held, before.assign(**{c: -before[c] for c in _SUMS})])
@@ -65,8 +81,10 @@ def track_corrected_counts(deliveries: DataFrame, counts_path: str, available_no
         if not sinks.is_complete(spark, path):
             batch.groupBy(*_KEYS).agg(*(F.sum(c).alias(c) for c in _SUMS)).write.parquet(path)
 
-    records = deliveries.select("source_file", F.col("version").cast("long"), *_KEYS, F.col("FREQ").cast("double"))
-    changes = records.groupBy("source_file").applyInPandasWithState(correct_counts, _DIFFERENCES, _STATE, "append", GroupStateTimeout.NoTimeout)
+    sums = (F.lit(1), F.col("FREQ").isNotNull(), F.coalesce("FREQ", F.lit(0)))
+    records = deliveries.select("source_file", F.col("version").cast("long"), *_KEYS, *(v.cast("long").alias(c) for v, c in zip(sums, _SUMS, strict=True)))
+    counts = records.mapInArrow(count_within_tasks, f"source_file string, version long, {_DIFFERENCES}")
+    changes = counts.groupBy("source_file").applyInPandasWithState(correct_counts, _DIFFERENCES, _STATE, "append", GroupStateTimeout.NoTimeout)
     writer = changes.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{root}/checkpoint")
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 

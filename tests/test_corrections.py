@@ -2,6 +2,7 @@
 
 import itertools
 
+import pyarrow as pa
 import pytest
 from compare import canonical_rows
 
@@ -31,3 +32,10 @@ def test_missing_weights_come_and_go(spark, scratch):
         stream = spark.readStream.schema(SCHEMA).parquet(f"{scratch}/landing")
         corrections.track_corrected_counts(stream, f"{scratch}/counts").awaitTermination()
         assert canonical_rows(corrections.read_corrected_counts(spark, f"{scratch}/counts").collect()) == canonical_rows(rows)
+
+
+def test_records_are_counted_before_they_are_shuffled():
+    records = [{"source_file": f, "version": 1, "APE": a, "ANNEE": "2017", "n_rows": 1, "n_weighted": 1, "total": 2} for f in "ab" for a in ("1105Z", None)] * 50
+    batches = pa.Table.from_pylist(records).to_batches(max_chunksize=30)
+    found = pa.Table.from_batches(corrections.count_within_tasks(iter(batches))).to_pylist()
+    assert len(found) == 4 and all((r["n_rows"], r["n_weighted"], r["total"]) == (50, 50, 100) for r in found)
