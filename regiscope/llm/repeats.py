@@ -29,7 +29,7 @@ keep all their bytes and are not compared. Ids must be unique integers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -50,6 +50,8 @@ CROWDED_BITMAP_BYTES = 2_000_000
 CROWDED_REPORTS = 4000
 #: Windows in a batch of the index.
 _INDEX_BATCH = 50_000
+#: Places whose hashes are worked out at a time, so that all steps stay in the processor's cache.
+_HASH_BLOCK = 1 << 15
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -81,6 +83,14 @@ def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
+def _by_block(text: np.ndarray, width: int, kind: type, work: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """What ``work`` makes of each ``width`` bytes of ``text``, a block of places at a time."""
+    found = np.empty(max(0, len(text) - width + 1), kind)
+    for at in range(0, len(found), _HASH_BLOCK):
+        found[at : at + _HASH_BLOCK] = work(text[at : at + _HASH_BLOCK + width - 1])
+    return found
+
+
 def file_pieces(texts: list[bytes], least_bytes: int) -> pd.DataFrame:
     """The pieces of some texts: which text, where, how many bytes, and the hash they are filed under."""
     names = ["text", "start", "size", "filed"]
@@ -88,15 +98,20 @@ def file_pieces(texts: list[bytes], least_bytes: int) -> pd.DataFrame:
     if len(flat) < least_bytes:
         return pd.DataFrame({name: np.zeros(0, np.uint64 if name == "filed" else np.int64) for name in names})
     short = min(_SHORT, least_bytes)
-    least = _sliding_minimum(_short_hashes(flat, short), least_bytes - short + 1)
+    smallest = lambda block: _sliding_minimum(_short_hashes(block, short), least_bytes - short + 1)
+    least = _by_block(flat, least_bytes, np.uint64, smallest)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    inside = np.flatnonzero(owner[: len(least)] == owner[least_bytes - 1 :])
-    filed, own = least[inside], owner[inside]
-    new = np.flatnonzero(np.concatenate(([True], (filed[1:] != filed[:-1]) | (own[1:] != own[:-1]))) if len(inside) else [])
-    windows = np.diff(np.append(new, len(inside)))
-    start = inside[new] - (np.cumsum(sizes) - sizes)[own[new]]
-    return pd.DataFrame({"text": own[new], "start": start, "size": windows + least_bytes - 1, "filed": filed[new]})
+    begins = np.cumsum(sizes) - sizes
+    past = begins + np.maximum(0, sizes - least_bytes + 1)  # the first place whose window leaves the text
+    new = np.concatenate(([True], least[1:] != least[:-1]))
+    for edges in (begins, past):
+        new[edges[edges < len(new)]] = True
+    at = np.flatnonzero(new)
+    own = np.searchsorted(begins, at, side="right") - 1
+    inside = at < past[own]
+    windows = np.diff(np.append(at, len(least)))[inside]
+    at, own = at[inside], own[inside]
+    return pd.DataFrame({"text": own, "start": at - begins[own], "size": windows + least_bytes - 1, "filed": least[at]})
 
 
 class SuffixLevels:
@@ -132,6 +147,18 @@ def _copies(text: np.ndarray, begin: np.ndarray, end: np.ndarray, docs: np.ndarr
     return np.fromiter((first.setdefault(raw[a:b], doc) < doc for a, b, doc in places), bool, len(rows))
 
 
+def _likely_repeats(text: np.ndarray, begin: np.ndarray, windows: np.ndarray, least_bytes: int) -> np.ndarray:
+    """For each place of ``text``, whether its window may occur twice in the pieces at ``begin``; never false if it does."""
+    marks = _by_block(text, least_bytes, np.uint32, lambda block: _short_hashes(block, least_bytes) >> np.uint64(32))
+    edges = np.zeros(len(text) + 1, np.int8)
+    edges[begin] += 1
+    edges[begin + windows] -= 1
+    own = np.sort(marks[np.cumsum(edges[: len(marks)], dtype=np.int8) > 0])
+    twice = np.zeros(1 << 24, bool)
+    twice[own[1:][own[1:] == own[:-1]] >> np.uint32(8)] = True
+    return twice[marks >> np.uint32(8)]
+
+
 def _repeats_of_group(pieces: pd.DataFrame, least_bytes: int) -> pd.DataFrame:
     """Repeated stretches (doc, start, stop) among packed pieces filed alike."""
     unpack = lambda name, kind: np.frombuffer(b"".join(pieces[name]), kind)
@@ -149,22 +176,27 @@ def _repeats_of_group(pieces: pd.DataFrame, least_bytes: int) -> pd.DataFrame:
     kept, index, at = kept[~copied], SuffixLevels(), 0
     windows = size[kept] - least_bytes + 1
     total = np.cumsum(windows)
-    view = np.lib.stride_tricks.sliding_window_view(text, least_bytes) if len(kept) else None
+    if len(kept):
+        view = np.lib.stride_tricks.sliding_window_view(text, least_bytes)
+        likely = _likely_repeats(text, (ends - size)[kept], windows, least_bytes)
     while at < len(kept):
         stop = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + _INDEX_BATCH)))
         stop = int(np.searchsorted(docs[kept], docs[kept[min(stop, len(kept)) - 1]], side="right"))  # whole documents
         some, n = kept[at:stop], windows[at:stop]
         inner = np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n)
-        keys = np.ascontiguousarray(view[np.repeat(ends[some] - size[some], n) + inner]).view(f"S{least_bytes}").ravel()
-        names = np.repeat(docs[some], n)
+        places = np.repeat(ends[some] - size[some], n) + inner
+        chosen = np.flatnonzero(likely[places])  # the index need not hold windows that occur once
+        at = stop
+        if not len(chosen):
+            continue
+        keys = np.ascontiguousarray(view[places[chosen]]).view(f"S{least_bytes}").ravel()
+        names, where = np.repeat(docs[some], n)[chosen], (np.repeat(start[some], n) + inner)[chosen]
         repeated = index.add(keys, names)
-        where = np.repeat(start[some], n) + inner
         hit = np.flatnonzero(repeated)
         if len(hit):
             new = np.concatenate(([True], (np.diff(where[hit]) != 1) | (np.diff(names[hit]) != 0)))
             last = np.append(np.flatnonzero(new)[1:] - 1, len(hit) - 1)
             found.append((names[hit[new]], where[hit[new]], where[hit[last]] + least_bytes))
-        at = stop
     columns = [np.concatenate(c) for c in zip(*found, strict=True)]
     return pd.DataFrame(dict(zip(("doc", "start", "stop"), columns, strict=True)))
 
@@ -240,8 +272,8 @@ def _single_windows(pieces: pd.DataFrame, texts: list[bytes], least_bytes: int)
     return pd.DataFrame({"text": text, "start": start, "size": least_bytes, "filed": hashes[begins[text] + start]})
 
 
-def _packed(docs: np.ndarray, texts: list[bytes], least_bytes: int, repeated: RepeatedHashes) -> Iterator[pd.DataFrame]:
-    """File some texts: packed pieces for each group, and repeats already settled (groups below zero)."""
+def _packed(docs: np.ndarray, texts: list[bytes], least_bytes: int, repeated: RepeatedHashes) -> pd.DataFrame:
+    """File some texts: a row of packed pieces for each group, and of repeats already settled (groups below zero)."""
     pieces = file_pieces(texts, least_bytes)
     pieces = pieces[repeated.within(repeated.repeated, pieces["filed"].to_numpy())]
     crowded = repeated.within(repeated.crowded, pieces["filed"].to_numpy())
@@ -254,16 +286,17 @@ def _packed(docs: np.ndarray, texts: list[bytes], least_bytes: int, repeated: Re
     settled = docs[owner] < docs[text]
     group, number = repeated.place(filed)
     group[settled] = -1 - text[settled] % repeated.groups
+    rows = []
     for some in _runs(group, np.arange(len(group))):
         known = bool(settled[some[0]])
-        arrays = {
-            "docs": docs[text[some]],
-            "starts": start[some].astype(np.int32),
-            "sizes": size[some].astype(np.int32),
-            "filed": number[some[:0] if known else some],
-        }
-        row = {name: [values.tobytes()] for name, values in arrays.items()}
-        yield pd.DataFrame({"group": [int(group[some[0]])], **row, "bytes": [b"" if known else b"".join([cut[i] for i in some])]})
+        arrays = (
+            docs[text[some]],
+            start[some].astype(np.int32),
+            size[some].astype(np.int32),
+            number[some[:0] if known else some],
+        )
+        rows.append((int(group[some[0]]), *(values.tobytes() for values in arrays), b"" if known else b"".join([cut[i] for i in some.tolist()])))
+    return pd.DataFrame(rows, columns=["group", "docs", "starts", "sizes", "filed", "bytes"])
 
 
 def _repeated_hashes(texts: DataFrame, least_bytes: int, crowded_reports: int) -> RepeatedHashes:
@@ -299,7 +332,7 @@ def repeated_stretches(texts: DataFrame, least_bytes: int = 50, crowded_reports:
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs, held in _batches(batches):
-            yield from _packed(docs, held, least_bytes, repeated)
+            yield _packed(docs, held, least_bytes, repeated)  # one frame, however many groups there are
 
     filed = texts.mapInPandas(file, "group long, docs binary, starts binary, sizes binary, filed binary, bytes binary")
     return filed.groupBy("group").applyInPandas(lambda rows: _repeats_of_group(rows, least_bytes), "doc long, start long, stop long")

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from regiscope.llm import repeats
@@ -56,3 +57,30 @@ def test_documents_without_id_and_empty_tables(table):
     docs = table([(None, "same words " * 20), (1, "same words " * 20)], "doc_id long, text string")
     assert {(r.doc_id, r.n_removed) for r in repeats.remove_repeats(docs).collect()} == {(None, 0), (1, 0)}
     assert repeats.remove_repeats(docs.filter("false")).count() == 0
+
+
+def test_a_batch_is_filed_in_one_frame_however_many_groups_there_are():
+    # Made-up texts: each pair shares a passage, and the pieces go to dozens of groups.
+    rng = random.Random(3)
+    passages = ["".join(rng.choice("abcdefgh ") for _ in range(300)) for _ in range(40)]
+    texts = [(passage + str(copy)).encode() for copy in range(2) for passage in passages]
+    found = repeats.RepeatedHashes(50, 4000)
+    found.repeated[:] = 255
+    filed = repeats._packed(np.arange(80), texts, 50, found)
+    assert len(filed) == filed["group"].nunique() > 50
+    pieces = sum(len(sizes) // 4 for sizes in filed["sizes"])
+    assert pieces == len(repeats.file_pieces(texts, 50))
+
+
+def test_only_windows_that_may_be_repeats_enter_the_index(monkeypatch):
+    # Made-up pieces: all are filed alike, and two documents share 60 bytes between different ends.
+    rng, entered, add = random.Random(4), [], repeats.SuffixLevels.add
+    other = lambda n: bytes(rng.randrange(1, 256) for _ in range(n))
+    shared = other(60)
+    texts = [other(500) + shared + other(500) for _ in range(2)]
+    monkeypatch.setattr(repeats.SuffixLevels, "add", lambda self, windows, docs: entered.append(len(windows)) or add(self, windows, docs))
+    pack = lambda values, kind: [np.array(values, kind).tobytes()]
+    group = pd.DataFrame({"group": [0], "docs": pack([1, 2], "i8"), "starts": pack([0, 0], "i4"), "sizes": pack([1060, 1060], "i4"), "filed": pack([7, 7], "u4"), "bytes": [b"".join(texts)]})
+    found = repeats._repeats_of_group(group, 50)
+    assert [tuple(row) for row in found.to_numpy()] == [(2, 500, 560)]
+    assert 22 <= sum(entered) < 30
