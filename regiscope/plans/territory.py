@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regiscope.functions.codes import COMMUNE_WIDTH, DEPARTMENT_WIDTH, REGION_WIDTH, pad_code
 from regiscope.operators import layouts as layout_ops
 from regiscope.operators import measures as M
 from regiscope.operators import register as register_ops
@@ -23,6 +24,7 @@ from regiscope.sources import sinks
 from regiscope.sources.tables import RegisterSources
 
 REPAIRED_SCHEMA = T.StructType([*REGISTER_SCHEMA.fields, T.StructField("repaired", T.BooleanType())])
+CODES_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("COM", "DEP", "REGION_OK")])
 
 
 def _known_cells(spark: SparkSession, folder: str, *years: str) -> DataFrame:
@@ -91,37 +93,48 @@ def _agreed(rows: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-def repair_territory(register: DataFrame, region_names: CheckedLookup) -> DataFrame:
+def repair_territory(register: DataFrame, region_names: CheckedLookup, codes: DataFrame | None = None) -> DataFrame:
     """Fill missing departments from the commune, then missing regions from the department.
 
     A code is filled only if all other rows of the commune (or department)
     agree on it; filled codes are no evidence for others. ``repaired`` marks
-    the rows that changed. Only incomplete rows are joined with the evidence,
-    so the bulk of the register isn't shuffled.
+    the rows that changed. ``codes`` are the register's distinct territorial
+    codes, if they are at hand: being few, they let Spark broadcast the
+    evidence and read the register once.
     """
-    whole = F.col("DEP").isNotNull() & F.col("REGION_OK").isNotNull()
+    evidence = register.select("COM", "DEP", "REGION_OK").distinct() if codes is None else codes
 
     def fill(rows: DataFrame, key: str, value: str) -> DataFrame:
-        known = _agreed(register, key, value)
-        joined = rows.join(known, F.when(F.col(value).isNull(), F.col(key)) == F.col("known_key"), "left")
-        return joined.withColumns(
-            {value: F.coalesce(value, "found"), "repaired": F.col("repaired") | F.col("found").isNotNull()}
-        ).drop("known_key", "found")
+        joined = rows.join(_agreed(evidence, key, value), F.col(key) == F.col("known_key"), "left")
+        filled = F.col(value).isNull() & F.col("found").isNotNull()
+        return joined.withColumns({value: F.coalesce(value, "found"), "repaired": F.col("repaired") | filled}).drop("known_key", "found")
 
-    broken = fill(register.where(~whole).withColumn("repaired", F.lit(False)), "COM", "DEP")
-    mended = register_ops.attach_region_names(fill(broken, "DEP", "REGION_OK"), region_names)
-    return register.where(whole).withColumn("repaired", F.lit(False)).unionByName(mended)
+    filled = fill(fill(register.withColumn("repaired", F.lit(False)), "COM", "DEP"), "DEP", "REGION_OK")
+    return register_ops.attach_region_names(filled, region_names).select(*register.columns, "repaired")
+
+
+def territorial_codes(sources: RegisterSources, crosswalk_codes: CheckedLookup) -> DataFrame:
+    """The combinations of commune, department and current region that the register of ``sources`` has.
+
+    Codes are padded and mapped only once the records are reduced to the combinations filed.
+    """
+    filed = layout_ops.harmonise_layouts(sources.layouts).select("REGION", "DEP", "COM").distinct()
+    padded = filed.select(pad_code("REGION", REGION_WIDTH).alias("REGION"), pad_code("DEP", DEPARTMENT_WIDTH).alias("DEP"), pad_code("COM", COMMUNE_WIDTH).alias("COM"))
+    return register_ops.recode_regions(padded, crosswalk_codes, with_crosswalk_name=False).select("COM", "DEP", "REGION_OK").distinct()
 
 
 def repair_missing_territory(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The register with missing departments and regions filled where other rows settle them.
 
-    Writes it to ``repaired/`` below ``out_dir``, and the rows that still lack
-    a department or region to ``quarantine/`` too.
+    Writes it to ``repaired/`` below ``out_dir``, the rows that still lack a
+    department or region to ``quarantine/`` too, and the territorial codes that
+    occur to ``codes/``.
     """
     out = out_dir or work_dir(spark, "territory")
     register, lookups = register_with_lookups(spark, folder)
-    repair_territory(register, lookups["region_names"]).write.parquet(f"{out}/repaired")
+    territorial_codes(RegisterSources.from_folder(spark, folder), lookups["crosswalk_codes"]).write.parquet(f"{out}/codes")
+    codes = spark.read.schema(CODES_SCHEMA).parquet(f"{out}/codes")
+    repair_territory(register, lookups["region_names"], codes).write.parquet(f"{out}/repaired")
     repaired = spark.read.schema(REPAIRED_SCHEMA).parquet(f"{out}/repaired")
     repaired.where("DEP IS NULL OR REGION_OK IS NULL").write.parquet(f"{out}/quarantine")
     return repaired

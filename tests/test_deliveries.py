@@ -3,10 +3,11 @@
 import dataclasses
 
 import pytest
+from compare import canonical_rows
 
 from regiscope.plans import deliveries, territory
 from regiscope.operators.lookups import checked_lookup
-from regiscope.plans.register import REGISTER_SCHEMA
+from regiscope.plans.register import REGISTER_SCHEMA, register_with_lookups
 from regiscope.sources.tables import LAYOUT_C_SCHEMA, RegisterSources
 
 
@@ -82,3 +83,17 @@ def test_territory_is_filled_only_where_all_other_rows_agree(spark):
     left = {(r.COM, r.DEP, r.REGION_OK) for r in found.where("DEP IS NULL OR REGION_OK IS NULL").collect()}
     assert left == {("35238", None, "53"), ("44109", "44", None), (None, None, None)}
     assert found.count() == len(given)
+
+
+def test_territory_is_repaired_in_one_reading_of_the_register(spark, small_dir, scratch):
+    register, lookups = register_with_lookups(spark, small_dir)
+    codes = territory.territorial_codes(RegisterSources.from_folder(spark, small_dir), lookups["crosswalk_codes"])
+    assert canonical_rows(codes.collect()) == canonical_rows(register.select("COM", "DEP", "REGION_OK").distinct().collect())
+    register.write.parquet(f"{scratch}/register")
+    codes.write.parquet(f"{scratch}/codes")
+    saved, codes = (spark.read.parquet(f"{scratch}/{name}") for name in ("register", "codes"))
+    found = territory.repair_territory(saved, lookups["region_names"], codes)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "fichier" in line for line in plan.splitlines()) == 1
+    assert "SortMergeJoin" not in plan
+    assert found.count() == saved.count()
