@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regiscope.operators import measures as M
@@ -168,17 +168,26 @@ def reports_from_saved_register(spark: SparkSession, folder: str, snapshot_path:
 
     Levels are the country, current regions, departments, communes and size
     bands. The register is saved first if ``snapshot_path`` holds none yet; after
-    that, ``folder`` only provides the size bands' labels. The register is read
-    once: its rows are reduced to one per combination of codes, and these are
-    counted at all levels.
+    that, ``folder`` only provides the size bands' labels. Each level is counted
+    from the few columns it needs, so tasks send on no more than one row for
+    each of its codes.
     """
     saved = resume_from_snapshot(spark, folder, snapshot_path)
     bands = checked_lookups(RegisterSources.from_folder(spark, folder, layouts=False), ["size_bands"])["size_bands"]
-    codes = {"national": F.lit(None).cast("string"), "region": F.col("REGION_OK"), "department": F.col("DEP"), "commune": F.col("COM"), "size": F.col("EFFECTIF")}
-    cells = M.weighted_count(saved, ["APE", "ANNEE", "REGION_OK", "DEP", "COM", "TAILLE"], "FREQ")
-    levels = F.array(*(F.struct(F.lit(level).alias("level"), code.alias("code")) for level, code in codes.items()))
-    placed = register_ops.attach_size_labels(cells, bands).select("APE", "ANNEE", F.inline(levels), "FREQ")
-    counts = M.weighted_count(placed, ["APE", "ANNEE", "level", "code"])
+    by_band = register_ops.attach_size_labels(M.weighted_count(saved, ["APE", "ANNEE", "TAILLE"], "FREQ"), bands)
+    levels = {
+        "national": (saved, F.lit(None).cast("string")),
+        "region": (saved, F.col("REGION_OK")),
+        "department": (saved, F.col("DEP")),
+        "commune": (saved, F.col("COM")),
+        "size": (by_band, F.col("EFFECTIF")),
+    }
+
+    def counted(level: str, rows: DataFrame, code: Column) -> DataFrame:
+        counts = M.weighted_count(rows.select("APE", "ANNEE", code.alias("code"), "FREQ"), ["APE", "ANNEE", "code"])
+        return counts.select("APE", "ANNEE", F.lit(level).alias("level"), "code", "NOMBRE")
+
+    counts = reduce(DataFrame.union, (counted(level, *given) for level, given in levels.items()))
     return M.ranked(counts, "NOMBRE", ["code"], ["APE", "ANNEE", "level"])
 
 

@@ -256,3 +256,9 @@ def test_empty_years_survive_the_snapshot(spark, scratch):
     found = register.read_register_snapshot(spark, f"{scratch}/saved")
     assert {(r.fichier, r.ANNEE) for r in found.collect()} == set(rows)
     assert found.where("ANNEE = ''").count() == 1
+
+
+def test_reports_of_all_levels_multiply_no_rows(spark, small_dir, scratch):
+    # Each level is counted from the saved records, so no record is sent on once for every level.
+    plan = sectors.reports_from_saved_register(spark, small_dir, f"{scratch}/saved")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Expand" not in plan
