@@ -13,6 +13,10 @@ finished batch lists is never loaded again, whatever checkpoint the stream
 runs on; what a stopped batch left is ignored, and its files are loaded anew.
 So a restart neither loses nor repeats a file, also with a new checkpoint. One
 stream at a time may write to a table.
+
+The layout tables are stored in parts, their data files. A stream notes once which
+parts hold records of which register file, so that a batch reads only the parts it
+needs and many small batches cost little more than a few large ones.
 """
 
 from __future__ import annotations
@@ -20,8 +24,10 @@ from __future__ import annotations
 import dataclasses
 import uuid
 from collections.abc import Callable
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +38,10 @@ from regiscope.sources import sinks
 from regiscope.sources.tables import RegisterSources
 
 PATHS_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
+PARTS_SCHEMA = T.StructType([*PATHS_SCHEMA.fields, T.StructField("part", T.StringType())])
+
+#: The data file that holds a record, as Spark names it.
+STORED_PART = "_metadata.file_path"
 
 SECTOR_YEAR_DELTA_SCHEMA = T.StructType(
     [
@@ -44,13 +54,33 @@ SECTOR_YEAR_DELTA_SCHEMA = T.StructType(
 )
 
 
-def _records_of(sources: RegisterSources, paths: DataFrame) -> RegisterSources:
-    """The sources restricted to the records of the files in ``paths``."""
-    ends = paths.agg(F.min("path").alias("first"), F.max("path").alias("last")).first()
+def _has_parts(layout: DataFrame) -> bool:
+    """Whether Spark knows which data file each record of ``layout`` is stored in."""
+    try:
+        return bool(layout.select(STORED_PART).columns)
+    except AnalysisException:
+        return False
+
+
+def _parts_by_file(spark: SparkSession, layouts: tuple[DataFrame, ...]) -> DataFrame:
+    """One row for each register file and each stored part with records of it. Reads one column."""
+    pairs = [df.select(F.col("source_file").alias("path"), F.col(STORED_PART).alias("part")).distinct() for df in layouts if _has_parts(df)]
+    return reduce(DataFrame.union, pairs, spark.createDataFrame([], PARTS_SCHEMA))
+
+
+def _where_stored(paths: DataFrame, parts: DataFrame) -> list[Row]:
+    """The parts that hold records of the files in ``paths``, each with its first and last such file; a null part stands for files without records."""
+    held = paths.dropna().join(parts, "path", "left").groupBy("part")
+    return held.agg(F.min("path").alias("first"), F.max("path").alias("last")).collect()
+
+
+def _records_of(sources: RegisterSources, paths: DataFrame, stored: list[Row]) -> RegisterSources:
+    """The sources restricted to the records of the files in ``paths``, which are ``stored`` in some of their parts."""
     keys = paths.select(F.col("path").alias("source_file"))
-    # The range lets Parquet skip row groups; the semi-join decides.
-    near = F.col("source_file").between(ends["first"], ends["last"])
-    layouts = tuple(df.where(near).join(keys, "source_file", "left_semi") for df in sources.layouts)
+    # Parts without any of the files are not opened, and the range lets Parquet skip row groups; the semi-join decides.
+    needed = F.col(STORED_PART).isin([row.part for row in stored if row.part is not None])
+    near = F.col("source_file").between(min(row.first for row in stored), max(row.last for row in stored))
+    layouts = tuple((df.where(needed) if _has_parts(df) else df).where(near).join(keys, "source_file", "left_semi") for df in sources.layouts)
     return dataclasses.replace(sources, layouts=layouts)
 
 
@@ -63,14 +93,20 @@ def _batch_writer(
     lookups = checked_lookups(sources, ["crosswalk_codes", "region_names"])
     root = table_path.rstrip("/")
 
+    @cache
+    def parts() -> DataFrame:
+        path = f"{root}/parts/{uuid.uuid4().hex}"
+        _parts_by_file(spark, sources.layouts).write.parquet(path)
+        return spark.read.schema(PARTS_SCHEMA).parquet(path)
+
     def write_batch(batch: DataFrame, _: int) -> None:
         name = uuid.uuid4().hex
         landed = batch.where(is_data_file("file_name")).select("path").distinct()
         fresh = landed.join(sinks.read_batches(spark, root, "files", PATHS_SCHEMA), "path", "left_anti")
         fresh.write.parquet(f"{root}/files/{name}")
         paths = spark.read.schema(PATHS_SCHEMA).parquet(f"{root}/files/{name}")
-        if not paths.isEmpty():
-            rows = clean_register(_records_of(sources, paths), lookups, keep_source_file=True)
+        if stored := _where_stored(paths, parts()):
+            rows = clean_register(_records_of(sources, paths, stored), lookups, keep_source_file=True)
             shape(rows).write.parquet(f"{root}/data/{name}")
 
     return write_batch

@@ -1,10 +1,12 @@
 """Landing-stream ingest: each data file once, late files, restart without loss or repeats."""
 
+import dataclasses
 import datetime
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from compare import canonical_rows
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -108,3 +110,36 @@ def test_new_checkpoint_loses_and_repeats_nothing(spark, small_dir, scratch):
         ingest.ingest_register_files(spark, stream, sources, table, os.path.join(scratch, f"checkpoint-{run}")).awaitTermination()
     expected = register.register_with_lookups(spark, small_dir, keep_source_file=True)[0]
     assert canonical_rows(ingest.read_register_table(spark, table).collect()) == canonical_rows(expected.collect())
+
+
+def _in_parts(spark, folder, scratch):
+    """The sources of ``folder`` with every register file in a stored part of its own, and those parts by register file."""
+    sources, parts = RegisterSources.from_folder(spark, folder), {}
+    layouts = []
+    for number, layout in enumerate(sources.layouts):
+        root = os.path.join(scratch, f"läyout {number}")
+        for i, row in enumerate(layout.select("source_file").distinct().collect()):
+            layout.where(F.col("source_file") == row.source_file).coalesce(1).write.mode("append").parquet(f"{root}/n={i}")
+            parts[row.source_file] = f"{root}/n={i}"
+        layouts.append(spark.read.schema(layout.schema).parquet(*(path for path in parts.values() if path.startswith(root))))
+    return dataclasses.replace(sources, layouts=tuple(layouts)), parts
+
+
+@pytest.mark.parametrize("stored", [True, False])
+def test_a_batch_reads_only_the_parts_that_hold_its_files(spark, small_dir, scratch, stored):
+    sources, parts = _in_parts(spark, small_dir, scratch)
+    if not stored:  # records that are in no data file can be loaded too
+        sources = dataclasses.replace(sources, layouts=tuple(df.union(df.limit(0)) for df in sources.layouts))
+    table = os.path.join(scratch, "table")
+    write_batch = ingest._batch_writer(spark, sources, table, lambda rows: rows)
+    files = read_table(spark, small_dir, "register_files").where(F.col("path").isin(list(parts))).orderBy("path")
+    first, *others = [row.path for row in files.collect()]
+    write_batch(files.where(F.col("path") == first), 0)
+    if stored:
+        for name in os.listdir(parts[first]):
+            with open(os.path.join(parts[first], name), "wb") as part:
+                part.write(b"damaged for this test")
+    for number, path in enumerate(others, start=1):
+        write_batch(files.where(F.col("path") == path), number)
+    expected = register.register_with_lookups(spark, small_dir, keep_source_file=True)[0]
+    assert canonical_rows(ingest.read_register_table(spark, table).collect()) == canonical_rows(expected.collect())
