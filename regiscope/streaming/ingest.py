@@ -65,7 +65,7 @@ def _has_parts(layout: DataFrame) -> bool:
 def _parts_by_file(spark: SparkSession, layouts: tuple[DataFrame, ...]) -> DataFrame:
     """One row for each register file and each stored part with records of it. Reads one column."""
     pairs = [df.select(F.col("source_file").alias("path"), F.col(STORED_PART).alias("part")).distinct() for df in layouts if _has_parts(df)]
-    return reduce(DataFrame.union, pairs, spark.createDataFrame([], PARTS_SCHEMA))
+    return reduce(DataFrame.union, pairs, sinks.no_rows(spark, PARTS_SCHEMA))
 
 
 def _where_stored(paths: DataFrame, parts: DataFrame) -> list[Row]:

@@ -80,6 +80,14 @@ def test_streamed_counts_equal_batch_counts(spark, small_dir, scratch):
     assert canonical_rows(got.collect()) == canonical_rows(sectors.sector_trend_all(spark, small_dir).collect())
 
 
+def test_a_table_without_batches_is_read_without_any_task(spark, scratch):
+    for read in (ingest.read_register_table, ingest.read_sector_year_counts):
+        found = read(spark, scratch)
+        assert "LocalRelation <empty>" in found._jdf.queryExecution().optimizedPlan().toString()
+        assert found.collect() == []
+    assert ingest.read_register_table(spark, scratch).schema == register.REGISTER_WITH_SOURCE_SCHEMA
+
+
 def test_batch_lost_midway_is_invisible_and_redone(spark, small_dir, scratch):
     sources = RegisterSources.from_folder(spark, small_dir)
     table = os.path.join(scratch, "table")
